@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from latebird.errors import RefusedInput
 from latebird.models.linear import linear_learner
 from latebird.models.trees import TreeLearner, binned_rows, forest, single_tree
 from latebird.models.tuning import FOLD, Setting, TunedModel, grid, tune
 from latebird.session import concurrently
-from latebird.sources.csv_files import RefusedInput
 
 LINEAR, TREE, FOREST = "linear_regression", "decision_tree", "random_forest"
 

@@ -66,15 +66,12 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], period: str) -
         n_known="count({})",
         sketch=f"hll_sketch_agg({{}}, {_SKETCH_PRECISION})",
     )
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch)) + if(any(n_known < n_rows), 1, 0)"
     return (
-        sketches.withColumn("period", F.explode(F.expr("array_compact(array(string(period), 'all'))")))
+        with_every_name(sketches, "column_name", columns)
+        .withColumn("period", F.explode(F.expr("array_compact(array(string(period), 'all'))")))
         .groupBy("period", "column_name")
-        .agg(
-            F.sum("n_known").alias("n_known"),
-            F.expr(
-                "hll_sketch_estimate(hll_union_agg(sketch)) + int(any(n_known < n_rows)) AS approx_distinct"
-            ),
-        )
+        .agg(F.expr("coalesce(sum(n_known), 0) AS n_known"), F.expr(estimate).alias("approx_distinct"))
     )
 
 

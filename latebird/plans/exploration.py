@@ -17,10 +17,9 @@ from latebird.operators.profiling import distinct_counts
 from latebird.operators.quantiles import box_statistics
 from latebird.operators.sampling import exact_sample
 from latebird.plans.delays import BIN_WIDTHS, FACTORS, MEASURES, SCATTER_CHARTS, with_chart_columns
-from latebird.plans.preparation import SAMPLE_FRACTION, SAMPLE_SEED, prepare, read_prepared_csv, typed_records
+from latebird.plans.preparation import SAMPLE_FRACTION, SAMPLE_SEED, typed_records, write_prepared_csv
 from latebird.record import DESCRIPTIVE_NUMBERS, LABEL
 from latebird.session import concurrently
-from latebird.sources.csv_files import write_csv
 from latebird.sources.storage import output_folder, write_table
 from latebird.sources.tables import read_table
 
@@ -68,5 +67,4 @@ def explore(prepared: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
 def explore_delays_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the prepared CSV, then sample it, profile it and write the numbers behind every chart."""
     folder, raw = output_folder(spark, output), read_table(spark, data_dir, "flights")
-    write_csv(prepare(raw), f"{folder}/prepared.csv")
-    return explore(read_prepared_csv(spark, f"{folder}/prepared.csv"), raw, folder)
+    return explore(write_prepared_csv(raw, folder), raw, folder)

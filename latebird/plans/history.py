@@ -25,8 +25,9 @@ REPORT_ORDER = ("reported_at", "report_id")
 HISTORY_SCHEMA = f"{typed_schema(COLUMNS)}, reported_at timestamp_ntz, report_id bigint, flight_month int"
 
 
-def archive(raw: DataFrame, path: str) -> DataFrame:
-    """Write raw records as headed bzip2 CSV, replacing an earlier archive, and return them as read back."""
+def archive(raw: DataFrame, folder: str) -> DataFrame:
+    """Write raw records as ``folder/flights.csv.bz2``, replacing an earlier archive; return them as read back."""
+    path = f"{folder}/flights.csv.bz2"
     write_csv(raw.select(*COLUMNS), path, bzip2=True)
     return read_written_csv(raw.sparkSession, path, RAW_SCHEMA)
 
@@ -34,7 +35,7 @@ def archive(raw: DataFrame, path: str) -> DataFrame:
 @job
 def archive_as_bzip2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the raw flights as bzip2 CSV that a training run accepts, and read the archive back."""
-    return archive(read_table(spark, data_dir, "flights"), f"{output_folder(spark, output)}/flights.csv.bz2")
+    return archive(read_table(spark, data_dir, "flights"), output_folder(spark, output))
 
 
 def load_months(raw: DataFrame, folder: str, load_name: str) -> DataFrame:

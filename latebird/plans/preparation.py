@@ -58,16 +58,21 @@ def prepare(raw: DataFrame) -> DataFrame:
     return with_departure_timestamps(completed(raw))
 
 
-def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`prepare_csv` wrote."""
-    return read_written_csv(spark, path, PREPARED_SCHEMA)
+def read_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`write_prepared_csv` wrote to the folder."""
+    return read_written_csv(spark, f"{folder}/prepared.csv", PREPARED_SCHEMA)
 
 
-def prepare_csv(spark: SparkSession, source: str, target: str, multiline: bool = False) -> DataFrame:
-    """Turn a raw flight CSV into the prepared CSV, replacing an earlier one, and return it as written."""
+def write_prepared_csv(raw: DataFrame, folder: str) -> DataFrame:
+    """Prepare raw records as ``folder/prepared.csv``, replacing an earlier one, and return them as written."""
+    write_csv(prepare(raw), f"{folder}/prepared.csv")
+    return read_prepared_csv(raw.sparkSession, folder)
+
+
+def prepare_csv(spark: SparkSession, source: str, folder: str, multiline: bool = False) -> DataFrame:
+    """The preparation run: check a raw flight CSV and :func:`write_prepared_csv` from it."""
     check_csv_path(spark, source)
-    write_csv(prepare(read_text_csv(spark, source, required=REQUIRED, multiline=multiline)), target)
-    return read_prepared_csv(spark, target)
+    return write_prepared_csv(read_text_csv(spark, source, required=REQUIRED, multiline=multiline), folder)
 
 
 @job

@@ -28,8 +28,8 @@ def saved_algorithms(spark: SparkSession, model_dir: str) -> list[str]:
     return [name for name in PREDICTION_COLUMNS if exists(spark, f"{model_dir}/{name}")]
 
 
-def score(departures: DataFrame, model_dir: str, path: str) -> DataFrame:
-    """Write each departure's predictions to ``path``, replacing earlier ones.
+def score(departures: DataFrame, model_dir: str, folder: str) -> DataFrame:
+    """Write each departure's predictions to ``folder/predictions``, replacing earlier ones.
 
     A prediction is null if a feature is unknown, or if ``model_dir`` has no model of that algorithm.
     """
@@ -40,7 +40,8 @@ def score(departures: DataFrame, model_dir: str, path: str) -> DataFrame:
         (F.col(name) if name in models else F.lit(None).cast("double")).alias(column)
         for name, column in PREDICTION_COLUMNS.items()
     )
-    return write_table(with_predictions(flights, models).select(*flights.columns, *predictions), path)
+    scored = with_predictions(flights, models).select(*flights.columns, *predictions)
+    return write_table(scored, f"{folder}/predictions")
 
 
 @job
@@ -48,4 +49,4 @@ def score_departures(spark: SparkSession, data_dir: str, output: str | None = No
     """Tune and save all three models, then predict the arrival delay of the waiting departures with each."""
     folder = output_folder(spark, output)
     save_models(spark, tune_all(stored_model_rows(read_table(spark, data_dir, "flights"))), folder)
-    return score(read_table(spark, data_dir, "departures"), folder, f"{folder}/predictions")
+    return score(read_table(spark, data_dir, "departures"), folder, folder)

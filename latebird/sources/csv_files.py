@@ -5,26 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from latebird.errors import RefusedInput
 from latebird.functions.cells import quoted
 from latebird.functions.csv_text import BZIP2_ENDING, PLAIN_ENDING
 from latebird.record import COLUMNS
 from latebird.sources.storage import exists, size_in_bytes
 
-# Quotes are doubled rather than escaped, so a backslash is an ordinary character.
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# Quotes are doubled rather than escaped. Naming the quote for both escapes keeps backslash and NUL ordinary.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file whose values may span lines is read by one task, so none is allowed to grow large.
 ROWS_PER_FILE = 2_000_000
 
 
-class RefusedInput(ValueError):
-    """A run cannot start on these arguments. ``reason`` is a short code such as ``empty_file``."""
-
-    def __init__(self, reason: str, detail: object):
-        super().__init__(f"{reason}: {detail}")
-        self.reason = reason
-
-
 def check_csv_path(spark: SparkSession, path: str) -> None:
     """Refuse a path that is missing, is not named like a CSV file or holds no bytes, in that order."""
     if not path or not exists(spark, path):

@@ -6,31 +6,41 @@ the blocks are spread over the cluster however large a single file is, and the J
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from latebird.errors import RefusedInput
 from latebird.functions.cells import quoted, sql_text
 from latebird.functions.csv_text import csv_fields, is_bzip2_name, is_csv_name
 from latebird.record import COLUMNS
+from latebird.sources.storage import exists
+from latebird.sources.tables import small_table
 from latebird.sources.unpack import BLOCK_SCHEMA, unpack_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_delivery_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """The files of a folder, each at most 2 GB as stored, as a table or as a stream of new arrivals."""
-    reader = spark.readStream if stream else spark.read
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .load(folder)
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS delivered_at",
-            "content",
-        )
-    )
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+
+
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder, each at most 2 GB as stored."""
+    if not exists(spark, folder):
+        raise RefusedInput("no_such_folder", folder)
+    files = _binary_files(spark.read, folder)
+    # Spark lists files of no bytes but gives no row for them.
+    listed = small_table(spark, [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()], "file_name string")
+    return files.unionByName(listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b"")))
+
+
+def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as a stream of new arrivals. Files of no bytes do not appear in it."""
+    return _binary_files(spark.readStream, folder)
 
 
 def refusal_on_sight() -> Column:

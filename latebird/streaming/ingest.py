@@ -34,10 +34,12 @@ def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -
 
 
 @job
-def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append every new delivered file to the typed table exactly once, and count what each file gave."""
     folder = output_folder(spark, output)
-    drain(start_file_ingest(stream_table(spark, data_dir, "flight_files"), folder))
+    drain(start_file_ingest(stream_table(spark, data_dir, "flight_files"), folder, every))
     stored = read_if_written(spark, f"{folder}/flights", f"file_name string, {typed_schema(COLUMNS)}")
     return stored.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
@@ -53,10 +55,12 @@ def start_processing(reports: DataFrame, folder: str, every: str | None = None)
 
 
 @job
-def stream_process_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_process_flights(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the models' training table up to date by cleaning and deduplicating closed flights as they arrive."""
     folder = output_folder(spark, output)
-    drain(start_processing(stream_table(spark, data_dir, "flight_reports"), folder))
+    drain(start_processing(stream_table(spark, data_dir, "flight_reports"), folder, every))
     return read_if_written(spark, f"{folder}/processed", PROCESSED_SCHEMA)
 
 
@@ -85,8 +89,10 @@ def start_quarantine(reports: DataFrame, folder: str, every: str | None = None)
 
 
 @job
-def stream_current_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_current_flights(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Maintain each flight's latest state from departure, closing and correction reports in any order."""
     folder, reports = output_folder(spark, output), stream_table(spark, data_dir, "flight_reports")
-    drain(start_current_flights(reports, folder), start_quarantine(reports, folder))
+    drain(start_current_flights(reports, folder, every), start_quarantine(reports, folder, every))
     return current_flights_table(spark, folder).rows()

@@ -55,10 +55,12 @@ def start_daily_delays(reports: DataFrame, folder: str, every: str | None = None
 
 
 @job
-def stream_delay_by_carrier_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delay_by_carrier_day(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each carrier's daily mean arrival delay, with its standard error, from the live feed."""
     folder = output_folder(spark, output)
-    drain(start_daily_delays(stream_table(spark, data_dir, "flight_reports"), folder))
+    drain(start_daily_delays(stream_table(spark, data_dir, "flight_reports"), folder, every))
     return daily_delays_table(spark, folder).rows()
 
 
@@ -93,8 +95,10 @@ def start_missing_values(reports: DataFrame, folder: str, every: str | None = No
 
 
 @job
-def stream_missing_value_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_missing_value_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch the live feed, in day-long windows every six hours, for model columns that grow too sparse to use."""
     folder = output_folder(spark, output)
-    drain(start_missing_values(stream_table(spark, data_dir, "flight_reports"), folder))
+    drain(start_missing_values(stream_table(spark, data_dir, "flight_reports"), folder, every))
     return missing_values_table(spark, folder).rows()

@@ -59,11 +59,13 @@ def start_scoring(reports: DataFrame, model_path: str, folder: str, every: str |
 
 
 @job
-def stream_score_departures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_departures(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Predict each flight's arrival delay as soon as its take-off report arrives."""
     folder = output_folder(spark, output)
     deploy_linear_model(read_table(spark, data_dir, "flights"), f"{folder}/model")
-    drain(start_scoring(stream_table(spark, data_dir, "flight_reports"), f"{folder}/model", folder))
+    drain(start_scoring(stream_table(spark, data_dir, "flight_reports"), f"{folder}/model", folder, every))
     return read_if_written(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
 
 
@@ -138,11 +140,13 @@ def start_error_tracking(reports: DataFrame, model_path: str, folder: str, every
 
 
 @job
-def stream_prediction_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_prediction_error(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor the deployed model by matching take-off predictions with outcomes and reporting the daily error."""
     folder = output_folder(spark, output)
     deploy_linear_model(read_table(spark, data_dir, "flights"), f"{folder}/model")
-    drain(start_error_tracking(stream_table(spark, data_dir, "flight_reports"), f"{folder}/model", folder))
+    drain(start_error_tracking(stream_table(spark, data_dir, "flight_reports"), f"{folder}/model", folder, every))
     return daily_errors_table(spark, folder).rows()
 
 
@@ -176,11 +180,13 @@ def start_refitting(history: DataFrame, reports: DataFrame, folder: str, every:
 
 
 @job
-def stream_refit_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_refit_linear(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the linear model current as flights close, ending with the fit that a full retraining would give."""
     folder, rows = output_folder(spark, output), []
     history, reports = read_table(spark, data_dir, "flights"), stream_table(spark, data_dir, "flight_reports")
-    drain(start_refitting(history, reports, folder))
+    drain(start_refitting(history, reports, folder, every))
     if exists(spark, f"{folder}/model"):
         fit = json.loads(read_text(spark, f"{folder}/model/fit.json"))
         rows = [(*term, fit["n_rows"]) for term in fit["terms"]]
