@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from latebird import plans, streaming
 from latebird.catalog import JOBS, Job
 from latebird.errors import RefusedInput
-from latebird.models.algorithms import algorithm_name
+from latebird.models.algorithms import DEEP_GRID, TREE_GRID, algorithm_name
 from latebird.plans.exploration import explore
 from latebird.plans.intake import check_files
 from latebird.plans.preparation import prepare_csv, write_prepared_csv
 from latebird.plans.scoring import saved_algorithms, score
-from latebird.plans.training import train_from_csv, train_from_delivery
+from latebird.plans.training import FEATURE_SETS, train_from_csv, train_from_delivery
 from latebird.record import FEATURES, REQUIRED
 from latebird.session import get_session
 from latebird.sources.csv_files import check_csv_path, read_text_csv
@@ -31,6 +31,7 @@ _CSV = "a headed flight CSV, plain or bzip2"
 _DELIVERY = "a folder of flight CSV files, each with its own header"
 _OUTPUT = "the folder in which to put the results"
 _ALGORITHM = "1 for linear regression, 2 for a decision tree, 3 for a random forest"
+_FEATURES = "all four numbers, only those that are at most 80%% null, or carrier and hours as categories"
 
 
 def all_jobs() -> dict[str, Job]:
@@ -47,15 +48,21 @@ def _trained(report: DataFrame, source: str) -> DataFrame:
     return report
 
 
+def _choices(args: argparse.Namespace) -> dict:
+    return {"feature_set": args.features, "tree_grid": DEEP_GRID if args.deep else TREE_GRID}
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune a model on one CSV, save it and report its errors."""
-    return _trained(train_from_csv(spark, args.file, args.algorithm, args.models, args.multiline), args.file)
+    report = train_from_csv(spark, args.file, args.algorithm, args.models, args.multiline, **_choices(args))
+    return _trained(report, args.file)
 
 
 def _train_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune a model on all readable files of a delivery, save it and report its errors."""
     files = read_delivery_folder(spark, args.folder)
-    return _trained(train_from_delivery(files, algorithm_name(args.algorithm), args.models), args.folder)
+    report = train_from_delivery(files, algorithm_name(args.algorithm), args.models, **_choices(args))
+    return _trained(report, args.folder)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,11 +108,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the jobs that 'run' knows.").set_defaults(command=None)
 
-    result, csv, models = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    result, csv, models, tuning = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     result.add_argument("--save", metavar="DIR", help="also write the whole result as DIR/result.parquet")
     result.add_argument("--rows", type=int, default=30, help="how many rows of the result to print")
     csv.add_argument("--multiline", action="store_true", help="values may span lines; a file is then not split")
     models.add_argument("--models", default="models", metavar="DIR", help="the folder of saved models")
+    tuning.add_argument("--features", choices=FEATURE_SETS, default="numeric", help=_FEATURES)
+    tuning.add_argument("--deep", action="store_true", help="grow trees 15 splits deep instead of 5 or 10")
 
     def add(name: str, command: Command, options: Sequence = (), **arguments: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=[*options, result])
@@ -114,8 +123,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add("train", _train, [csv, models], file=_CSV, algorithm=_ALGORITHM)
-    add("train-delivery", _train_delivery, [models], folder=_DELIVERY, algorithm=_ALGORITHM)
+    add("train", _train, [csv, models, tuning], file=_CSV, algorithm=_ALGORITHM)
+    add("train-delivery", _train_delivery, [models, tuning], folder=_DELIVERY, algorithm=_ALGORITHM)
     add("check", _check, folder=_DELIVERY)
     add("prepare", _prepare, [csv], file=_CSV, output=_OUTPUT)
     add("explore", _explore, [csv], file=_CSV, output=_OUTPUT)

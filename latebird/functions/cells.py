@@ -1,11 +1,16 @@
 """Reading text cells: what is missing, what is an integer, and when two records are the same."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER_CHARACTERS = "0123456789-+ \t\n\v\f\r"
+# Any character that an integer cannot hold. Listed one by one, they compile to a lookup table.
+_FOREIGN_TO_INTEGERS = r"[^-+0123456789 \t\n\x0B\f\r]"
+
+# Quote and backslash, and what starts a ${variable} or the __THIS__ of a SQLTransformer.
+_SPECIAL_IN_SQL = re.compile(r"['\\$]|_(?=_)")
 
 
 def quoted(name: str) -> str:
@@ -15,7 +20,15 @@ def quoted(name: str) -> str:
 
 def sql_text(text: str) -> str:
     """A string as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + _SPECIAL_IN_SQL.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def require_integers(df: DataFrame, names: Sequence[str]) -> None:
+    """Raise ``TypeError`` unless the columns are integers of at most 32 bits, which exact sums rely on."""
+    types = df.select(*map(quoted, names)).dtypes
+    others = [f"{name} ({kind})" for name, kind in types if kind not in ("tinyint", "smallint", "int")]
+    if others:
+        raise TypeError(f"Expected integers of at most 32 bits, not {', '.join(others)}")
 
 
 def _missing(name: str) -> str:
@@ -25,7 +38,7 @@ def _missing(name: str) -> str:
 def _integer(name: str) -> str:
     # On its own, try_cast would skip control characters and pay for an exception on every NA.
     cell = quoted(name)
-    return f"try_cast(if(trim(LEADING '{_INTEGER_CHARACTERS}' FROM {cell}) = '', {cell}, NULL) AS INT)"
+    return f"try_cast(if({cell} RLIKE r'{_FOREIGN_TO_INTEGERS}', NULL, {cell}) AS INT)"
 
 
 def is_missing(name: str) -> Column:

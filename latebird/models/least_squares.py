@@ -85,6 +85,12 @@ def has_unique_fit(moments: Moments) -> bool:
     return all(_solved(moments).diagonal()[:-1])
 
 
+def unexplained_share(moments: Moments) -> float | None:
+    """The share of the label's variance that least squares leaves: exactly 0 for a perfect fit, None if constant."""
+    spread = moments.scatter()[-1, -1]
+    return float(_solved(moments)[-1, -1] / spread) if spread else None
+
+
 def forward_selection(moments: Moments) -> Iterator[tuple[str, float]]:
     """Add features one by one, always the best next one (the first by name on a tie), with the RMSE reached."""
     table, unused = moments.scatter(), sorted(moments.names[:-1])

@@ -4,12 +4,10 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from itertools import combinations
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.param import Param, Params
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,45 +23,28 @@ from latebird.sources.storage import materialize
 MAX_LEVELS_IN_MOMENTS = 400
 
 
-def linear_prediction(fit: LinearFit) -> Column:
-    """The fit as an expression. A coefficient named ``(column, level)`` applies to rows of that level."""
-    terms, effects = [f"{fit.intercept!r}D"], defaultdict(dict)
+def _formula(fit: LinearFit) -> str:
+    terms, effects = [f"{fit.intercept!r}D"], defaultdict(list)
     for name, coefficient in fit.coefficients.items():
         if isinstance(name, str):
             terms.append(f"{coefficient!r}D * {quoted(name)}")
         else:
-            effects[name[0]][name[1]] = coefficient
-    prediction = F.expr(" + ".join(terms))
+            column, level = name
+            effects[column].append(f"{sql_text(level)}, {coefficient!r}D")
     for column, levels in effects.items():
-        by_level = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
-        prediction += F.coalesce(F.try_element_at(by_level, F.col(column).cast("string")), F.lit(0.0))
-    return prediction
-
-
-class LinearModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds a linear ``prediction``. A level that it has never seen adds nothing."""
+        terms.append(f"coalesce(try_element_at(map({', '.join(levels)}), string({quoted(column)})), 0D)")
+    return " + ".join(terms)
 
-    intercept = Param(Params._dummy(), "intercept", "the constant term")
-    coefficients = Param(Params._dummy(), "coefficients", "pairs of column, or [column, level], and coefficient")
 
-    @classmethod
-    def of(cls, fit: LinearFit) -> "LinearModel":
-        """The stage for a fit."""
-        model = cls()
-        model.set(model.intercept, fit.intercept)
-        model.set(model.coefficients, list(fit.coefficients.items()))
-        return model
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        pairs = self.getOrDefault(self.coefficients)
-        coefficients = {name if isinstance(name, str) else tuple(name): value for name, value in pairs}
-        fit = LinearFit(self.getOrDefault(self.intercept), coefficients)
-        return dataset.withColumn("prediction", linear_prediction(fit))
+def linear_prediction(fit: LinearFit) -> Column:
+    """The fit as an expression. A coefficient named ``(column, level)`` applies to the rows of that level only."""
+    return F.expr(_formula(fit))
 
 
-def linear_pipeline(fit: LinearFit) -> PipelineModel:
-    """A fit in the form in which all models are saved."""
-    return PipelineModel([LinearModel.of(fit)])
+def linear_pipeline(fit: LinearFit | None) -> PipelineModel:
+    """A fit as a pipeline that any Spark application can load. Without a fit it predicts null."""
+    formula = _formula(fit) if fit else "double(NULL)"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
 
 
 class MomentLearner:

@@ -34,9 +34,12 @@ def sparse_columns(counts: DataFrame, percent: int) -> list[str]:
 
 def mostly_null_rows(df: DataFrame, percent: int) -> DataFrame:
     """The rows in which strictly more than ``percent`` of the cells are null, with that ``null_share``."""
-    width = F.lit(len(df.columns))
-    nulls = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns))
-    return df.where(exceeds_percent(nulls, width, percent)).withColumn("null_share", nulls / width)
+    width, is_null = len(df.columns), [f"{quoted(name)} IS NULL" for name in df.columns]
+    nulls = F.expr(" + ".join(f"int({test})" for test in is_null))
+    # Such a row has a null among any few of its cells, so most rows are ruled out without computing the rest.
+    may_be_sparse = F.expr(" OR ".join(is_null[: width * (100 - percent) // 100 + 1]))
+    sparse = df.where(may_be_sparse & exceeds_percent(nulls, F.lit(width), percent))
+    return sparse.withColumn("null_share", nulls / width)
 
 
 def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:

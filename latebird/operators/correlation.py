@@ -1,91 +1,58 @@
-"""Pearson correlations of integer columns, each pair on exactly the rows where both are known."""
+"""Pearson correlations of integer columns, each pair on exactly the rows where both are known.
+
+Spark's ``corr`` fails on a constant column and ``ml.stat.Correlation`` cannot take nulls. Exact sums deal with
+both, and one pass serves all pairs.
+"""
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebird.functions.cells import quoted
-from latebird.operators.moments import Moments, add_sums, all_products, sums_per_task
 from latebird.operators.ordering import top_rows
+from latebird.operators.pair_sums import PairSums, pair_sums
 from latebird.sources.tables import small_table
 
-Pair = tuple[str, str]
-
-_BITS_PER_MASK = 63
-
 # Correlations that agree to this many decimals count as equal.
 DECIMALS = 9
 
 
-def pair_moments(
-    df: DataFrame, pairs: Sequence[Pair], subset: Column | None = None
-) -> tuple[dict[Pair, Moments], dict[Pair, Moments]]:
-    """Each pair's moments over all rows and over those in ``subset``, from one pass.
-
-    Rows are summed by which of their columns are known. A pair then takes the groups that know both of its
-    columns, so pairs share their counts, sums and squares instead of each needing six aggregates.
-    """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    products = list(dict.fromkeys(product for pair in pairs for product in all_products(pair)))
-    masks = [columns[i : i + _BITS_PER_MASK] for i in range(0, len(columns), _BITS_PER_MASK)]
-    keys = [
-        F.expr(" | ".join(f"if({quoted(name)} IS NULL, {1 << bit}L, 0)" for bit, name in enumerate(names)))
-        for names in masks
-    ]
-    in_subset = F.lit(False) if subset is None else F.coalesce(subset, F.lit(False))
-    places = ", ".join(f"array{tuple(map(products.index, all_products(pair)))}" for pair in pairs)
-    totals = (
-        sums_per_task(df, products, [in_subset.alias("in_subset"), *keys])
-        .selectExpr("in_subset", "sums", f"posexplode(array({places})) AS (pair, places)")
-        .withColumn("sums", F.expr("transform(places, place -> sums[place])"))
-        .where("sums[1] IS NOT NULL AND sums[2] IS NOT NULL")
-        .groupBy("pair", "in_subset")
-        .agg(add_sums(pairs[0]))
-    )
-    overall = {pair: Moments.zero(pair) for pair in pairs}
-    within = dict(overall)
-    for index, is_in_subset, sums in totals.collect():
-        moments = Moments.from_sums(pairs[index], sums)
-        overall[pairs[index]] += moments
-        if is_in_subset:
-            within[pairs[index]] = moments
-    return overall, within
-
-
-def pearson(moments: Moments) -> float | None:
-    """The correlation of two columns; None if either is constant, as it is on fewer than two rows."""
-    (xx, xy), (_, yy) = moments.scatter()
+def _pearson(sums: PairSums, i: int, j: int) -> float | None:
+    n, x, y = sums.counts[i, j], sums.totals[i, j], sums.totals[j, i]
+    xx, yy, xy = n * sums.squares[i, j] - x * x, n * sums.squares[j, i] - y * y, n * sums.products[i, j] - x * y
     return math.copysign(math.sqrt(xy * xy / (xx * yy)), xy) if xx and yy else None
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The whole matrix, one row per ordered pair of columns."""
-    moments, _ = pair_moments(df, list(combinations_with_replacement(columns, 2)))
-    moments |= {(b, a): value for (a, b), value in moments.items()}
-    rows = [(a, b, value.n, pearson(value)) for (a, b), value in moments.items()]
+    """The whole matrix, one row per ordered pair; null where either column is constant on the pair's rows."""
+    sums = pair_sums(df, columns)
+    rows = [
+        (a, b, sums.counts[i, j], _pearson(sums, i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)
+    ]
     return small_table(df.sparkSession, rows, "column_a string, column_b string, n_pairs bigint, correlation double")
 
 
-def _against_target(df: DataFrame, moments: Mapping[Pair, Moments]) -> DataFrame:
-    rows = [(name, value.n, pearson(value)) for (name, _), value in moments.items()]
-    return small_table(df.sparkSession, rows, "column_name string, n_pairs bigint, correlation double")
+def against_target(matrix: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The rows of :func:`pairwise_correlations` that pair one of ``columns`` with ``target``."""
+    chosen = matrix.where(F.col("column_a").isin(list(columns)) & (F.col("column_b") == target))
+    return chosen.selectExpr("column_a AS column_name", "n_pairs", "correlation")
 
 
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each column's correlation with ``target``."""
-    overall, _ = pair_moments(df, [(name, target) for name in columns])
-    return _against_target(df, overall)
+    return against_target(pairwise_correlations(df, sorted({*columns, target})), columns, target)
 
 
 def target_correlations_with_subset(
     df: DataFrame, columns: Sequence[str], target: str, subset: Column
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`target_correlations` of all rows and of a subset, for the price of one pass."""
-    overall, within = pair_moments(df, [(name, target) for name in columns], subset)
-    return _against_target(df, overall), _against_target(df, within)
+    masked = "_target_in_subset"
+    both = df.withColumn(masked, F.when(subset, F.col(quoted(target))))
+    matrix = pairwise_correlations(both, sorted({*columns, target, masked}))
+    return against_target(matrix, columns, target), against_target(matrix, columns, masked)
 
 
 def rank_correlations(correlations: DataFrame, n_columns: int) -> DataFrame:

@@ -13,7 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import quoted
+from latebird.functions.cells import quoted, require_integers
+from latebird.operators.pair_sums import pair_sums
+
+# More columns than this need over 100 aggregates, at which Spark stops compiling a stage as a whole.
+MAX_COLUMNS_IN_SQL = 8
 
 # A product of no, one or two columns. The empty product is 1, so its sum counts the rows.
 Product = tuple[str, ...]
@@ -72,7 +76,7 @@ def _product(product: Product) -> str:
     return " * ".join(f"bigint({quoted(name)})" for name in product) or "1"
 
 
-def sums_per_task(df: DataFrame, products: Sequence[Product], by: Sequence[str | Column] = ()) -> DataFrame:
+def _sums_per_task(df: DataFrame, products: Sequence[Product], by: Sequence[str]) -> DataFrame:
     """Partial ``sums`` per group and input partition, to be finished with :func:`add_sums`.
 
     Decimal sums are slow. A task sees fewer than 2^31 rows, so it can add up the two 32-bit halves of each
@@ -97,7 +101,8 @@ def add_sums(columns: Sequence[str], over: str = "") -> Column:
 
 def product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the ``sums`` of :func:`all_products` of columns that hold no nulls."""
-    return sums_per_task(df, all_products(columns), by).groupBy(*by).agg(add_sums(columns).alias("sums"))
+    require_integers(df, columns)
+    return _sums_per_task(df, all_products(columns), by).groupBy(*by).agg(add_sums(columns).alias("sums"))
 
 
 def running_product_sums(columns: Sequence[str]) -> Column:
@@ -107,8 +112,12 @@ def running_product_sums(columns: Sequence[str]) -> Column:
 
 
 def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of a whole table."""
-    return Moments.from_sums(columns, product_sums(df, columns).first().sums)
+    """The moments of a whole table whose ``columns`` hold no nulls."""
+    if len(columns) <= MAX_COLUMNS_IN_SQL:
+        return Moments.from_sums(columns, product_sums(df, columns).first().sums)
+    sums = pair_sums(df, columns)
+    products = sums.products[np.triu_indices(len(columns))]
+    return Moments.from_sums(columns, [sums.counts[0, 0], *sums.totals.diagonal(), *products])
 
 
 def moments_by(df: DataFrame, columns: Sequence[str], key: str) -> dict[object, Moments]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import all_known, quoted
+from latebird.functions.cells import all_known, quoted, require_integers
 from latebird.operators.joins import lookup
 from latebird.operators.ordering import running_offsets
 from latebird.operators.profiling import with_every_name
@@ -18,14 +18,19 @@ from latebird.sources.storage import materialize
 WHISKER_LENGTH = 1.5
 
 
+def _in_value_order(counts: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
+    return running_offsets(counts, weight, F.shiftright("value", 16), ["value"], by)
+
+
 def ranked_counts(df: DataFrame, column: str, by: Sequence[str], *extra: Column) -> DataFrame:
     """Per group and ``value``: its ``n`` rows, the rows ``before`` it in order, and the group's ``total``.
 
     Rows with a null value or group are left out. ``extra`` aggregates are taken over each value's rows.
     """
+    require_integers(df, [column])
     known = df.where(all_known([column, *by]))
     counts = known.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("n"), *extra)
-    return running_offsets(materialize(counts), "n", F.shiftright("value", 16), ["value"], by)
+    return _in_value_order(materialize(counts), "n", by)
 
 
 def quantile(p: float) -> Column:
@@ -119,3 +124,32 @@ def equal_frequency_bins(df: DataFrame, features: Sequence[str], label: str, siz
         .withColumn("bin", F.row_number().over(in_order) - 1)
         .select("feature", "max_bins", "bin", "min_value", "max_value", "n", "mean_label")
     )
+
+
+def distribution_distances(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's count and mean in two tables, and the Kolmogorov-Smirnov ``distance`` between them.
+
+    That is the widest gap between the tables' shares of rows up to any one value: 0 if alike, 1 if disjoint.
+    """
+    names = [quoted(name) for name in columns]
+    counts = materialize(
+        old.selectExpr(*names, "false AS is_new")
+        .unionByName(new.selectExpr(*names, "true AS is_new"))
+        .unpivot("is_new", names, "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
+        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+    )
+    sizes = counts.groupBy("column_name").agg(F.sum("old").alias("all_old"), F.sum("new").alias("all_new"))
+    step = F.try_divide("new", "all_new") - F.try_divide("old", "all_old")
+    # One pair of sizes per column, whatever the data.
+    steps = counts.join(F.broadcast(sizes), "column_name").withColumn("step", step)
+    return (
+        with_every_name(_in_value_order(steps, "step", ["column_name"]), "column_name", columns)
+        .groupBy("column_name")
+        .agg(
+            *(F.expr(f"coalesce(sum({side}), 0) AS n_{side}") for side in ("old", "new")),
+            *(F.expr(f"try_divide(sum(double(value) * {n}), sum({n})) AS mean_{n}") for n in ("old", "new")),
+            F.expr("max(abs(before + step)) AS distance"),
+        )
+    )

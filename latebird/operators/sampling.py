@@ -12,9 +12,7 @@ _BITS_PER_PASS = 12
 MAX_ROWS_TO_SORT = 50_000
 
 
-def exact_sample(
-    df: DataFrame, fraction: float, seed: int, max_rows_to_sort: int = MAX_ROWS_TO_SORT
-) -> DataFrame:
+def exact_sample(df: DataFrame, fraction: float, seed: int, max_rows_to_sort: int = MAX_ROWS_TO_SORT) -> DataFrame:
     """Exactly ``fraction`` of the rows (halves go to the even count), drawn without replacement.
 
     Every row, and every copy of a row, draws a 64-bit number and the lowest draws win. Histograms of the
@@ -45,8 +43,19 @@ def exact_sample(
     return winners.select(*columns)
 
 
+def _hash(key: str, seed: int, purpose: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(purpose), key)
+
+
+def random_share(key: str, seed: int, purpose: str = "sample") -> Column:
+    """A number from 0 up to 1, decided by a hash of the ``key`` column; each ``purpose`` draws independently.
+
+    The rows below a fraction are a sample of about that size, drawn without a shuffle.
+    """
+    return F.pmod(_hash(key, seed, purpose), 1 << 32) / (1 << 32)
+
+
 def random_fold(key: str, n_folds: int, seed: int, train_share: float = 1.0) -> Column:
     """A fold from 0 for the training rows and null for the rest, decided by a hash of the ``key`` column."""
-    resolution = 1 << 32
-    is_training = F.pmod(F.xxhash64(F.lit(seed), F.lit("subset"), key), resolution) < train_share * resolution
-    return F.when(is_training, F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), key), n_folds).cast("int"))
+    is_training = random_share(key, seed, "subset") < train_share
+    return F.when(is_training, F.pmod(_hash(key, seed, "fold"), n_folds).cast("int"))

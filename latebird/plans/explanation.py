@@ -10,7 +10,7 @@ from latebird.models.grouped import fit_per_group
 from latebird.models.least_squares import elastic_net_fit, elastic_net_objective, forward_selection, least_squares
 from latebird.models.trees import TreeFit, TreeLearner, binned_rows, describe_nodes, forest, single_tree
 from latebird.operators.moments import Moments, moments_of
-from latebird.plans.preparation import completed_flights
+from latebird.plans.preparation import completed, completed_flights
 from latebird.plans.processing import SEED, model_rows, stored_model_rows
 from latebird.record import DESCRIPTIVE_NUMBERS, FEATURES, LABEL
 from latebird.sources.tables import read_table, small_table
@@ -24,6 +24,11 @@ def model_moments(raw: DataFrame) -> Moments:
     return moments_of(model_rows(raw), [*FEATURES, LABEL])
 
 
+def candidate_moments(raw: DataFrame) -> Moments:
+    """The moments of all candidate features and the label over the completed flights that know them all."""
+    return moments_of(completed(raw).where(all_known(CANDIDATE_FEATURES)), [*CANDIDATE_FEATURES, LABEL])
+
+
 @job
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to arrival delay in a least-squares fit on all model rows."""
@@ -49,8 +54,7 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add predictors one at a time, always the one that lowers the linear model's error most."""
-    flights = completed_flights(spark, data_dir).where(all_known(CANDIDATE_FEATURES))
-    moments = moments_of(flights, [*CANDIDATE_FEATURES, LABEL])
+    moments = candidate_moments(read_table(spark, data_dir, "flights"))
     steps = forward_selection(moments) if moments.n else []
     rows = [(number, feature, rmse, moments.n) for number, (feature, rmse) in enumerate(steps, start=1)]
     return small_table(spark, rows, "round_number int, feature string, rmse double, n_rows bigint")

@@ -1,12 +1,11 @@
 """The whole exploratory analysis as one job, on one sample of the prepared flights."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.catalog import job
 from latebird.operators.correlation import (
+    against_target,
     compare_correlations,
     pairwise_correlations,
     rank_correlations,
@@ -31,21 +30,24 @@ def explore(prepared: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
     correlates with arrival delay.
     """
     spark = prepared.sparkSession
-    draw = partial(exact_sample, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
 
     def write(name: str, table: DataFrame) -> DataFrame:
         return write_table(table, f"{folder}/{name}")
 
+    def write_sample() -> DataFrame:
+        return write("sample", exact_sample(prepared, SAMPLE_FRACTION, SAMPLE_SEED))
+
     def correlate_unprepared() -> DataFrame:
-        unprepared = draw(typed_records(raw).select(*DESCRIPTIVE_NUMBERS))
+        # This sample is only summed up, so an exact size is not worth a shuffle.
+        unprepared = typed_records(raw.select(*DESCRIPTIVE_NUMBERS).sample(SAMPLE_FRACTION, SAMPLE_SEED))
         return target_correlations(unprepared, DESCRIPTIVE_NUMBERS, LABEL)
 
-    sample, full = concurrently(spark, [lambda: write("sample", draw(prepared)), correlate_unprepared])
+    sample, full = concurrently(spark, [write_sample, correlate_unprepared])
     charted = with_chart_columns(sample).withColumn("carrier_weekday", F.expr("uniquecarrier || '/' || dayofweek"))
 
     def write_correlations() -> None:
         matrix = pairwise_correlations(sample, DESCRIPTIVE_NUMBERS)
-        with_label = matrix.where(F.col("column_b") == LABEL).selectExpr("column_a AS column_name", "correlation")
+        with_label = against_target(matrix, DESCRIPTIVE_NUMBERS, LABEL)
         write("correlation_matrix", matrix.coalesce(1))
         write("correlation_ranking", rank_correlations(with_label, len(DESCRIPTIVE_NUMBERS)))
         write("correlation_comparison", compare_correlations(with_label, full).coalesce(1))

@@ -95,7 +95,8 @@ def start_history(raw: DataFrame, folder: str) -> None:
         return
     history = history_table(spark, folder)
     no_report = [F.expr("CAST(NULL AS TIMESTAMP_NTZ) AS reported_at"), F.expr("bigint(NULL) AS report_id")]
-    replace_partitions(typed_records(raw).select(*COLUMNS, *no_report, _flight_month()), history.path, history.partition)
+    rows = typed_records(raw).select(*COLUMNS, *no_report, _flight_month())
+    replace_partitions(rows, history.path, history.partition)
     write_text(spark, marker, "")
 
 

@@ -7,7 +7,7 @@ from latebird.catalog import job
 from latebird.functions.cells import as_integer, is_missing, is_unreadable
 from latebird.models.algorithms import ALGORITHMS, INTEGER_ARGUMENT
 from latebird.operators.joins import lookup
-from latebird.operators.profiling import column_figures, with_every_name
+from latebird.operators.profiling import with_every_name
 from latebird.plans.preparation import typed_records
 from latebird.record import COLUMNS, REQUIRED
 from latebird.sources.deliveries import delivered_records, parse_lines, refusal_on_sight, text_blocks
@@ -76,11 +76,13 @@ def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many files each column looks like integers, like text or blank, to show where files disagree."""
     # A column of a file is of the most general kind among its cells.
     blank, integer, text = range(3)
-    kinds = {
-        name: F.when(is_missing(name), blank).when(F.isnull(as_integer(name)), text).otherwise(integer)
-        for name in COLUMNS
-    }
-    per_file = column_figures(load_csv_files(spark, data_dir).withColumns(kinds), COLUMNS, ["file_name"], kind="max({})")
+    kind = F.when(is_missing("cell"), blank).when(F.isnull(as_integer("cell")), text).otherwise(integer)
+    per_file = (
+        load_csv_files(spark, data_dir)
+        .unpivot("file_name", list(COLUMNS), "column_name", "cell")
+        .groupBy("file_name", "column_name")
+        .agg(F.max(kind).alias("kind"))
+    )
     counts = with_every_name(per_file, "column_name", COLUMNS).groupBy("column_name").agg(
         F.count_if(F.col("kind") == integer).alias("files_integer"),
         F.count_if(F.col("kind") == text).alias("files_text"),

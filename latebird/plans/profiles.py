@@ -79,9 +79,8 @@ def shared_flight_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight numbers that several carriers use, which is why a number alone identifies no service."""
     flights = typed_records(read_table(spark, data_dir, "flights")).where(all_known(["flightnum", "uniquecarrier"]))
     # A row of these counts is either a carrier's, with a null route, or a route's, with a null carrier.
-    counts = flights.groupingSets(
-        [["flightnum", "uniquecarrier"], ["flightnum", "origin", "dest"]], "flightnum", "uniquecarrier", "origin", "dest"
-    ).agg(F.count("*").alias("n"))
+    sets = [["flightnum", "uniquecarrier"], ["flightnum", "origin", "dest"]]
+    counts = flights.groupingSets(sets, "flightnum", "uniquecarrier", "origin", "dest").agg(F.count("*").alias("n"))
     of_carriers = "FILTER (WHERE uniquecarrier IS NOT NULL)"
     return (
         counts.groupBy("flightnum")

@@ -9,7 +9,7 @@ from latebird.models.algorithms import FOREST, LINEAR, TREE
 from latebird.models.evaluation import with_predictions
 from latebird.models.store import load_models, save_models
 from latebird.plans.preparation import typed_records
-from latebird.plans.processing import FILL_VALUES, stored_model_rows
+from latebird.plans.processing import stored_model_rows, with_model_inputs
 from latebird.plans.training import tune_all
 from latebird.record import FEATURES, FLIGHT_KEY
 from latebird.sources.storage import exists, output_folder, write_table
@@ -19,8 +19,8 @@ PREDICTION_COLUMNS = {LINEAR: "pred_linear", TREE: "pred_tree", FOREST: "pred_fo
 
 
 def airborne(raw: DataFrame) -> DataFrame:
-    """The typed records of flights that were not cancelled, filled as the training rows were."""
-    return typed_records(raw).where("cancelled = 0").fillna(FILL_VALUES)
+    """The typed records of flights that were not cancelled, with the inputs that the training rows had."""
+    return with_model_inputs(typed_records(raw).where("cancelled = 0"))
 
 
 def saved_algorithms(spark: SparkSession, model_dir: str) -> list[str]:
@@ -35,12 +35,12 @@ def score(departures: DataFrame, model_dir: str, folder: str) -> DataFrame:
     """
     spark = departures.sparkSession
     models = load_models(spark, saved_algorithms(spark, model_dir), model_dir)
-    flights = airborne(departures).select(*FLIGHT_KEY, *FEATURES, all_known(FEATURES).alias("is_scored"))
+    is_scored = all_known(FEATURES).alias("is_scored")
     predictions = (
         (F.col(name) if name in models else F.lit(None).cast("double")).alias(column)
         for name, column in PREDICTION_COLUMNS.items()
     )
-    scored = with_predictions(flights, models).select(*flights.columns, *predictions)
+    scored = with_predictions(airborne(departures), models).select(*FLIGHT_KEY, *FEATURES, is_scored, *predictions)
     return write_table(scored, f"{folder}/predictions")
 
 

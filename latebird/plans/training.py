@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.catalog import job
+from latebird.errors import RefusedInput
 from latebird.functions.cells import all_known
 from latebird.models.algorithms import (
     ALGORITHMS,
@@ -67,15 +68,45 @@ def _save_and_report(spark: SparkSession, algorithm: str, tuned: TunedModel | No
     return small_table(spark, rows, schema)
 
 
-def train(raw: DataFrame, algorithm: str, model_dir: str, tree_grid: Sequence[Setting] = TREE_GRID) -> DataFrame:
-    """Tune one algorithm on raw flight records, save it as ``model_dir/<algorithm>`` and report its errors."""
+def _tune_numeric(raw: DataFrame, algorithm: str, tree_grid: Sequence[Setting]) -> TunedModel | None:
     rows = model_rows(raw) if algorithm == LINEAR else stored_model_rows(raw)
-    tuned = tune_algorithms(rows, [algorithm], FEATURES, LABEL, SEED, tree_grid).get(algorithm)
+    return tune_algorithms(rows, [algorithm], FEATURES, LABEL, SEED, tree_grid).get(algorithm)
+
+
+def _tune_recorded(raw: DataFrame, algorithm: str, tree_grid: Sequence[Setting]) -> TunedModel | None:
+    # Sparsity is judged before filling, which would pass off an unrecorded taxi time as a known 0.
+    unfilled = materialize(with_folds(usable_records(raw).distinct()))
+    dropped = sparse_columns(null_counts(unfilled, FEATURES), SPARSE_FOR_TRAINING)
+    features = [name for name in FEATURES if name not in dropped]
+    rows = with_model_inputs(unfilled).where(all_known(features))
+    return tune_algorithms(rows, [algorithm], features, LABEL, SEED, tree_grid).get(algorithm) if features else None
+
+
+def _tune_one_hot(raw: DataFrame, algorithm: str, _: Sequence[Setting]) -> TunedModel | None:
+    if algorithm != LINEAR:
+        raise RefusedInput("unsuitable_features", f"one-hot features are for {LINEAR}, not {algorithm}")
+    learner = linear_learner(with_folds(one_hot_rows(process(raw))), ONE_HOT_NUMBERS, LABEL, ONE_HOT_CATEGORIES)
+    return tune(raw.sparkSession, learner, LINEAR_GRID, [*ONE_HOT_NUMBERS, *ONE_HOT_CATEGORIES])
+
+
+# All four numbers; those of them that the input mostly recorded; or carrier and hours as categories.
+FEATURE_SETS = {"numeric": _tune_numeric, "recorded": _tune_recorded, "one_hot": _tune_one_hot}
+
+
+def train(
+    raw: DataFrame,
+    algorithm: str,
+    model_dir: str,
+    feature_set: str = "numeric",
+    tree_grid: Sequence[Setting] = TREE_GRID,
+) -> DataFrame:
+    """Tune one algorithm on raw flight records, save it as ``model_dir/<algorithm>`` and report its errors."""
+    tuned = FEATURE_SETS[feature_set](raw, algorithm, tree_grid)
     return _save_and_report(raw.sparkSession, algorithm, tuned, f"{model_dir}/{algorithm}")
 
 
 def train_from_csv(
-    spark: SparkSession, path: str, algorithm: str | int, model_dir: str, multiline: bool = False
+    spark: SparkSession, path: str, algorithm: str | int, model_dir: str, multiline: bool = False, **choices
 ) -> DataFrame:
     """The application's main run: :func:`train` on a CSV with algorithm 1 (linear), 2 (tree) or 3 (forest).
 
@@ -83,15 +114,15 @@ def train_from_csv(
     """
     check_csv_path(spark, path)
     name = algorithm_name(algorithm)
-    return train(read_text_csv(spark, path, required=REQUIRED, multiline=multiline), name, model_dir)
+    return train(read_text_csv(spark, path, required=REQUIRED, multiline=multiline), name, model_dir, **choices)
 
 
-def train_from_delivery(files: DataFrame, algorithm: str, model_dir: str) -> DataFrame:
+def train_from_delivery(files: DataFrame, algorithm: str, model_dir: str, **choices) -> DataFrame:
     """:func:`train` on all readable files of a delivery. A record that came in two files counts once."""
     with cached(text_blocks(files)) as blocks:
         records = delivered_records(blocks)
         n_files = records.select("file_name").distinct().count()
-        return train(records, algorithm, model_dir).withColumn("n_files", F.lit(n_files).cast("bigint"))
+        return train(records, algorithm, model_dir, **choices).withColumn("n_files", F.lit(n_files).cast("bigint"))
 
 
 @job
@@ -103,20 +134,15 @@ def train_from_delivered_files(spark: SparkSession, data_dir: str, output: str |
 @job
 def train_deep_forest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save a random forest whose trees may be 15 splits deep."""
-    return train(read_table(spark, data_dir, "flights"), FOREST, output_folder(spark, output), DEEP_GRID)
+    return train(read_table(spark, data_dir, "flights"), FOREST, output_folder(spark, output), tree_grid=DEEP_GRID)
 
 
 @job
 def train_on_old_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save the linear model on old years, without the features that those years hardly recorded."""
-    # Sparsity is judged before filling, which would pass off an unrecorded taxi time as a known 0.
-    unfilled = materialize(with_folds(usable_records(read_table(spark, data_dir, "old_flights")).distinct()))
-    dropped = sparse_columns(null_counts(unfilled, FEATURES), SPARSE_FOR_TRAINING)
-    features = [name for name in FEATURES if name not in dropped]
-    rows = with_model_inputs(unfilled).where(all_known(features))
-    tuned = tune_algorithms(rows, [LINEAR], features, LABEL, SEED).get(LINEAR) if features else None
+    tuned = _tune_recorded(read_table(spark, data_dir, "old_flights"), LINEAR, TREE_GRID)
     report = _save_and_report(spark, LINEAR, tuned, f"{output_folder(spark, output)}/{LINEAR}")
-    return report.withColumn("features", F.lit(",".join(features))).select(
+    return report.withColumn("features", F.lit(",".join(tuned.features if tuned else []))).select(
         "reg_param", "elastic_net", "features", "n_rows", "cv_rmse", "is_best", "test_rmse"
     )
 
@@ -124,10 +150,7 @@ def train_on_old_years(spark: SparkSession, data_dir: str, output: str | None =
 @job
 def train_linear_onehot_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save a linear model in which the carrier and the two hours are categories."""
-    rows = with_folds(one_hot_rows(process(read_table(spark, data_dir, "flights"))))
-    learner = linear_learner(rows, ONE_HOT_NUMBERS, LABEL, ONE_HOT_CATEGORIES)
-    tuned = tune(spark, learner, LINEAR_GRID, [*ONE_HOT_NUMBERS, *ONE_HOT_CATEGORIES])
-    return _save_and_report(spark, LINEAR, tuned, f"{output_folder(spark, output)}/{LINEAR}_onehot")
+    return train(read_table(spark, data_dir, "flights"), LINEAR, output_folder(spark, output), "one_hot")
 
 
 def tune_all(rows: DataFrame) -> dict[str, TunedModel]:

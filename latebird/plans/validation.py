@@ -112,4 +112,5 @@ def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(count * abs(error)) / sum(count) AS mae"),
     )
     variance = F.expr("max(if(predictor = 'overall_mean', mse, NULL))").over(Window.partitionBy("n_rows"))
-    return totals.select("predictor", "n_rows", F.sqrt("mse").alias("rmse"), "mae", (1 - F.try_divide("mse", variance)).alias("r2"))
+    r2 = 1 - F.try_divide("mse", variance)
+    return totals.select("predictor", "n_rows", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))

@@ -12,9 +12,25 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 12
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session() -> SparkSession:
-    """The application's session. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
-    return SparkSession.builder.appName("latebird").getOrCreate()
+    """The application's session. Master, memory and ``spark.checkpoint.dir`` come from spark-submit.
+
+    On one machine, small inputs are spread over its cores unless the user has chosen otherwise.
+    """
+    spark = SparkSession.builder.appName("latebird").getOrCreate()
+    if is_local(spark):
+        defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": 256 << 10,
+        }
+        for key in defaults.keys() - spark.conf.getAll.keys():
+            spark.conf.set(key, defaults[key])
+    return spark
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

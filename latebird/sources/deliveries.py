@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from latebird.errors import RefusedInput
-from latebird.functions.cells import quoted, sql_text
+from latebird.functions.cells import sql_text
 from latebird.functions.csv_text import csv_fields, is_bzip2_name, is_csv_name
 from latebird.record import COLUMNS
 from latebird.sources.storage import exists
@@ -79,16 +79,16 @@ def parse_lines(blocks: DataFrame, columns: Sequence[str] = COLUMNS, keep_blank:
     ).select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
     if not keep_blank:
         lines = lines.where("line != ''")
-    return lines.withColumn("fields", csv_fields(F.col("line"))).selectExpr(
-        "file_name",
-        "refusal",
-        "absent_columns",
-        "n_header_fields",
-        "first_line + offset AS line_number",
-        "line",
-        "size(fields) AS n_fields",
-        *(f"nullif(get(fields, places[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns)),
-    )
+
+    def record(fields: Column) -> Column:
+        cells = {name: F.get(fields, F.col("places")[i]) for i, name in enumerate(columns)}
+        known = (F.when(cell != "", cell).alias(name) for name, cell in cells.items())
+        return F.struct(F.size(fields).alias("n_fields"), *known)
+
+    # As a generator, the split is done once per line. As a projection, every later filter would repeat it per cell.
+    cells = F.inline(F.transform(F.array(csv_fields(F.col("line"))), record))
+    line_number = F.expr("first_line + offset AS line_number")
+    return lines.select("file_name", "refusal", "absent_columns", "n_header_fields", line_number, "line", cells)
 
 
 def delivered_records(blocks: DataFrame) -> DataFrame:

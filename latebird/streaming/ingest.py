@@ -28,7 +28,7 @@ def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -
         with cached(text_blocks(batch)) as blocks:
             write_table(typed_records(delivered_records(blocks)), f"{folder}/flights/batch={batch_id}")
             refused = blocks.where("refusal IS NOT NULL").select("file_name", "refusal")
-            write_table(refused.repartition(1), f"{folder}/refused/batch={batch_id}")
+            write_table(refused.hint("rebalance"), f"{folder}/refused/batch={batch_id}")
 
     return start(files.sparkSession, files.writeStream.foreachBatch(load), f"{folder}/flights.checkpoint", every)
 

@@ -3,7 +3,6 @@
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +27,8 @@ from latebird.streaming.feed import drain, once_each, start, start_appends, stre
 # How long after take-off a closing report still counts as that flight's outcome. It must not exceed a day.
 OUTCOME_WITHIN = "INTERVAL 24 HOURS"
 
+FIT_FILE = "fit.json"
+
 _SCORED_COLUMNS = ("uniquecarrier", "flightnum", "origin")
 PREDICTIONS_SCHEMA = f"report_id bigint, reported_at timestamp_ntz, {typed_schema(_SCORED_COLUMNS)}, prediction double"
 
@@ -37,14 +38,17 @@ _EVENTS_SCHEMA = (
 )
 
 
+def _publish_fit(spark: SparkSession, moments: Moments, path: str) -> None:
+    """Save the least-squares model, and last of all its terms. Fitted on no rows, it predicts null."""
+    fit = least_squares(moments) if moments.n else None
+    linear_pipeline(fit).write().overwrite().save(path)
+    write_text(spark, f"{path}/{FIT_FILE}", json.dumps({"n_rows": moments.n, "terms": fit.terms() if fit else []}))
+
+
 def deploy_linear_model(raw: DataFrame, path: str) -> None:
-    """Save the least-squares fit on raw flight records. Fitted on no rows, it predicts null."""
-    moments = model_moments(raw)
-    if moments.n:
-        model = linear_pipeline(least_squares(moments))
-    else:
-        model = PipelineModel([SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")])
-    model.write().overwrite().save(path)
+    """Save the least-squares fit on raw flight records, unless one is deployed: a resumed stream keeps its model."""
+    if not exists(raw.sparkSession, f"{path}/{FIT_FILE}"):
+        _publish_fit(raw.sparkSession, model_moments(raw), path)
 
 
 def _scored(reports: DataFrame, model_path: str) -> DataFrame:
@@ -111,7 +115,8 @@ def start_error_tracking(reports: DataFrame, model_path: str, folder: str, every
     predictions and outcomes are stored by day, and each batch works out again the days that it can affect.
     """
     spark = reports.sparkSession
-    stored, errors = PartitionedTable(spark, f"{folder}/events", _EVENTS_SCHEMA, "report_day"), daily_errors_table(spark, folder)
+    stored = PartitionedTable(spark, f"{folder}/events", _EVENTS_SCHEMA, "report_day")
+    errors = daily_errors_table(spark, folder)
     events = (
         _scored(reports, model_path)
         .select(
@@ -156,27 +161,20 @@ def start_refitting(history: DataFrame, reports: DataFrame, folder: str, every:
     The history is summed once, at the first start. From then on only the stream's running sums change.
     """
     spark, columns = reports.sparkSession, [*FEATURES, LABEL]
-
-    def publish(moments: Moments) -> None:
-        if moments.n:
-            fit = least_squares(moments)
-            linear_pipeline(fit).write().overwrite().save(f"{folder}/model")
-            write_text(spark, f"{folder}/model/fit.json", json.dumps({"n_rows": moments.n, "terms": fit.terms()}))
-
-    sums_path = f"{folder}/history_sums"
+    model_path, sums_path, checkpoint = f"{folder}/model", f"{folder}/history_sums", f"{folder}/model.checkpoint"
     if not exists(spark, f"{sums_path}/_SUCCESS"):
         write_table(product_sums(model_rows(history), columns), sums_path)
     base = Moments.from_sums(columns, spark.read.parquet(sums_path).first().sums)
-    if not exists(spark, f"{folder}/model.checkpoint"):
-        publish(base)
+    if not exists(spark, checkpoint):
+        _publish_fit(spark, base, model_path)
 
     def refit(batch: DataFrame, _: int) -> None:
         for (sums,) in batch.collect():
-            publish(base + Moments.from_sums(columns, sums))
+            _publish_fit(spark, base + Moments.from_sums(columns, sums), model_path)
 
     closed = airborne(reports.where("stage = 'closed'")).where(all_known(columns)).select("report_id", *columns)
     totals = once_each(closed, "report_id").agg(running_product_sums(columns))
-    return start(spark, totals.writeStream.outputMode("complete").foreachBatch(refit), f"{folder}/model.checkpoint", every)
+    return start(spark, totals.writeStream.outputMode("complete").foreachBatch(refit), checkpoint, every)
 
 
 @job
@@ -184,10 +182,9 @@ def stream_refit_linear(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the linear model current as flights close, ending with the fit that a full retraining would give."""
-    folder, rows = output_folder(spark, output), []
+    folder = output_folder(spark, output)
     history, reports = read_table(spark, data_dir, "flights"), stream_table(spark, data_dir, "flight_reports")
     drain(start_refitting(history, reports, folder, every))
-    if exists(spark, f"{folder}/model"):
-        fit = json.loads(read_text(spark, f"{folder}/model/fit.json"))
-        rows = [(*term, fit["n_rows"]) for term in fit["terms"]]
+    fit = json.loads(read_text(spark, f"{folder}/model/{FIT_FILE}"))
+    rows = [(*term, fit["n_rows"]) for term in fit["terms"]]
     return small_table(spark, rows, "term string, coefficient double, n_rows bigint")

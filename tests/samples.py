@@ -167,8 +167,9 @@ def file_rows(files: dict[str, bytes]) -> list[dict]:
 def run_requests() -> list[dict]:
     """Requests that pair good and bad file names with good and bad algorithms."""
     names = [*delivery(), None, "", "PLAIN.CSV", " plain.csv", "unknown.csv"]
-    algorithms = ["1", "2", "3", " 2", "03", "+1\n", "-1", "0", "4", "2.0", "forest", "", None, "0" * 50 + "3", "9" * 50]
-    pairs = [(name, algorithm) for name in names for algorithm in [*algorithms, "1", "２", "+-1"]]
+    algorithms = ["1", "2", "3", " 2", "03", "+1\n", "-1", "0", "4", "2.0", "forest", "", None]
+    algorithms += ["0" * 50 + "3", "9" * 50, "1", "２", "+-1"]
+    pairs = [(name, algorithm) for name in names for algorithm in algorithms]
     return [{"request_id": i, "file_name": name, "algorithm": algorithm} for i, (name, algorithm) in enumerate(pairs)]
 
 

@@ -7,9 +7,10 @@ from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import as_code, as_integer, is_unreadable, record_key, row_hash
+from latebird.functions.cells import as_code, as_integer, is_unreadable, record_key, row_hash, sql_text
 from latebird.functions.clock import calendar_date, clock_hour, clock_timestamp, next_date
 from latebird.functions.csv_text import csv_fields
 from latebird.sources.tables import small_table
@@ -33,6 +34,12 @@ def test_record_keys_differ_exactly_when_the_texts_do(spark):
     assert keys.count() == len({(a or "", b or "") for a, b in pairs})
 
 
+def test_any_text_survives_as_a_literal_in_a_saved_statement(spark):
+    texts = [*ODD_CODES[1:], "__THIS__", "___THIS___", "\\u0041", "${env:HOME}", "a\nb", "\x00", "%\\_"]
+    statement = f"SELECT array({', '.join(map(sql_text, texts))}) FROM __THIS__"
+    assert SQLTransformer(statement=statement).transform(spark.range(1)).first()[0] == texts
+
+
 def test_row_hash_tells_where_the_null_is(spark):
     rows = small_table(spark, [(None, 5), (5, None), (None, None), (0, 0)], "a int, b int")
     assert rows.select(row_hash(["a", "b"])).distinct().count() == 4

@@ -13,7 +13,7 @@ from latebird.operators.cleaning import fill_with_mode, null_counts, sparse_colu
 from latebird.operators.correlation import pairwise_correlations, target_correlations
 from latebird.operators.encoding import frequency_dictionary
 from latebird.operators.joins import carry_back, lookup
-from latebird.operators.moments import moments_of
+from latebird.operators.moments import MAX_COLUMNS_IN_SQL, moments_of
 from latebird.operators.ordering import count_copies, number_rows, restore_copies
 from latebird.operators.profiling import approx_distinct_counts, approx_frequent_values
 from latebird.operators.quantiles import box_statistics, summarize_numbers
@@ -135,10 +135,18 @@ def test_summary_of_values_all_over_the_integer_range(spark):
     assert_same_rows(summarize_numbers(table, ["x"]), [expected])
 
 
-def test_moments_are_exact_beyond_64_bits(spark):
-    table = spark.range(3000, numPartitions=5).selectExpr("hash(id) AS a", "int(-2147483648) AS b")
+@pytest.mark.parametrize("n_more", [0, MAX_COLUMNS_IN_SQL])
+def test_moments_are_exact_beyond_64_bits(spark, n_more):
+    more = (f"shiftright(hash(id, {i}), {4 * i}) AS x{i}" for i in range(n_more))
+    table = spark.range(3000, numPartitions=5).selectExpr("hash(id) AS a", "int(-2147483648) AS b", *more)
     values = np.array([(1, *row) for row in table.collect()], dtype=object)
-    assert (moments_of(table, ["a", "b"]).matrix == values.T @ values).all()
+    assert (moments_of(table, table.columns).matrix == values.T @ values).all()
+
+
+@pytest.mark.parametrize("operator", [moments_of, pairwise_correlations, summarize_numbers])
+def test_fractions_are_refused_rather_than_cut_off(spark, operator):
+    with pytest.raises(TypeError, match="double"):
+        operator(spark.range(3).selectExpr("id / 2 AS x"), ["x"])
 
 
 def test_correlation_is_pairwise_and_null_for_a_constant(spark):
@@ -151,7 +159,7 @@ def test_correlation_is_pairwise_and_null_for_a_constant(spark):
         assert correlation == (None if pd.isna(expected[a][b]) else pytest.approx(expected[a][b], abs=1e-12))
 
 
-def test_correlation_of_more_columns_than_one_mask_holds(spark):
+def test_correlation_of_very_many_columns(spark):
     names = [f"x{i}" for i in range(66)]
     table = spark.range(200).selectExpr(*(f"nullif(hash(id, '{name}') % 9, 4) AS {name}" for name in names))
     expected = table.toPandas().corr()["x0"]

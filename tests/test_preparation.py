@@ -58,7 +58,8 @@ def test_the_split_is_even_and_ignores_order_files_and_repeats(spark, data_dir,
 
 
 def test_sparse_columns_are_gone_from_the_written_tables(spark, dirty, tmp_path):
-    decisions = group(quality.drop_sparse_columns(spark, dirty, str(tmp_path)).collect(), "threshold_percent", "dropped")
+    report = quality.drop_sparse_columns(spark, dirty, str(tmp_path)).collect()
+    decisions = group(report, "threshold_percent", "dropped")
     flights = [typed_row(row) for row in table_rows(dirty, "old_flights")]
     for percent, dropped in [(80, {"tailnum", "taxiout", "cancellationcode"}), (90, {"cancellationcode"})]:
         assert {row.column_name for row in decisions[percent, True]} == dropped

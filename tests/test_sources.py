@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, data_lines
 
 @pytest.mark.parametrize("bzip2", [False, True])
 def test_any_text_survives_a_csv_and_only_empty_text_becomes_null(spark, tmp_path, bzip2):
-    texts = [*ODD_CODES, *("".join(letters) for n in (1, 2, 3) for letters in product('a ,"\\\n\r\x00\ufeff', repeat=n))]
+    alphabet = 'a ,"\\\n\r\x00\ufeff'
+    texts = [*ODD_CODES, *("".join(letters) for n in (1, 2, 3) for letters in product(alphabet, repeat=n))]
     rows = [(text, "x", text) for text in texts] + [("a", "b", "c"), (None, None, None)]
     table, path = small_table(spark, rows, "a string, b string, c string"), str(tmp_path / "table")
     write_csv(table, path, bzip2)
@@ -70,7 +71,8 @@ def test_a_real_folder_loads_like_the_table_of_files(spark, dirty, tmp_path):
 
 def test_one_long_file_is_parsed_in_blocks_with_true_line_numbers(spark):
     content = b"year,tailnum\r\n" + b"".join(b"%d,%s\r\n" % (i, b"x" * 200) for i in range(2, 20_000))
-    blocks = text_blocks(small_table(spark, [("long.csv.bz2", bz2.compress(content))], "file_name string, content binary"))
+    files = small_table(spark, [("long.csv.bz2", bz2.compress(content))], "file_name string, content binary")
+    blocks = text_blocks(files)
     assert blocks.count() > 3
     assert_same_rows(parse_lines(blocks).select("line_number", "year"), [(i, str(i)) for i in range(2, 20_000)])
 

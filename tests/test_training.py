@@ -8,7 +8,7 @@ import pytest
 from latebird.errors import RefusedInput
 from latebird.models.algorithms import algorithm_name
 from latebird.models.store import load_model
-from latebird.plans import explanation, exploration, intake, scoring, training, validation
+from latebird.plans import diagnostics, explanation, exploration, intake, scoring, training, validation
 from latebird.record import FEATURES, FLIGHT_KEY
 from latebird.streaming import prediction
 from tests.samples import csv_bytes, flight, random_flights, write_tables
@@ -154,6 +154,10 @@ def test_departures_are_scored_by_all_three_models(spark, data_dir, tmp_path):
 
 
 MODEL_JOBS = [
+    diagnostics.feature_collinearity,
+    diagnostics.late_arrival_alerts,
+    diagnostics.learning_curve,
+    diagnostics.prediction_intervals,
     explanation.forest_feature_importance,
     explanation.forward_feature_selection,
     explanation.linear_coefficients,
