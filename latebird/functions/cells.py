@@ -81,6 +81,13 @@ def record_key(names: Sequence[str]) -> Column:
     return F.expr(f"concat({cells})")
 
 
+def record_cells(key: str) -> Column:
+    """The array of cells that a :func:`record_key` was made of, with null for empty text."""
+    # Latin-1 maps every byte to one character and back, so the bytes can be split as text.
+    parts = F.split(F.decode(key, "ISO-8859-1"), "\xff")
+    return F.transform(parts, lambda part: F.when(part != "", F.encode(part, "ISO-8859-1").cast("string")))
+
+
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A seeded 64-bit hash of columns of any type that, unlike ``xxhash64``, tells where the nulls are."""
     cells = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in names)

@@ -8,6 +8,7 @@ fold, so the many passes of a tuning grid cost the same for any size of input.
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from latebird.operators.moments import Moments, moments_by
 from latebird.operators.quantiles import equal_frequency_bins
 from latebird.session import concurrently
 from latebird.sources.storage import cached
+from latebird.sources.tables import small_table
 
 FOREST_SIZE = 4
 CELLS_PER_TASK = 250_000
@@ -160,18 +162,14 @@ def describe_nodes(rows: DataFrame, label: str, splits: Mapping[int, tuple[str,
         feature, threshold = splits[node]
         return f"if({feature} <= {threshold}, {leaf_below(2 * node)}, {leaf_below(2 * node + 1)})"
 
-    def by_node(values: list, kind: str):
-        nodes = F.lit(list(splits)).cast("array<int>")
-        return F.try_element_at(F.map_from_arrays(nodes, F.lit(values).cast(f"array<{kind}>")), "node_id")
-
-    ancestors = ", ".join(f"shiftright(leaf, {up})" for up in range(max(splits, default=0).bit_length() + 1))
-    return (
-        rows.selectExpr(label, f"{leaf_below(1)} AS leaf")
-        .selectExpr(label, f"explode(array({ancestors})) AS node_id")
-        .where("node_id > 0")
-        .groupBy("node_id")
-        .agg(F.count("*").alias("n_rows"), F.avg(label).alias("prediction"), F.var_pop(label).alias("variance"))
-        .withColumn("split_feature", by_node([feature for feature, _ in splits.values()], "string"))
-        .withColumn("threshold", by_node([threshold for _, threshold in splits.values()], "double"))
-        .select("node_id", "split_feature", "threshold", "n_rows", "prediction", "variance")
-    )
+    nodes = defaultdict(lambda: Moments.zero([label]))
+    for leaf, moments in moments_by(rows.withColumn("leaf", F.expr(leaf_below(1))), [label], "leaf").items():
+        for steps_up in range(leaf.bit_length()):
+            nodes[leaf >> steps_up] += moments
+
+    def describe(node: int, moments: Moments) -> tuple:
+        split = (splits[node][0], float(splits[node][1])) if node in splits else (None, None)
+        return node, *split, moments.n, moments.totals[0] / moments.n, moments.scatter()[0, 0] / moments.n**2
+
+    schema = "node_id int, split_feature string, threshold double, n_rows bigint, prediction double, variance double"
+    return small_table(rows.sparkSession, [describe(node, nodes[node]) for node in sorted(nodes)], schema)

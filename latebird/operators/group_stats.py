@@ -19,8 +19,8 @@ def standard_error(name: str) -> Column:
 
 def factor_levels(df: DataFrame, factors: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Each row once per ``factor`` whose ``level`` it knows, so that one aggregation serves all factors."""
-    levels = (f"struct({sql_text(name)} AS factor, string({quoted(name)}) AS level)" for name in factors)
-    return df.selectExpr(f"inline(array({', '.join(levels)}))", *map(quoted, keep)).where("level IS NOT NULL")
+    levels = [F.col(quoted(name)).cast("string").alias(name) for name in factors]
+    return df.unpivot([quoted(name) for name in keep], levels, "factor", "level").where("level IS NOT NULL")
 
 
 def means_with_errors(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

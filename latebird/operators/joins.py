@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebird.functions.cells import quoted
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# A key with this share of the rows is hot. There can be no more than 1,000 of them.
-HOT_KEY_SHARE = 0.001
+# Keys with this many rows are salted, the largest first. The others are joined just as exactly without salt.
+HOT_KEY_ROWS = 10_000
+MAX_SALTED_KEYS = 1_000
+
+_PROBED_SHARE = 0.01
 
 
 def _size_in_memory(table: DataFrame) -> int:
@@ -19,6 +22,12 @@ def _size_in_memory(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_size})").first()[0] or 0
 
 
+def _hot_values(df: DataFrame, value: Column) -> list:
+    counts = df.select(value.alias("value")).sample(_PROBED_SHARE, seed=0).groupBy("value").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
+    return [row.value for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -34,7 +43,7 @@ def lookup(
     if _size_in_memory(table) <= max_broadcast_bytes:
         return facts.join(F.broadcast(table), list(key), how)
     key_hash = F.xxhash64(*key)
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    is_hot = key_hash.isin(_hot_values(facts, key_hash))
     n_salts = F.when(is_hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

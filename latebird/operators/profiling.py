@@ -1,9 +1,10 @@
-"""Figures about many columns at once, each from a single pass over the table."""
+"""Figures about many columns at once, for which each column is read a single time."""
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebird.functions.cells import as_integer, is_missing, quoted, sql_text
@@ -11,6 +12,9 @@ from latebird.functions.cells import as_integer, is_missing, quoted, sql_text
 # 2^14 buckets: a standard error of about 0.8% in at most 16 kB.
 _SKETCH_PRECISION = 14
 
+# Every task makes its own sketches. They are merged in this many groups first, so that no task gets them all.
+_MERGE_GROUPS = 256
+
 
 def with_every_name(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Add a row of nulls for each name, so that grouping by ``column`` lists every name even without data."""
@@ -18,9 +22,7 @@ def with_every_name(df: DataFrame, column: str, names: Sequence[str]) -> DataFra
     return df.unionByName(blanks, allowMissingColumns=True)
 
 
-def column_figures(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str | Column] = (), **figures: str
-) -> DataFrame:
+def column_figures(df: DataFrame, columns: Sequence[str], by: Sequence[str | Column] = (), **figures: str) -> DataFrame:
     """One row per group and ``column_name``. Each figure is a SQL aggregate with ``{}`` for the column."""
 
     def row(name: str) -> str:
@@ -32,20 +34,17 @@ def column_figures(
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact ``n_known`` and ``n_distinct`` per column; null counts as one more value where it occurs."""
-    types = dict(df.dtypes)
-    slots = {kind: f"value_{i}" for i, kind in enumerate(dict.fromkeys(types.values()))}
+    """Exact ``n_known`` and ``n_distinct`` per column; null counts as one more value where it occurs.
 
-    def cell(name: str) -> str:
-        # Columns of one type share a slot, which keeps the grouping key narrow without casting to text.
-        values = (f"{quoted(name) if kind == types[name] else 'NULL'} AS {slot}" for kind, slot in slots.items())
-        return f"struct({sql_text(name)} AS column_name, isnotnull({quoted(name)}) AS known, {', '.join(values)})"
+    The columns of each type are read and counted together, which keeps the grouping key narrow.
+    """
 
-    counts = (
-        df.selectExpr(f"inline(array({', '.join(map(cell, types))}))")
-        .groupBy("column_name", "known", *slots.values())
-        .agg(F.count("*").alias("n"))
-    )
+    def value_counts(kind: str) -> DataFrame:
+        cells = df.unpivot([], [quoted(name) for name, own in df.dtypes if own == kind], "column_name", "value")
+        counted = cells.groupBy("column_name", "value").count()
+        return counted.selectExpr("column_name", "value IS NOT NULL AS known", "count AS n")
+
+    counts = reduce(DataFrame.unionByName, map(value_counts, sorted({kind for _, kind in df.dtypes})))
     return (
         with_every_name(counts, "column_name", df.columns)
         .groupBy("column_name")
@@ -53,15 +52,19 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def _with_merge_group(df: DataFrame) -> DataFrame:
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
     """Exact ``n_known`` and estimated ``approx_distinct`` per known ``period`` and for the period ``all``.
 
     The figures for ``all`` come from merging the periods' sketches, so every cell is hashed only once.
     """
     sketches = column_figures(
-        df,
+        _with_merge_group(df),
         columns,
-        by=[F.col(period).alias("period")],
+        by=[F.col(period).alias("period"), "_group"],
         n_rows="count(*)",
         n_known="count({})",
         sketch=f"hll_sketch_agg({{}}, {_SKETCH_PRECISION})",
@@ -76,19 +79,26 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str], period: str) -
 
 
 def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The values that hold ``share`` of their column's known cells, found without shuffling any value.
+    """The values that hold ``share`` of their column's known cells. Only sketches of fixed size are shuffled.
 
     No such value is missed and none under half that share is listed. Counts are within a quarter of it.
     """
-    n_listed, n_tracked = math.ceil(2 / share), math.ceil(50 / share)
+    # A value that a group does not list has at most a tenth of the share there.
+    n_listed, n_tracked = math.ceil(10 / share), math.ceil(50 / share)
     sketches = column_figures(
-        df,
+        _with_merge_group(df),
         columns,
+        by=["_group"],
         n_known="count({})",
         top=f"approx_top_k({{}}, {n_listed}, {n_tracked}) FILTER (WHERE {{}} IS NOT NULL)",
     )
-    candidates = sketches.select("column_name", F.inline("top").alias("value", "approx_count"), "n_known")
-    return candidates.where(F.col("approx_count") >= 0.75 * share * F.col("n_known"))
+    return (
+        sketches.withColumn("n_known", F.sum("n_known").over(Window.partitionBy("column_name")))
+        .select("column_name", "n_known", F.inline("top").alias("value", "n"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("n").alias("approx_count"), F.first("n_known").alias("n_known"))
+        .where(F.col("approx_count") >= 0.75 * share * F.col("n_known"))
+    )
 
 
 def integer_readability(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,16 +106,16 @@ def integer_readability(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     kind = F.when(is_missing("text"), "missing").when(as_integer("text").isNotNull(), "integer")
     counts = (
         df.unpivot([], [quoted(name) for name in columns], "column_name", "text")
-        .withColumn("kind", kind.otherwise("unreadable"))
-        .groupBy("column_name", "kind", F.expr("if(kind = 'unreadable', text, NULL) AS unreadable"))
+        .groupBy("column_name", "text")
         .agg(F.count("*").alias("n"))
+        .withColumn("kind", kind.otherwise("unreadable"))
     )
     return (
         with_every_name(counts, "column_name", columns)
         .groupBy("column_name")
         .agg(
             *(F.expr(f"sum(if(kind = '{k}', n, 0)) AS n_{k}") for k in ("missing", "integer", "unreadable")),
-            F.expr("min(if(kind = 'unreadable', struct(-n, unreadable), NULL)).unreadable AS top_unreadable"),
+            F.expr("min(if(kind = 'unreadable', struct(-n, text), NULL)).text AS top_unreadable"),
         )
         .selectExpr(
             "* EXCEPT (top_unreadable)",

@@ -33,11 +33,23 @@ def ranked_counts(df: DataFrame, column: str, by: Sequence[str], *extra: Column)
     return _in_value_order(materialize(counts), "n", by)
 
 
+def _position(p: float) -> str:
+    return f"double({p}) * (total - 1)"
+
+
+def _value_at(position: str) -> str:
+    return f"max(if(before <= {position}, value, NULL))"
+
+
+def lower_quantile(p: float) -> Column:
+    """An aggregate of :func:`ranked_counts`: the last value that occurs up to position ``p * (total - 1)``."""
+    return F.expr(_value_at(_position(p)))
+
+
 def quantile(p: float) -> Column:
     """An aggregate of :func:`ranked_counts`: the value at position ``p * (total - 1)``, interpolated."""
-    position = f"double({p}) * (total - 1)"
-    low, high = (f"double(max(if(before <= {edge}({position}), value, NULL)))" for edge in ("floor", "ceil"))
-    return F.expr(f"{low} + max({position} % 1) * ({high} - {low})")
+    low, high = (f"double({_value_at(f'{edge}({_position(p)})')})" for edge in ("floor", "ceil"))
+    return F.expr(f"{low} + max({_position(p)} % 1) * ({high} - {low})")
 
 
 def _quartiles() -> list[Column]:

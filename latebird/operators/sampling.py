@@ -1,5 +1,6 @@
 """Random samples and splits that depend on a seed and on the rows' content, never on their order."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -12,35 +13,46 @@ _BITS_PER_PASS = 12
 MAX_ROWS_TO_SORT = 50_000
 
 
+def _last_winner(drawn: DataFrame, fraction: float, max_rows_to_sort: int) -> tuple[int, int, int] | None:
+    """The highest draw among the lowest ``fraction``, how many rows have it, and how many of those are needed.
+
+    Histograms of ever more leading bits close in on it, so only the few draws next to it are ever sorted.
+    """
+    shift, n_near, n_needed = 64, math.inf, None
+    while shift:
+        shift = max(shift - _BITS_PER_PASS, 0) if n_near > max_rows_to_sort else 0
+        prefix = F.shiftright("_draw", shift)
+        histogram = sorted(drawn.groupBy(prefix).count().collect())
+        if n_needed is None:
+            n_needed = round(Fraction(str(fraction)) * sum(size for _, size in histogram))
+        if not n_needed:
+            return None
+        for border, n_near in histogram:
+            if n_near >= n_needed:
+                break
+            n_needed -= n_near
+        drawn = drawn.where(prefix == border)
+    return border, n_near, n_needed
+
+
 def exact_sample(df: DataFrame, fraction: float, seed: int, max_rows_to_sort: int = MAX_ROWS_TO_SORT) -> DataFrame:
     """Exactly ``fraction`` of the rows (halves go to the even count), drawn without replacement.
 
-    Every row, and every copy of a row, draws a 64-bit number and the lowest draws win. Histograms of the
-    leading bits narrow down where the winners end, so that only the few rows at that border are sorted.
+    Every row, and every copy of a row, draws a 64-bit number from its content, and the lowest draws win.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    columns = [quoted(name) for name in df.columns]
+    columns, draw = [quoted(name) for name in df.columns], F.col("_draw")
     counted = count_copies(df.withColumn("_hash", row_hash(df.columns, seed)))
     drawn = restore_copies(counted).withColumn("_draw", F.xxhash64("_hash", "copy"))
-
-    border, wanted = drawn, None
-    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-        prefix = F.shiftright("_draw", shift)
-        histogram = sorted(border.groupBy(prefix).count().collect())
-        if not histogram:
-            return drawn.select(*columns)
-        if wanted is None:
-            wanted = round(Fraction(str(fraction)) * sum(size for _, size in histogram))
-        for last_prefix, size in histogram:
-            if size >= wanted:
-                break
-            wanted -= size
-        border = drawn.where(prefix == last_prefix)
-        if size <= max_rows_to_sort:
-            break
-    winners = drawn.where(prefix < last_prefix).unionByName(border.orderBy("_draw", *columns).limit(wanted))
-    return winners.select(*columns)
+    found = _last_winner(drawn, fraction, max_rows_to_sort)
+    if not found:
+        return df.limit(0)
+    last, n_tied, n_needed = found
+    if n_tied == n_needed:
+        return drawn.where(draw <= last).select(*columns)
+    tie_winners = drawn.where(draw == last).orderBy(*columns).limit(n_needed)
+    return drawn.where(draw < last).unionByName(tie_winners).select(*columns)
 
 
 def _hash(key: str, seed: int, purpose: str) -> Column:

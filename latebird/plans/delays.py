@@ -1,15 +1,17 @@
 """How delay varies with time, carrier and place: the numbers behind the exploratory charts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.catalog import job
 from latebird.functions.clock import clock_hour
 from latebird.operators.group_stats import explained_variation, means_by_factor, means_with_errors, scatter_bins
+from latebird.operators.joins import lookup
 from latebird.operators.ordering import top_rows
-from latebird.operators.quantiles import box_outliers, box_statistics
+from latebird.operators.quantiles import box_outliers, box_statistics, lower_quantile, ranked_counts
 from latebird.plans.preparation import completed_flights
 from latebird.record import FLIGHT_KEY, LABEL
+from latebird.sources.storage import materialize
 
 MEASURES = ("arrdelay", "resdelay")
 FACTORS = ("dayofweek", "month", "dayofmonth", "uniquecarrier", "origin", "dest", "dephour", "arrhour")
@@ -55,10 +57,9 @@ def delay_by_carrier_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival and residual delay, with standard errors, for each route beside the mean of its origin."""
-    origin = Window.partitionBy("origin", "measure")
-    origin_mean = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(origin), F.sum("n").over(origin))
-    routes = means_with_errors(_chart_flights(spark, data_dir), ["origin", "dest"], MEASURES)
-    return routes.withColumn("origin_mean", origin_mean)
+    routes = materialize(means_with_errors(_chart_flights(spark, data_dir), ["origin", "dest"], MEASURES))
+    origins = routes.groupBy("origin", "measure").agg(F.expr("try_divide(sum(n * mean), sum(n)) AS origin_mean"))
+    return lookup(routes, origins, ["origin", "measure"]).select(*routes.columns, "origin_mean")
 
 
 @job
@@ -86,17 +87,14 @@ def delay_outlier_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2_000) -> DataFrame:
-    """Quartiles and upper tail of arrival delay per origin, each within ``1 / accuracy`` of its true rank."""
-    percents = (25, 50, 75, 95, 99)
-    estimates = F.percentile_approx(LABEL, [percent / 100 for percent in percents], accuracy)
-    return (
-        completed_flights(spark, data_dir)
-        .where("origin IS NOT NULL")
-        .groupBy("origin")
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
-        .selectExpr("origin", "n", *(f"estimates[{i}] AS p{percent}" for i, percent in enumerate(percents)))
-    )
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and upper tail of arrival delay per origin, each a delay that occurs within one row of its rank.
+
+    Delays are whole minutes, so counting them by value is cheaper than a sketch as well as closer.
+    """
+    quantiles = (lower_quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75, 95, 99))
+    ranked = ranked_counts(completed_flights(spark, data_dir), LABEL, ["origin"])
+    return ranked.groupBy("origin").agg(F.sum("n").alias("n"), *quantiles)
 
 
 @job

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latebird.catalog import job
 from latebird.functions.clock import calendar_date, clock_timestamp, next_date

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.catalog import job
-from latebird.functions.cells import all_known, empty_as_null, record_key
+from latebird.functions.cells import all_known, empty_as_null, record_cells, record_key
 from latebird.functions.clock import clock_hour
 from latebird.models.tuning import FOLD
 from latebird.operators.cleaning import typed
@@ -80,12 +80,13 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that deduplication merges, and how many variants their after-landing columns have."""
-    flights = read_table(spark, data_dir, "flights")
     return (
-        flights.withColumns({name: empty_as_null(name) for name in PERMITTED})
-        .groupBy(*PERMITTED)
+        read_table(spark, data_dir, "flights")
+        .groupBy(record_key(PERMITTED).alias(RECORD_KEY))
         .agg(F.count("*").alias("n_copies"), F.count_distinct(record_key(FORBIDDEN)).alias("n_variants"))
         .where("n_copies > 1")
+        .withColumn("cells", record_cells(RECORD_KEY))
+        .selectExpr(*(f"cells[{i}] AS {name}" for i, name in enumerate(PERMITTED)), "n_copies", "n_variants")
     )
 
 

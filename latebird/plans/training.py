@@ -41,7 +41,7 @@ from latebird.plans.processing import (
 from latebird.record import FEATURES, LABEL, REQUIRED, SPARSE_FOR_TRAINING
 from latebird.session import concurrently
 from latebird.sources.csv_files import check_csv_path, read_text_csv
-from latebird.sources.deliveries import delivered_records, text_blocks
+from latebird.sources.deliveries import count_files_with_records, delivered_records, text_blocks
 from latebird.sources.storage import cached, materialize, output_folder
 from latebird.sources.tables import read_table, small_table
 
@@ -120,9 +120,8 @@ def train_from_csv(
 def train_from_delivery(files: DataFrame, algorithm: str, model_dir: str, **choices) -> DataFrame:
     """:func:`train` on all readable files of a delivery. A record that came in two files counts once."""
     with cached(text_blocks(files)) as blocks:
-        records = delivered_records(blocks)
-        n_files = records.select("file_name").distinct().count()
-        return train(records, algorithm, model_dir, **choices).withColumn("n_files", F.lit(n_files).cast("bigint"))
+        report = train(delivered_records(blocks), algorithm, model_dir, **choices)
+        return report.withColumn("n_files", F.lit(count_files_with_records(blocks)).cast("bigint"))
 
 
 @job

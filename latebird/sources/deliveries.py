@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from latebird.errors import RefusedInput
-from latebird.functions.cells import sql_text
+from latebird.functions.cells import empty_as_null, sql_text
 from latebird.functions.csv_text import csv_fields, is_bzip2_name, is_csv_name
 from latebird.record import COLUMNS
 from latebird.sources.storage import exists
@@ -81,16 +81,21 @@ def parse_lines(blocks: DataFrame, columns: Sequence[str] = COLUMNS, keep_blank:
         lines = lines.where("line != ''")
 
     def record(fields: Column) -> Column:
-        cells = {name: F.get(fields, F.col("places")[i]) for i, name in enumerate(columns)}
-        known = (F.when(cell != "", cell).alias(name) for name, cell in cells.items())
-        return F.struct(F.size(fields).alias("n_fields"), *known)
+        cells = (F.get(fields, F.col("places")[i]).alias(name) for i, name in enumerate(columns))
+        return F.struct(F.size(fields).alias("n_fields"), *cells)
 
     # As a generator, the split is done once per line. As a projection, every later filter would repeat it per cell.
-    cells = F.inline(F.transform(F.array(csv_fields(F.col("line"))), record))
+    split = F.inline(F.transform(F.array(csv_fields(F.col("line"))), record))
     line_number = F.expr("first_line + offset AS line_number")
-    return lines.select("file_name", "refusal", "absent_columns", "n_header_fields", line_number, "line", cells)
+    parsed = lines.select("file_name", "refusal", "absent_columns", "n_header_fields", line_number, "line", split)
+    return parsed.withColumns({name: empty_as_null(name) for name in columns})
 
 
 def delivered_records(blocks: DataFrame) -> DataFrame:
     """``file_name`` and the 29 flight columns as text, one row per data line."""
     return parse_lines(blocks).select("file_name", *COLUMNS)
+
+
+def count_files_with_records(blocks: DataFrame) -> int:
+    """How many files have a data line, found without parsing any."""
+    return blocks.where(F.col("text").rlike(r"[^\n]")).select("file_name").distinct().count()

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from latebird.operators import sampling
 from latebird.operators.cleaning import fill_with_mode, null_counts, sparse_columns, split_by_type
 from latebird.operators.correlation import pairwise_correlations, target_correlations
 from latebird.operators.encoding import frequency_dictionary
@@ -120,6 +121,11 @@ def test_sample_depends_on_the_seed_but_not_on_layout_or_on_how_far_it_narrows(s
     assert set(exact_sample(table, 0.9, seed=2).collect()) != set(sample)
 
 
+def test_sample_size_is_exact_even_if_draws_collide(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "row_hash", lambda *_: F.col("id") % 3)
+    assert exact_sample(spark.range(100), 0.5, seed=1).distinct().count() == 50
+
+
 def test_quartiles_interpolate_and_a_single_row_has_no_outliers(spark):
     rows = [("six", value) for value in (1, 2, 4, 8, 16, 40, None)] + [("one", 5), (None, 9)]
     assert_same_rows(

@@ -12,6 +12,8 @@ from tests.support import session_settings
 # The JVM leaves a longer method to its interpreter.
 MAX_COMPILED_METHOD_BYTES = 8000
 
+DELAYS = ("arrdelay", "depdelay", "cancelled")
+
 
 @pytest.fixture
 def explain(spark, capsys):
@@ -30,9 +32,9 @@ def explain(spark, capsys):
     [
         (processing.process_flights, PERMITTED),
         (processing.split_train_test, PERMITTED),
-        (delays.delay_by_carrier_weekday, ["uniquecarrier", "dayofweek", "arrdelay", "depdelay", "cancelled"]),
-        (delays.delay_scatter_bins, ["arrdelay", "depdelay", "distance", "taxiout", "cancelled"]),
-        (delays.approx_delay_quantiles, ["origin", "arrdelay", "cancelled"]),
+        (delays.delay_by_carrier_weekday, ["uniquecarrier", "dayofweek", *DELAYS]),
+        (delays.delay_scatter_bins, ["distance", "taxiout", *DELAYS]),
+        (delays.delay_by_factor, [*delays.FACTORS[:6], "crsdeptime", "crsarrtime", *DELAYS]),
     ],
 )
 def test_one_narrow_filtered_scan_is_aggregated_before_one_shuffle(spark, dirty, explain, job, columns):
