@@ -19,9 +19,9 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latebird.models.binning import Cuts, feature_cuts
 from latebird.models.tuning import FOLD, Fold, Setting
 from latebird.operators.moments import Moments, moments_by
-from latebird.operators.quantiles import equal_frequency_bins
 from latebird.session import concurrently
 from latebird.sources.storage import cached
 from latebird.sources.tables import small_table
@@ -49,7 +49,7 @@ def forest(seed: int) -> Estimator:
 class Binning:
     """One way to cut the features: each range's greatest value, the stages that apply it, and the cells."""
 
-    cuts: Mapping[str, list[int]]
+    cuts: Cuts
     stages: list
     cells: DataFrame
 
@@ -62,7 +62,7 @@ class BinnedRows:
     moments: Mapping[Fold, Moments]
 
 
-def _binning(rows: DataFrame, label: str, cuts: Mapping[str, list[int]], sizes: Collection[int]) -> Binning:
+def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int]) -> Binning:
     bins = [f"{name}_bin" for name in cuts]
     bucketizer = Bucketizer(
         inputCols=list(cuts),
@@ -92,20 +92,16 @@ def _binning(rows: DataFrame, label: str, cuts: Mapping[str, list[int]], sizes:
 def binned_rows(
     rows: DataFrame, features: Sequence[str], label: str, max_bins: Collection[int]
 ) -> Iterator[BinnedRows]:
-    """Cut the features at the training rows' quantiles and hold the cells. ``rows`` is read a few times."""
-    spark = rows.sparkSession
-    bins = equal_frequency_bins(rows.where(F.isnotnull(FOLD)), features, label, sorted(max_bins))
-    ranges, moments = concurrently(spark, [bins.collect, lambda: moments_by(rows, [label], FOLD)])
+    """Cut the features by the training rows' values and hold the cells. ``rows`` is read a few times."""
+    spark, training = rows.sparkSession, rows.where(F.isnotnull(FOLD))
+    cuts, moments = concurrently(
+        spark, [lambda: feature_cuts(training, features, max_bins), lambda: moments_by(rows, [label], FOLD)]
+    )
     fold_sizes = [fold.n for fold in moments.values()]
+    binnings = {size: _binning(rows, label, cuts[size], fold_sizes) for size in cuts}
     with ExitStack() as stack:
-        binnings = {}
-        for size in {row.max_bins for row in ranges}:
-            cuts = {
-                name: sorted(row.max_value for row in ranges if (row.feature, row.max_bins) == (name, size))
-                for name in features
-            }
-            binnings[size] = _binning(rows, label, cuts, fold_sizes)
-            stack.enter_context(cached(binnings[size].cells))
+        for binning in binnings.values():
+            stack.enter_context(cached(binning.cells))
         concurrently(spark, [binning.cells.count for binning in binnings.values()])
         yield BinnedRows(binnings, moments)
 

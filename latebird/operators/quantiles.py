@@ -115,16 +115,19 @@ def box_outliers(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def equal_frequency_bins(df: DataFrame, features: Sequence[str], label: str, sizes: Sequence[int]) -> DataFrame:
+def equal_frequency_bins(
+    df: DataFrame, features: Sequence[str], sizes: Sequence[int], label: str | None = None
+) -> DataFrame:
     """Cut every feature at its exact quantiles into at most ``max_bins`` ranges, for each of ``sizes``.
 
-    One row per ``feature``, ``max_bins`` and non-empty ``bin``, with its range, its rows and their
-    ``mean_label``. Equal values always share a bin.
+    One row per ``feature``, ``max_bins`` and non-empty ``bin``, with its range, its rows and, given a
+    ``label``, their ``mean_label``. Equal values always share a bin.
     """
-    cells = df.unpivot(label, list(features), "feature", "value")
+    labelled = df.withColumn("_label", F.expr(f"double({quoted(label) if label else 'NULL'})"))
+    cells = labelled.unpivot("_label", [quoted(name) for name in features], "feature", "value")
     in_order = Window.partitionBy("feature", "max_bins").orderBy("min_value")
     return (
-        ranked_counts(cells, "value", ["feature"], F.sum(F.col(label).cast("double")).alias("label_sum"))
+        ranked_counts(cells, "value", ["feature"], F.sum("_label").alias("label_sum"))
         .withColumn("max_bins", F.explode(F.lit(list(sizes))))
         .groupBy("feature", "max_bins", F.expr("before * max_bins div total"))
         .agg(

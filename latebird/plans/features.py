@@ -57,7 +57,7 @@ def assemble_numeric_features(spark: SparkSession, data_dir: str, output: str |
 
 @job
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature cut into ranges of similar size, as the trees cut it, with the mean arrival delay of each."""
+    """Each feature cut into 10 and into 15 ranges of similar size, with the mean arrival delay of each range."""
     sizes = sorted({setting["max_bins"] for setting in TREE_GRID})
-    bins = equal_frequency_bins(model_rows(read_table(spark, data_dir, "flights")), FEATURES, LABEL, sizes)
+    bins = equal_frequency_bins(model_rows(read_table(spark, data_dir, "flights")), FEATURES, sizes, LABEL)
     return bins.withColumnRenamed("mean_label", f"mean_{LABEL}")

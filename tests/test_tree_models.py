@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from latebird.models.algorithms import FOREST, TREE, tune_algorithms
+from latebird.models.algorithms import FOREST, LINEAR, TREE, tune_algorithms
+from latebird.models.binning import feature_cuts
 from latebird.models.trees import TreeLearner, binned_rows, single_tree
 from latebird.plans import explanation
 from latebird.plans.processing import stored_model_rows
@@ -16,6 +17,23 @@ from tests.samples import random_flights, write_tables
 from tests.support import group, labels, sql_model_rows
 
 
+def test_ranges_follow_a_long_tail_and_a_wild_value_costs_only_one(spark):
+    rows = spark.range(1, 20_001).selectExpr(
+        "int(2000 / sqrt(id)) AS tailed", "int(if(id = 1, 2e9, id % 1000)) AS wild", "int(id % 3) AS few"
+    )
+    cuts = feature_cuts(rows, rows.columns, [10])[10]
+    assert len(cuts["tailed"]) == len(cuts["wild"]) == 10 and cuts["few"] == [0, 1, 2]
+    last_decile = 2000 / np.sqrt(2000)
+    assert sum(cut > last_decile for cut in cuts["tailed"]) >= 5
+    assert max(np.diff([0, *cuts["wild"][:-1]])) < 250
+
+
+def test_a_tuned_tree_comes_close_to_the_linear_model_on_long_tailed_delays(spark, realistic):
+    rows = stored_model_rows(read_table(spark, realistic, "flights"))
+    tuned = tune_algorithms(rows, [LINEAR, TREE], FEATURES, LABEL, seed=1)
+    assert tuned[TREE].metrics.test_rmse < 1.25 * tuned[LINEAR].metrics.test_rmse
+
+
 def test_a_tree_on_cells_is_the_tree_on_the_binned_rows(spark, realistic):
     rows = stored_model_rows(read_table(spark, realistic, "flights"))
     with binned_rows(rows, FEATURES, LABEL, [10]) as binned:
