@@ -8,22 +8,36 @@ the values within each close together. The label plays no part, so nothing leaks
 from collections.abc import Collection, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from latebird.operators.quantiles import equal_frequency_bins
+from latebird.functions.cells import quoted, require_integers
 
-# Spark first cuts each feature into this many ranges of similar size. Only those are collected and merged.
-FINE_RANGES = 1_024
+# Values are counted by their leading bits. That is exact below 4,096 and gives under 90,000 counts per feature.
+_SIGNIFICANT_BITS = 12
+
+# Ranges are put together from this many slices of similar size, so a few wild values cannot claim one each.
+_SLICES = 1_024
 
 # The greatest value of each range, by feature.
 Cuts = dict[str, list[int]]
 
 
-def _merge(fine: Sequence[Row], max_bins: int) -> list[int]:
-    """Join neighbouring ranges, always the two whose union adds the least variance (Ward's rule)."""
-    ends = [row.max_value for row in fine]
-    sizes = np.array([row.n for row in fine], dtype=float)
-    totals = sizes * [(row.min_value + row.max_value) / 2 for row in fine]
+def _histograms(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    dropped_bits = f"greatest(int(log2(abs(bigint(value)))) + 1 - {_SIGNIFICANT_BITS}, 0)"
+    return (
+        rows.unpivot([], [quoted(name) for name in features], "feature", "value")
+        .groupBy("feature", F.expr(f"value & shiftleft(-1, {dropped_bits}) AS leading_bits"))
+        .agg(F.count("*").alias("n"), F.expr("sum(double(value)) AS total"), F.max("value").alias("end"))
+    )
+
+
+def _merge(histogram: pd.DataFrame, max_bins: int) -> list[int]:
+    """Join neighbouring slices, always the two whose union adds the least variance (Ward's rule)."""
+    counts = histogram.sort_values("end")
+    slices = counts.groupby((counts.n.cumsum() - counts.n) * _SLICES // counts.n.sum())
+    sizes, totals, ends = np.array(slices.n.sum()), np.array(slices.total.sum()), slices.end.max().tolist()
     while len(ends) > max_bins:
         left = np.argmin(np.diff(totals / sizes) ** 2 / (1 / sizes[:-1] + 1 / sizes[1:]))
         sizes[left + 1] += sizes[left]
@@ -34,9 +48,9 @@ def _merge(fine: Sequence[Row], max_bins: int) -> list[int]:
 
 
 def feature_cuts(rows: DataFrame, features: Sequence[str], max_bins: Collection[int]) -> dict[int, Cuts]:
-    """The cuts for each of ``max_bins``, from one pass; nothing if there are no rows."""
-    found = sorted(equal_frequency_bins(rows, features, [FINE_RANGES]).collect(), key=lambda row: row.bin)
-    if not found:
+    """The cuts of features without nulls for each of ``max_bins``, from one pass; nothing if there are no rows."""
+    require_integers(rows, features)
+    histograms = dict(list(_histograms(rows, features).toArrow().to_pandas().groupby("feature")))
+    if not histograms:
         return {}
-    fine = {name: [row for row in found if row.feature == name] for name in features}
-    return {size: {name: _merge(fine[name], size) for name in features} for size in max_bins}
+    return {size: {name: _merge(histograms[name], size) for name in features} for size in max_bins}

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from latebird.models.tuning import Metrics, TunedModel
 from latebird.session import concurrently
-from latebird.sources.storage import read_text, write_text
+from latebird.sources.storage import exists, read_text, write_text
 
 TUNING_FILE = "tuning.json"
 
@@ -22,6 +22,11 @@ def save_model(spark: SparkSession, tuned: TunedModel, path: str) -> None:
     write_text(spark, f"{path}/{TUNING_FILE}", json.dumps(summary, indent=2))
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds a whole model. The tuning results are written last."""
+    return exists(spark, f"{path}/{TUNING_FILE}")
+
+
 def load_model(spark: SparkSession, path: str) -> TunedModel:
     """Load what :func:`save_model` saved, from that folder alone."""
     summary = json.loads(read_text(spark, f"{path}/{TUNING_FILE}"))

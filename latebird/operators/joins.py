@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebird.functions.cells import quoted
+from latebird.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -44,7 +45,7 @@ def lookup(
         return facts.join(F.broadcast(table), list(key), how)
     key_hash = F.xxhash64(*key)
     is_hot = key_hash.isin(_hot_values(facts, key_hash))
-    n_salts = F.when(is_hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")

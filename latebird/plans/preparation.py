@@ -64,7 +64,7 @@ def read_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_prepared_csv(raw: DataFrame, folder: str) -> DataFrame:
     """Prepare raw records as ``folder/prepared.csv``, replacing an earlier one, and return them as written."""
-    write_csv(prepare(raw), f"{folder}/prepared.csv")
+    write_csv(prepare(raw), f"{folder}/prepared.csv", timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
     return read_prepared_csv(raw.sparkSession, folder)
 
 

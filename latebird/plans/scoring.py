@@ -7,12 +7,12 @@ from latebird.catalog import job
 from latebird.functions.cells import all_known
 from latebird.models.algorithms import FOREST, LINEAR, TREE
 from latebird.models.evaluation import with_predictions
-from latebird.models.store import load_models, save_models
+from latebird.models.store import is_saved, load_models, save_models
 from latebird.plans.preparation import typed_records
 from latebird.plans.processing import stored_model_rows, with_model_inputs
 from latebird.plans.training import tune_all
 from latebird.record import FEATURES, FLIGHT_KEY
-from latebird.sources.storage import exists, output_folder, write_table
+from latebird.sources.storage import output_folder, write_table
 from latebird.sources.tables import read_table
 
 PREDICTION_COLUMNS = {LINEAR: "pred_linear", TREE: "pred_tree", FOREST: "pred_forest"}
@@ -25,7 +25,7 @@ def airborne(raw: DataFrame) -> DataFrame:
 
 def saved_algorithms(spark: SparkSession, model_dir: str) -> list[str]:
     """The algorithms that have a model in the folder."""
-    return [name for name in PREDICTION_COLUMNS if exists(spark, f"{model_dir}/{name}")]
+    return [name for name in PREDICTION_COLUMNS if is_saved(spark, f"{model_dir}/{name}")]
 
 
 def score(departures: DataFrame, model_dir: str, folder: str) -> DataFrame:

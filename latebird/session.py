@@ -1,6 +1,6 @@
 """Starting a Spark session and sharing it between threads."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,19 +17,33 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def get_session() -> SparkSession:
-    """The application's session. Master, memory and ``spark.checkpoint.dir`` come from spark-submit.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> list[str]:
+    """Make those of the settings that the user has not made, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
 
-    On one machine, small inputs are spread over its cores unless the user has chosen otherwise.
-    """
+def local_defaults(spark: SparkSession) -> dict[str, int]:
+    """Settings that give each core of a single machine one share of a small input; none for a cluster."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 << 10,
+    }
+
+
+def get_session() -> SparkSession:
+    """The application's session. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
     spark = SparkSession.builder.appName("latebird").getOrCreate()
-    if is_local(spark):
-        defaults = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.files.openCostInBytes": 256 << 10,
-        }
-        for key in defaults.keys() - spark.conf.getAll.keys():
-            spark.conf.set(key, defaults[key])
+    apply_defaults(spark, local_defaults(spark))
     return spark
 
 

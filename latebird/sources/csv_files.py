@@ -51,14 +51,18 @@ def read_text_csv(
     )
 
 
-def write_csv(df: DataFrame, path: str, bzip2: bool = False) -> None:
-    """Write a folder of headed CSV files in place of any earlier one. Only empty text is lost, to null."""
+def write_csv(df: DataFrame, path: str, bzip2: bool = False, **formats: str) -> None:
+    """Write a folder of headed CSV files in place of any earlier one. Only empty text is lost, to null.
+
+    ``formats`` are further options of Spark's writer, such as ``timestampNTZFormat``.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if bzip2 and df.rdd.getNumPartitions() < cores:
         # Compressing costs far more than shuffling, so a small input is spread over the idle cores.
         df = df.repartition(cores)
     df.write.mode("overwrite").options(
         **_DIALECT,
+        **formats,
         lineSep="\n",
         compression="bzip2" if bzip2 else "none",
         ignoreLeadingWhiteSpace=False,

@@ -16,6 +16,7 @@ from latebird.errors import RefusedInput
 from latebird.functions.cells import empty_as_null, sql_text
 from latebird.functions.csv_text import csv_fields, is_bzip2_name, is_csv_name
 from latebird.record import COLUMNS
+from latebird.session import shuffle_partitions
 from latebird.sources.storage import exists
 from latebird.sources.tables import small_table
 from latebird.sources.unpack import BLOCK_SCHEMA, unpack_files
@@ -59,7 +60,8 @@ def text_blocks(files: DataFrame) -> DataFrame:
             F.when(refusal.isNull(), F.col("content")).alias("content"),
         )
         .mapInArrow(unpack_files, BLOCK_SCHEMA)
-        .repartition("file_name", "first_line")
+        # The number is spelled out because Spark would merge partitions by their bytes, and few bytes are much work.
+        .repartition(shuffle_partitions(files.sparkSession), "file_name", "first_line")
         .withColumn("header", csv_fields(F.lower("header")))
     )
 

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from latebird.session import apply_defaults, local_defaults
 from latebird.sources.partitioned import PartitionedTable
 from latebird.sources.tables import SCHEMAS
 
@@ -47,14 +48,12 @@ def once_each(stream: DataFrame, key: str) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start or resume a query. State goes to RocksDB unless the session has chosen otherwise."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    applied = apply_defaults(spark, _STATE_SETTINGS | local_defaults(spark))
     try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         # The query has taken its own copy of the settings.
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 

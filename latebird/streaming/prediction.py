@@ -73,10 +73,10 @@ def stream_score_departures(
     return read_if_written(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
 
 
-def _daily_errors(events: DataFrame) -> DataFrame:
-    """Match every prediction with its flight's next outcome and sum up the errors by day of prediction."""
+def _instants(events: DataFrame) -> DataFrame:
+    """Per flight and time of reporting: its ``n`` predictions in summary, and its first ``outcome`` if any."""
     outcome = "min_by(struct(reported_at, arrdelay), report_id) FILTER (WHERE arrdelay IS NOT NULL) AS outcome"
-    instants = (
+    return (
         events.select("report_id", "reported_at", "flight", "prediction", "arrdelay")
         .distinct()
         .groupBy("flight", "reported_at")
@@ -87,6 +87,10 @@ def _daily_errors(events: DataFrame) -> DataFrame:
             F.expr(outcome),
         )
     )
+
+
+def _daily_errors(instants: DataFrame) -> DataFrame:
+    """Match every prediction with its flight's next outcome and sum up the errors by day of prediction."""
     return (
         carry_back(instants, "outcome", ["flight"], "reported_at")
         .where("n > 0")
@@ -137,9 +141,9 @@ def start_error_tracking(reports: DataFrame, model_path: str, folder: str, every
             days = batch.select(*around).distinct().collect()
         # An outcome may belong to a prediction of the day before, and a prediction may need the day after.
         affected = {day for before, own, _ in days for day in (before, own)}
-        figures = _daily_errors(stored.read({day for trio in days for day in trio}))
-        changed = figures.where(day_of(F.col("report_date")).isin(affected))
-        errors.upsert(changed.withColumn(errors.partition, month_of(F.col("report_date"))), ["report_date"])
+        with cached(_instants(stored.read({day for trio in days for day in trio}))) as instants:
+            changed = _daily_errors(instants).where(day_of(F.col("report_date")).isin(affected))
+            errors.upsert(changed.withColumn(errors.partition, month_of(F.col("report_date"))), ["report_date"])
 
     return start(spark, events.writeStream.foreachBatch(update), f"{errors.path}.checkpoint", every)
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from latebird.errors import RefusedInput
 from latebird.record import COLUMNS, PERMITTED
@@ -73,7 +74,7 @@ def test_one_long_file_is_parsed_in_blocks_with_true_line_numbers(spark):
     content = b"year,tailnum\r\n" + b"".join(b"%d,%s\r\n" % (i, b"x" * 200) for i in range(2, 20_000))
     files = small_table(spark, [("long.csv.bz2", bz2.compress(content))], "file_name string, content binary")
     blocks = text_blocks(files)
-    assert blocks.count() > 3
+    assert blocks.count() > 3 and blocks.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(parse_lines(blocks).select("line_number", "year"), [(i, str(i)) for i in range(2, 20_000)])
 
 

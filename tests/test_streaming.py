@@ -108,6 +108,15 @@ def test_each_take_off_is_scored_once(run_in_parts, data_dir):
     assert_same_rows(result, [map(row.get, result.columns) for row in predictions(data_dir)])
 
 
+def test_a_resumed_stream_keeps_its_model_although_the_history_has_grown(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    for report_id, delay in enumerate([7, 90]):
+        add_file(data_dir, "flights", random_flights(20, arrdelay=delay))
+        add_file(data_dir, "flight_reports", [report(report_id, "departed", 0)])
+        result = prediction.stream_score_departures(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(result.select("report_id", "prediction"), [(0, 7.0), (1, 7.0)])
+
+
 def test_daily_errors_equal_matching_every_pair(run_in_parts, data_dir):
     closings, errors = group(flown_reports(data_dir, "closed"), *FLIGHT_KEY), {}
     for row in predictions(data_dir):

@@ -1,5 +1,7 @@
 """Trees grown on cells, against trees grown on rows and against walking the rows down the tree."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -42,7 +44,9 @@ def test_a_tree_on_cells_is_the_tree_on_the_binned_rows(spark, realistic):
         error_on_cells = learner.rmse(fitted, None)
 
     assembled = PipelineModel(fitted.binning.stages).transform(rows).withMetadata("features", {})
-    on_rows = DecisionTreeRegressor(labelCol=LABEL, maxDepth=5, maxBins=10).fit(assembled.where("fold IS NOT NULL"))
+    # Spark looks for thresholds in a sample of maxBins squared rows. With all rows it finds all ten ranges.
+    unsampled = DecisionTreeRegressor(labelCol=LABEL, maxDepth=5, maxBins=math.isqrt(rows.count()) + 1)
+    on_rows = unsampled.fit(assembled.where("fold IS NOT NULL"))
     rmse = RegressionEvaluator(labelCol=LABEL).evaluate
     assert error_on_cells == pytest.approx(rmse(on_rows.transform(assembled.where("fold IS NULL"))), rel=1e-9)
     assert error_on_cells == pytest.approx(rmse(learner.model(fitted).transform(rows.where("fold IS NULL"))), rel=1e-9)
