@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # The tests run thousands of tiny queries, whose time goes into planning and compiling.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.artifact.isolation.enabled", "false")

@@ -77,8 +77,8 @@ def test_the_deep_forest_beats_the_mean_on_held_out_rows(spark, realistic, tmp_p
     assert len(load_model(spark, str(tmp_path / "random_forest")).model.stages[-1].trees) == 4
 
 
-def test_the_entry_point_and_the_check_of_requests_judge_algorithms_alike(spark, dirty):
-    def judge(argument):
+def test_the_entry_point_and_the_check_of_requests_read_algorithms_alike(spark, dirty):
+    def parse(argument):
         try:
             return "ok", algorithm_name(argument)
         except RefusedInput as refusal:
@@ -86,7 +86,7 @@ def test_the_entry_point_and_the_check_of_requests_judge_algorithms_alike(spark,
 
     outcomes = {row.request_id: row[1:] for row in intake.check_run_requests(spark, dirty).collect()}
     for request in table_rows(dirty, "run_requests"):
-        assert request["file_name"] != "plain.csv" or outcomes[request["request_id"]] == judge(request["algorithm"])
+        assert request["file_name"] != "plain.csv" or outcomes[request["request_id"]] == parse(request["algorithm"])
 
 
 def test_a_record_delivered_in_two_files_is_trained_on_once(spark, data_dir, tmp_path):
