@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from latebird.functions.cells import quoted
 from latebird.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -15,12 +15,25 @@ HOT_KEY_ROWS = 10_000
 MAX_SALTED_KEYS = 1_000
 
 _PROBED_SHARE = 0.01
+_HASH_ENTRY_BYTES = 32
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(8).cast("long"), lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 16
 
 
 def _size_in_memory(table: DataFrame) -> int:
-    texts = (f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string")
-    row_size = " + ".join([str(16 * (len(table.columns) + 1)), *texts])
-    return table.selectExpr(f"sum({row_size})").first()[0] or 0
+    rows = table.select(F.struct("*").alias("row"))
+    return rows.select(F.sum(_bytes_of(F.col("row"), table.schema) + _HASH_ENTRY_BYTES)).first()[0] or 0
 
 
 def _hot_values(df: DataFrame, value: Column) -> list:
@@ -36,7 +49,7 @@ def lookup(
     how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``facts`` with a ``table`` of scalars that has one row per key.
+    """An inner, left, semi or anti join of ``facts`` with a ``table`` that has one row per key.
 
     The table is measured first, so it should be cheap to read twice. If it is small it is broadcast.
     Otherwise both sides are shuffled, and the facts of each hot key are salted over all partitions.
