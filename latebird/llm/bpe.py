@@ -14,7 +14,8 @@ from latebird.llm.corpus import share
 from latebird.llm.transducer import MergeTransducer, Utf8Stream
 from latebird.llm.word_cache import TEXT_BYTES_PER_CALL, TOKEN_IDS, WordCache
 
-# The pieces that are encoded separately: contractions, words, numbers, other signs and white space.
+# The pieces that are encoded separately: contractions, words, numbers, other signs and white space. Libraries
+# built on different versions of Unicode can disagree about letters that only the newer version has.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _TOKENS_PER_FEED = 4096

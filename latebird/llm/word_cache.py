@@ -31,6 +31,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = joined_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[word_starts(data)] = True
+    is_cut[offsets - 1] = False  # What follows the last byte of a text belongs to the next one.
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
