@@ -58,20 +58,24 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 
 @dataclass(eq=False)
 class Element:
-    """``path`` identifies the kinds of container around the element; ``article`` is the innermost marked one."""
+    """An element with the innermost ``block``, ``container`` and marked ``article`` at or around it.
+
+    Containers side by side that have the same tag and class have the same ``kind``.
+    """
 
     tag: str
     parent: "Element | None" = None
+    block: "Element | None" = None
+    container: "Element | None" = None
+    article: "Element | None" = None
+    kind: "tuple[Element | None, str, str] | None" = None
     is_furniture: bool = False
     holds_article: bool = False
-    path: int = 0
-    article: "Element | None" = None
-    block: "Element | None" = None
 
 
 @dataclass
 class Line:
-    """One block's text. ``gap`` counts the containers that began or ended since the line before."""
+    """One block's text, ``linked`` characters of it in links. ``gap`` containers began or ended just before it."""
 
     text: str
     linked: int
@@ -81,7 +85,7 @@ class Line:
 
 @dataclass
 class _Block:
-    gap: int = 0
+    borders: list[Element] = field(default_factory=list)
     runs: list[tuple[str, Element, bool]] = field(default_factory=list)
 
 
@@ -125,7 +129,7 @@ class _Stripper:
         if tag in BLOCK_TAGS:
             while self.current.block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self.end(self.current.block.tag)
-            self._break_line(tag)
+            self._break_line()
         elif tag == "a":
             self.end(tag)
         if tag == "br":
@@ -136,24 +140,27 @@ class _Stripper:
     def end(self, tag: str) -> None:
         if not self.open_tags[tag]:
             if tag in ("p", "br"):
-                self._break_line(tag)
+                self._break_line()
             return
         while True:
             closed, self.current = self.current, self.current.parent
             self.open_tags[closed.tag] -= 1
             if closed.tag in BLOCK_TAGS:
-                self._break_line(closed.tag)
+                self._break_line()
+            if closed.tag in CONTAINER_TAGS:
+                self.blocks[-1].borders.append(closed)
             if closed.tag == tag:
                 return
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self.current
-        element = self.current = Element(tag, parent, path=parent.path, article=parent.article, block=parent.block)
+        element = self.current = Element(tag, parent, parent.block, parent.container, parent.article, parent.kind)
         element.is_furniture = _is_furniture(tag, attributes, parent.article is not None)
         if tag in BLOCK_TAGS:
             element.block = element
         if tag in CONTAINER_TAGS:
-            element.path = hash((parent.path, tag, attributes.get("class"), attributes.get("id")))
+            element.container, element.kind = element, (parent.container, tag, attributes.get("class", ""))
+            self.blocks[-1].borders.append(element)
         is_main = tag == "main" or attributes.get("role") == "main"
         if is_main or tag == "article":
             element.article = element
@@ -164,10 +171,9 @@ class _Stripper:
         self.elements.append(element)
         self.open_tags[tag] += 1
 
-    def _break_line(self, tag: str) -> None:
+    def _break_line(self) -> None:
         if self.blocks[-1].runs:
             self.blocks.append(_Block())
-        self.blocks[-1].gap += tag in CONTAINER_TAGS
 
     def lines(self) -> list[Line]:
         # A wrapper around the article is not furniture, whatever it is called. All that is inside furniture is.
@@ -177,8 +183,8 @@ class _Stripper:
             element.is_furniture = element.parent.is_furniture or element.is_furniture and not element.holds_article
         lines, gap = [], 0
         for block in self.blocks:
-            gap += block.gap
-            runs = [(_decode(text), element, linked) for text, element, linked in block.runs if not element.is_furniture]
+            gap += sum(not container.is_furniture for container in block.borders)
+            runs = [(_decode(text), inner, linked) for text, inner, linked in block.runs if not inner.is_furniture]
             if text := " ".join("".join(text for text, _, _ in runs).split()):
                 n_linked = sum(len(" ".join(text.split())) for text, _, linked in runs if linked)
                 lines.append(Line(text, n_linked, gap, runs[0][1].block))

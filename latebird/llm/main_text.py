@@ -4,14 +4,14 @@ Without its markup a page is a column of lines, with blank ones where containers
 window, the lengths of the lines surge where an article starts and dive to nothing where it ends.
 """
 
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latebird.llm.html_lines import Line, text_lines
+from latebird.llm.html_lines import Element, Line, text_lines
 
 WINDOW_LINES = 2
 
@@ -20,41 +20,61 @@ SURGE_SHARE = 0.5
 
 _MOSTLY_LINKS = 0.6
 
+# Text under the page's main heading counts this many times when the body of the article is chosen.
+_TITLE_BONUS = 4
+
 
 def _is_link_line(line: Line) -> bool:
     return line.linked > _MOSTLY_LINKS * len(line.text)
 
 
+def _article_of(line: Line) -> Element | None:
+    marked = line.element.article
+    return marked if marked and marked.tag == "article" else None
+
+
 def _weight(line: Line) -> int:
     """What a line adds to its windows. Outside a marked article, a line of links is as good as blank."""
     if _is_link_line(line):
-        return int(line.element.article is not None or line.element.tag == "h1")
+        return int(_article_of(line) is not None)
     return len(line.text) - line.linked
 
 
-def _marked_article(lines: list[Line]) -> list[Line]:
+def _marked_lines(lines: list[Line]) -> list[Line]:
     """The lines inside the page's ``article`` elements, else inside its ``main`` one, else all of them."""
-    weights: Counter[str] = Counter()
-    for line in lines:
-        if line.element.article:
-            weights[line.element.article.tag] += _weight(line)
-    if not weights:
-        return lines
-    is_titled = any(line.element.tag == "h1" and _is_in(line, "article") for line in lines)
-    if is_titled or weights["article"] >= SURGE_SHARE * weights.total():
-        return [line for line in lines if _is_in(line, "article")]
-    return [line for line in lines if line.element.article]
+    marked = [line for line in lines if line.element.article]
+    in_articles = list(filter(_article_of, marked))
+    is_titled = any(line.element.tag == "h1" for line in in_articles)
+    if is_titled or sum(map(_weight, in_articles)) > SURGE_SHARE * sum(map(_weight, marked)):
+        return in_articles
+    return marked or lines
+
 
+@dataclass(frozen=True)
+class _Stretch:
+    """The lines between two dives, from line number ``start``, with the highest window sum among them."""
 
-def _is_in(line: Line, tag: str) -> bool:
-    return line.element.article is not None and line.element.article.tag == tag
+    start: int
+    lines: list[Line]
+    peak: int
 
+    @property
+    def stop(self) -> int:
+        return self.start + len(self.lines)
 
-def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, range]]:
-    """The stretches of lines between the dives of the window sums, each with its highest sum."""
+    @property
+    def weight(self) -> int:
+        return sum(map(_weight, self.lines))
+
+    @property
+    def is_titled(self) -> bool:
+        return any(line.element.tag == "h1" for line in self.lines[:-1])
+
+
+def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     column: list[int | None] = []
     for number, line in enumerate(lines):
-        continues_article = number and line.element.article and line.element.article is lines[number - 1].element.article
+        continues_article = number and _article_of(line) and _article_of(line) is _article_of(lines[number - 1])
         column += [None] * (0 if continues_article else min(line.gap, window))
         column.append(number)
     weights = [0 if number is None else _weight(lines[number]) for number in column] + [0] * window
@@ -65,30 +85,41 @@ def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, range]]:
         if weights[end - 1]:
             numbers.append(column[end - 1])
         elif numbers and not total:
-            yield peak, range(numbers[0], numbers[-1] + 1)
+            yield _Stretch(numbers[0], lines[numbers[0] : numbers[-1] + 1], peak)
             peak, numbers = 0, []
 
 
-def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
-    """The article of one page, its blocks joined by single spaces.
+def _parts_of(body: _Stretch, stretches: list[_Stretch], surge: float) -> list[_Stretch]:
+    """The stretches of the article whose largest one is ``body``. Pictures and wrappers cause dives inside it."""
+    home, least_weight = max(body.lines, key=_weight), body.weight / 2
+    outer, tag, name = home.element.kind or (None, "", "")
+    # Containers named alike, or wrappers of single paragraphs, belong together however little they hold.
+    is_series = bool(name) or tag == "section" or (outer is not None and len(body.lines) == 1)
 
-    The article is the longest stretch that has a surge, from the dive before it to the dive after it. Where an
-    advert or a picture interrupts it, it goes on in the stretches that lie in the same kind of container.
-    """
-    lines = _marked_article(text_lines(page))
+    def belongs(stretch: _Stretch) -> bool:
+        if _article_of(home):
+            return any(_article_of(line) is _article_of(home) for line in stretch.lines)
+        if home.element.container and any(line.element.container is home.element.container for line in stretch.lines):
+            return True
+        is_substantial = stretch.peak >= surge and stretch.weight >= least_weight
+        return (is_series or is_substantial) and any(line.element.kind == home.element.kind for line in stretch.lines)
+
+    return [stretch for stretch in stretches if stretch is body or belongs(stretch)]
+
+
+def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
+    """The article of one page, from its first surge to its last dive, with its blocks joined by single spaces."""
+    lines = _marked_lines(text_lines(page))
     stretches = list(_stretches(lines, window))
     if not stretches:
         return ""
-    surge = surge_share * max(peak for peak, _ in stretches)
-
-    def standing(peak: int, numbers: range) -> tuple[bool, bool, int]:
-        is_titled = len(numbers) > 1 and any(lines[n].element.tag == "h1" and lines[n].element.article for n in numbers)
-        return is_titled, peak >= surge, sum(_weight(lines[n]) for n in numbers)
-
-    _, body = max(stretches, key=lambda stretch: standing(*stretch))
-    home = max((lines[n] for n in body), key=_weight).element
-    kept = [n for _, numbers in stretches if any(lines[n].element.path == home.path for n in numbers) for n in numbers]
-    return " ".join(lines[n].text for n in kept if not (lines[n].element.tag == "li" and _is_link_line(lines[n])))
+    surge = surge_share * max(stretch.peak for stretch in stretches)
+    body = max(stretches, key=lambda stretch: stretch.weight * (_TITLE_BONUS if stretch.is_titled else 1))
+    parts = _parts_of(body, stretches, surge)
+    start, stop = parts[0].start, parts[-1].stop
+    if start and lines[start - 1].element.tag == "h1" and not parts[0].is_titled:
+        start -= 1
+    return " ".join(line.text for line in lines[start:stop] if not (line.element.tag == "li" and _is_link_line(line)))
 
 
 def main_text(html: Column | str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:
