@@ -7,6 +7,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+_ROWS_CONVERTED = 32
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths begins, followed by where the last one ends."""
@@ -46,7 +48,13 @@ def regroup(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as Python objects, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_CONVERTED):
+            yield from batch.slice(start, _ROWS_CONVERTED).to_pylist()
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[list[dict]]:
     """The rows of each key of a partition that is sorted by it. Far cheaper than a call per tiny group."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return (list(group) for _, group in groupby(rows, itemgetter(*key)))
+    return (list(group) for _, group in groupby(rows_of(batches), itemgetter(*key)))

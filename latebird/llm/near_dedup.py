@@ -32,6 +32,9 @@ BLOCK_DOCUMENTS = 200
 _SHINGLES_PER_SHARE = 2000
 _ROWS_PER_BATCH = 10_000
 
+# Beside a hub, smaller tiles cost no further copies of a text and share a crowd between more tasks.
+_HUB_TILE = 48
+
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     sketcher = SetSketcher(similarity.n_registers)
@@ -130,7 +133,8 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block: int
     involved = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi").drop("words"))
     texts = lookup(docs.select(row_key(), "text"), involved, ["row_key"], "inner")
     candidates = materialize(texts.drop("row_key").dropDuplicates(["node"]))
-    roots = smallest_reachable(_verified_links(_seats_beside_hubs(members, block), candidates, similarity))
+    beside_hubs = _seats_beside_hubs(members, min(block, _HUB_TILE))
+    roots = smallest_reachable(_verified_links(beside_hubs, candidates, similarity))
 
     def screen(rows: list[dict]) -> list[tuple[int, int]]:
         wanted = Tile(rows, similarity).worth_reading(min(row["band"] for row in rows))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latebird.llm.batches import rows_of
 from latebird.llm.corpus import spread, whole_text
 from latebird.llm.warc_stream import compress_records, read_chunks
 from latebird.operators.joins import lookup
@@ -121,8 +122,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _locate(folder)
-        rows = (row for batch in batches for start in range(0, len(batch), 16) for row in batch[start:][:16].to_pylist())
-        parts = compress_records(rows, level)
+        parts = compress_records(rows_of(batches), level)
         for first_part in parts:
             entry = {"file": f"{uuid.uuid4().hex}.warc.gz", "n_records": 0, "n_bytes": 0}
             file_system.create_dir(path)
