@@ -71,14 +71,15 @@ class Shard:
 
 
 def fit_pivots(sample: np.ndarray, n_pivots: int, prefix_length: int, n_wanted: int, recall: float) -> Pivots:
-    """Take pivots from a sample in random order, and measure on it how much reranking finds the true neighbours.
+    """Take different pivots from a shuffled sample, and measure on it how much reranking finds the true neighbours.
 
     ``recall`` is the share of each trial query's ``n_wanted`` best inner products that must be among its candidates.
     """
     units = directions(sample)[0]
-    k = min(prefix_length, n_pivots, len(sample))
+    points = units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:n_pivots]]
+    k = min(prefix_length, len(points))
     levels = np.arange(k * (k + 1) // 2 + 1)
-    pivots = Pivots(units[:n_pivots], k, cosines=np.ones(len(levels)))
+    pivots = Pivots(points, k, cosines=np.ones(len(levels)))
     permutations = pivots.permutations(sample)
     trials = range(max(len(sample) - _CALIBRATION_QUERIES, 0), len(sample))
 
