@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run independent Spark actions side by side, in the caller's job group; results keep their order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]

@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,11 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process created, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
+_scratch_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_in_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,6 +44,37 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside a folder with few entries; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The few files that match a glob, by name. Unlike Spark's readers, this also sees hidden ones."""
+    file_system, location = _locate(spark, pattern)
+    entries = file_system.globStatus(location) or []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder where there is nothing yet."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(path)
+    _own_folders.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_folder` created in this process. Any other raises ``KeyError``."""
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -45,6 +82,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file that does not exist yet, so that it appears whole or not at all."""
+    write_text(spark, f"{path}.partial", text)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location.suffix(".partial"), location):
+        raise OSError(f"Could not write {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -76,14 +121,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that goes away when this application ends."""
-    folder = _unused_path(spark, "scratch")
+    """A new, empty folder in the shared folder. It goes away with its :func:`scratch_scope`, or the application."""
+    folder = new_folder(spark, _unused_path(spark, "scratch"))
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scratch_in_scope.get([]).append((spark, folder))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables made in a block, or in a decorated function. Its result must not read them."""
+    made = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for spark, folder in made:
+            remove_own_folder(spark, folder)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
     df.write.mode("overwrite").parquet(path)
@@ -95,6 +153,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of some steps, and free the scratch tables that they made on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        return write_table(steps(), path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost blocks are computed again."""
