@@ -6,7 +6,6 @@ the blocks are spread over the cluster however large a single file is, and the J
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from latebird.functions.cells import empty_as_null, sql_text
 from latebird.functions.csv_text import csv_fields, is_bzip2_name, is_csv_name
 from latebird.record import COLUMNS
 from latebird.session import shuffle_partitions
-from latebird.sources.storage import exists
+from latebird.sources.storage import exists, file_sizes
 from latebird.sources.tables import small_table
 from latebird.sources.unpack import BLOCK_SCHEMA, unpack_files
 
@@ -29,24 +28,39 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files for which Spark's reader gives no row: empty ones, and without content those named ``_...``.
+
+    Names that start with a dot are uploads in progress or checksums, and are no part of the delivery.
+    """
+    files = _binary_files(spark.read, folder)
+    uris = Column(spark._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles()))
+    listed = spark.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))
+    names = listed.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
+    empty = names.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    hidden = [(name, None if size else b"") for name, size in file_sizes(spark, f"{folder}/_*").items()]
+    return empty.unionByName(small_table(spark, hidden, "file_name string, content binary"))
+
+
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder, each at most 2 GB as stored."""
     if not exists(spark, folder):
         raise RefusedInput("no_such_folder", folder)
-    files = _binary_files(spark.read, folder)
-    # Spark lists files of no bytes but gives no row for them.
-    listed = small_table(spark, [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()], "file_name string")
-    return files.unionByName(listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b"")))
+    return _binary_files(spark.read, folder).unionByName(overlooked_files(spark, folder))
 
 
 def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as a stream of new arrivals. Files of no bytes do not appear in it."""
+    """The files of a folder as a stream of new arrivals, apart from the :func:`overlooked_files`."""
     return _binary_files(spark.readStream, folder)
 
 
 def refusal_on_sight() -> Column:
-    """Why a file is refused without being opened: ``not_csv``, ``empty_file``, or null if it is not."""
-    return F.when(~is_csv_name(F.col("file_name")), "not_csv").when(F.length("content") == 0, "empty_file")
+    """Why a file is refused without being opened: ``not_csv``, ``empty_file``, ``hidden_name``, or null if it is not."""
+    return (
+        F.when(~is_csv_name(F.col("file_name")), "not_csv")
+        .when(F.length("content") == 0, "empty_file")
+        .when(F.isnull("content") & F.col("file_name").startswith("_"), "hidden_name")
+    )
 
 
 def text_blocks(files: DataFrame) -> DataFrame:

@@ -24,13 +24,38 @@ _BLOCK_TYPES = pa.schema(
 )
 
 
+class _Bzip2Streams(io.RawIOBase):
+    """One or more whole bzip2 streams and nothing else. ``bz2.open`` would pass over a later one that starts badly."""
+
+    def __init__(self, content: bytes):
+        self._source, self._stream = io.BytesIO(content), bz2.BZ2Decompressor()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            packed = b""
+            if self._stream.eof:
+                packed = self._stream.unused_data or self._source.read(io.DEFAULT_BUFFER_SIZE)
+                if not packed:
+                    return 0
+                self._stream = bz2.BZ2Decompressor()
+            elif self._stream.needs_input and not (packed := self._source.read(io.DEFAULT_BUFFER_SIZE)):
+                raise EOFError("The file ends inside a bzip2 stream")
+            data = self._stream.decompress(packed, len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _decoded(data: bytes) -> str:
     return data.replace(b"\r\n", b"\n").decode(errors="replace")
 
 
 def _cut(content: bytes, compressed: bool) -> Iterator[dict]:
     """The text after the header in blocks that end with a line; always at least one block."""
-    stream = bz2.open(io.BytesIO(content)) if compressed else io.BytesIO(content)
+    stream = io.BufferedReader(_Bzip2Streams(content)) if compressed else io.BytesIO(content)
     header, next_line = _decoded(stream.readline().removeprefix(codecs.BOM_UTF8)), 2
     while header == "\n":
         header, next_line = _decoded(stream.readline()), next_line + 1
