@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Any character that an integer cannot hold. Listed one by one, they compile to a lookup table.
 _FOREIGN_TO_INTEGERS = r"[^-+0123456789 \t\n\x0B\f\r]"
@@ -23,12 +24,27 @@ def sql_text(text: str) -> str:
     return "'" + _SPECIAL_IN_SQL.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def are_small_integers(df: DataFrame, names: Sequence[str]) -> bool:
+    """Whether the columns are integers of at most 32 bits, which exact sums rely on."""
+    return all(kind in ("tinyint", "smallint", "int") for _, kind in df.select(*map(quoted, names)).dtypes)
+
+
 def require_integers(df: DataFrame, names: Sequence[str]) -> None:
-    """Raise ``TypeError`` unless the columns are integers of at most 32 bits, which exact sums rely on."""
-    types = df.select(*map(quoted, names)).dtypes
-    others = [f"{name} ({kind})" for name, kind in types if kind not in ("tinyint", "smallint", "int")]
-    if others:
-        raise TypeError(f"Expected integers of at most 32 bits, not {', '.join(others)}")
+    """Raise ``TypeError`` unless the columns :func:`are_small_integers`."""
+    if not are_small_integers(df, names):
+        raise TypeError(f"Expected integers of at most 32 bits, not {df.select(*map(quoted, names)).dtypes}")
+
+
+def require_numbers(df: DataFrame, names: Sequence[str]) -> None:
+    """Raise ``TypeError`` unless the columns are numeric."""
+    chosen = df.select(*map(quoted, names))
+    if not all(isinstance(field.dataType, NumericType) for field in chosen.schema):
+        raise TypeError(f"Expected numbers, not {chosen.dtypes}")
+
+
+def is_finite(name: str) -> Column:
+    """Whether a number is neither NaN nor infinite; null if it is null."""
+    return F.expr(f"abs(double({quoted(name)})) < double('inf')")
 
 
 def _missing(name: str) -> str:

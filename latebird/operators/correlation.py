@@ -1,16 +1,17 @@
-"""Pearson correlations of integer columns, each pair on exactly the rows where both are known.
+"""Pearson correlations of numeric columns, each pair on exactly the rows where both are known.
 
-Spark's ``corr`` fails on a constant column and ``ml.stat.Correlation`` cannot take nulls. Exact sums deal with
-both, and one pass serves all pairs.
+Spark's ``corr`` fails on a constant column and ``ml.stat.Correlation`` cannot take nulls. Sums per pair deal with
+both, and one pass serves all pairs. They are exact for 32-bit integers, and in double precision for wider types.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import quoted
+from latebird.functions.cells import are_small_integers, is_finite, quoted, require_numbers
 from latebird.operators.ordering import top_rows
 from latebird.operators.pair_sums import PairSums, pair_sums
 from latebird.sources.tables import small_table
@@ -25,12 +26,32 @@ def _pearson(sums: PairSums, i: int, j: int) -> float | None:
     return math.copysign(math.sqrt(xy * xy / (xx * yy)), xy) if xx and yy else None
 
 
+def _in_floating_point(df: DataFrame, columns: Sequence[str]) -> dict[tuple[int, int], tuple[int, float | None]]:
+    values = [F.when(is_finite(name), F.col(quoted(name)).cast("double")) for name in columns]
+    pairs = (
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), values[i].alias("x"), values[j].alias("y"))
+        for i, j in combinations_with_replacement(range(len(columns)), 2)
+    )
+    # Rounding can leave a constant column with a tiny variance, so its range decides.
+    spread = "if(min(x) < max(x) AND min(y) < max(y), stddev_pop(x) * stddev_pop(y), NULL)"
+    known = df.select(F.inline(F.array(*pairs))).dropna()
+    rows = known.groupBy("i", "j").agg(F.count("*"), F.expr(f"try_divide(covar_pop(x, y), {spread})")).collect()
+    return {pair: (n, r and max(-1.0, min(r, 1.0))) for i, j, n, r in rows for pair in ((i, j), (j, i))}
+
+
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The whole matrix, one row per ordered pair; null where either column is constant on the pair's rows."""
-    sums = pair_sums(df, columns)
-    rows = [
-        (a, b, sums.counts[i, j], _pearson(sums, i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)
-    ]
+    """The whole matrix, one row per ordered pair; null where either column is constant on the pair's rows.
+
+    NaN and infinite values count as unknown.
+    """
+    require_numbers(df, columns)
+    pairs = list(product(range(len(columns)), repeat=2))
+    if are_small_integers(df, columns):
+        sums = pair_sums(df, columns)
+        found = {pair: (sums.counts[pair], _pearson(sums, *pair)) for pair in pairs}
+    else:
+        found = _in_floating_point(df, columns)
+    rows = [(columns[i], columns[j], *found.get((i, j), (0, None))) for i, j in pairs]
     return small_table(df.sparkSession, rows, "column_a string, column_b string, n_pairs bigint, correlation double")
 
 

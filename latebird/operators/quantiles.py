@@ -1,15 +1,17 @@
-"""Exact order statistics of integer columns, worked out on value counts rather than on rows.
+"""Exact order statistics of numeric columns, worked out on value counts rather than on rows.
 
-Spark's ``percentile`` gathers all of a group's values in one task. Here no task sees more than 65,536
-counts of one group, whatever the size of the group or the range of its values.
+Spark's ``percentile`` gathers all of a group's values in one task. Here the counts are cut into blocks: of 65,536
+neighbouring values for 32-bit integers, and of about a thousandth of the different values for wider types.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import all_known, quoted, require_integers
+from latebird.functions.cells import all_known, are_small_integers, is_finite, quoted, require_numbers
 from latebird.operators.joins import lookup
 from latebird.operators.ordering import running_offsets
 from latebird.operators.profiling import with_every_name
@@ -17,18 +19,25 @@ from latebird.sources.storage import materialize
 
 WHISKER_LENGTH = 1.5
 
+_WIDE_BLOCKS = 1024
+
 
 def _in_value_order(counts: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
-    return running_offsets(counts, weight, F.shiftright("value", 16), ["value"], by)
+    if are_small_integers(counts, ["value"]):
+        return running_offsets(counts, weight, F.shiftright("value", 16), ["value"], by)
+    shares = [block / _WIDE_BLOCKS for block in range(1, _WIDE_BLOCKS)]
+    borders = sorted({-math.inf, 0.0, math.inf, *counts.approxQuantile("value", shares, 0.5 / _WIDE_BLOCKS)})
+    blocked = Bucketizer(splits=borders, inputCol="value", outputCol="_range").transform(counts)
+    return running_offsets(blocked, weight, F.col("_range"), ["value"], by).drop("_range")
 
 
 def ranked_counts(df: DataFrame, column: str, by: Sequence[str], *extra: Column) -> DataFrame:
     """Per group and ``value``: its ``n`` rows, the rows ``before`` it in order, and the group's ``total``.
 
-    Rows with a null value or group are left out. ``extra`` aggregates are taken over each value's rows.
+    Rows without a finite value or a group are left out. ``extra`` aggregates are taken over each value's rows.
     """
-    require_integers(df, [column])
-    known = df.where(all_known([column, *by]))
+    require_numbers(df, [column])
+    known = df.where(all_known([column, *by]) & is_finite(column))
     counts = known.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("n"), *extra)
     return _in_value_order(materialize(counts), "n", by)
 

@@ -149,10 +149,34 @@ def test_moments_are_exact_beyond_64_bits(spark, n_more):
     assert (moments_of(table, table.columns).matrix == values.T @ values).all()
 
 
-@pytest.mark.parametrize("operator", [moments_of, pairwise_correlations, summarize_numbers])
-def test_fractions_are_refused_rather_than_cut_off(spark, operator):
+def test_exact_sums_refuse_fractions_rather_than_cut_them_off(spark):
     with pytest.raises(TypeError, match="double"):
-        operator(spark.range(3).selectExpr("id / 2 AS x"), ["x"])
+        moments_of(spark.range(3).selectExpr("id / 2 AS x"), ["x"])
+
+
+@pytest.mark.parametrize("operator", [pairwise_correlations, summarize_numbers])
+def test_statistics_refuse_text(spark, operator):
+    with pytest.raises(TypeError, match="string"):
+        operator(spark.range(3).selectExpr("string(id) AS x"), ["x"])
+
+
+def test_correlations_and_boxes_of_wide_and_fractional_columns(spark):
+    columns = {
+        "big": "id * id * 1000003 % 7777777777777",
+        "fraction": "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE tan(id) + id / 900 END",
+        "money": "CAST(id % 700 / 100 AS DECIMAL(9, 2))",
+        "constant": "0.1D",
+    }
+    table = spark.range(0, 5000, numPartitions=3).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    values = table.toPandas().astype(float)
+    for a, b, n_pairs, correlation in pairwise_correlations(table, table.columns).collect():
+        assert n_pairs == (values[a].notna() & values[b].notna()).sum()
+        assert correlation == (None if "constant" in (a, b) else pytest.approx(values[a].corr(values[b])))
+    for name in columns:
+        (box,) = box_statistics(table.withColumn("group", F.lit(1)), name, ["group"]).collect()
+        q1, median, q3 = values[name].quantile([0.25, 0.5, 0.75])
+        assert (box.n, box.q1, box.median, box.q3) == pytest.approx((values[name].count(), q1, median, q3))
+        assert box.n_above == (values[name] > q3 + 1.5 * (q3 - q1)).sum()
 
 
 def test_correlation_is_pairwise_and_null_for_a_constant(spark):
