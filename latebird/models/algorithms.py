@@ -18,8 +18,8 @@ LINEAR, TREE, FOREST = "linear_regression", "decision_tree", "random_forest"
 # The numbers by which users choose an algorithm.
 ALGORITHMS = {"1": LINEAR, "2": TREE, "3": FOREST}
 
-# An integer of any length, capturing its minus sign and its digits without leading zeros.
-INTEGER_ARGUMENT = r"\s*(?:\+|(-))?0*([0-9]+)\s*"
+# An integer of any length, capturing its minus sign and its digits without leading zeros, in linear time.
+INTEGER_ARGUMENT = r"\s*(?:\+|(-))?0*([1-9][0-9]*|0)\s*"
 
 LINEAR_GRID = grid(reg_param=[0.0, 0.5], elastic_net=[0.0, 0.5, 1.0])
 TREE_GRID = grid(max_depth=[5, 10], max_bins=[10, 15])
@@ -58,7 +58,8 @@ def tune_algorithms(
     with ExitStack() as stack:
         if any(name in _TREE_ESTIMATORS for name in algorithms):
             max_bins = {setting["max_bins"] for setting in tree_grid}
-            binned = stack.enter_context(binned_rows(rows, features, label, max_bins))
+            forest_seed = seed if FOREST in algorithms else None
+            binned = stack.enter_context(binned_rows(rows, features, label, max_bins, forest_seed))
 
         def tune_one(name: str) -> TunedModel | None:
             if name == LINEAR:

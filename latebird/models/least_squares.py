@@ -12,7 +12,6 @@ import numpy as np
 
 from latebird.operators.moments import Moments
 
-_MAX_SWEEPS = 1_000
 _TOLERANCE = 1e-12
 
 
@@ -23,8 +22,18 @@ class LinearFit:
     intercept: float
     coefficients: dict
 
+    @classmethod
+    def from_terms(cls, terms: list) -> "LinearFit":
+        """Undo :meth:`terms`, also after JSON has turned a name ``(column, level)`` into a list."""
+        (_, intercept), *named = terms
+        return cls(intercept, {name if isinstance(name, str) else tuple(name): value for name, value in named})
+
+    def residual_weights(self, moments: Moments) -> list[float]:
+        """Label minus prediction as a combination of ``(1, *moments.names)``."""
+        return [-self.intercept, *(-self.coefficients.get(name, 0.0) for name in moments.names[:-1]), 1.0]
+
     def _residual_sums(self, moments: Moments) -> tuple[Fraction, Fraction]:
-        weights = [-self.intercept, *(-self.coefficients.get(name, 0.0) for name in moments.names[:-1]), 1.0]
+        weights = self.residual_weights(moments)
         scale = max(Fraction(weight).denominator for weight in weights)
         whole = np.array([int(Fraction(weight) * scale) for weight in weights], dtype=object)
         products = moments.matrix @ whole
@@ -101,54 +110,3 @@ def forward_selection(moments: Moments) -> Iterator[tuple[str, float]]:
         table = trials[chosen]
         unused.remove(chosen)
         yield chosen, errors[chosen]
-
-
-def _covariance(moments: Moments) -> np.ndarray:
-    return (moments.scatter() / moments.n**2).astype(float)
-
-
-def _minimize(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
-    """The ``b`` that minimises ``b'Gb / 2 - target'b + l1 * sum(|b|)``."""
-    if not l1:
-        return np.linalg.lstsq(gram, target)[0]
-
-    def loss(b: np.ndarray) -> float:
-        return b @ gram @ b / 2 - target @ b + l1 * np.abs(b).sum()
-
-    b = np.zeros(len(target))
-    for _ in range(_MAX_SWEEPS):
-        previous = b.copy()
-        for j, row in enumerate(gram):
-            pull = target[j] - row @ b + row[j] * b[j]
-            b[j] = math.copysign(abs(pull) - l1, pull) / row[j] if abs(pull) > l1 else 0.0
-        if np.allclose(b, previous, rtol=_TOLERANCE, atol=_TOLERANCE):
-            break
-        # Coordinate descent crawls between correlated features; once the signs are right, one solve ends it.
-        active, direct = b != 0, np.zeros(len(b))
-        direct[active] = np.linalg.lstsq(gram[np.ix_(active, active)], (target - l1 * np.sign(b))[active])[0]
-        b = min(b, direct, key=loss)
-    return b
-
-
-def elastic_net_fit(moments: Moments, reg_param: float, elastic_net: float) -> LinearFit:
-    """The minimum of :func:`elastic_net_objective`. A constant feature gets 0."""
-    covariance = _covariance(moments)
-    spread = np.sqrt(covariance.diagonal())
-    varying = np.flatnonzero(spread[:-1])
-    coefficients = np.zeros(len(spread) - 1)
-    if spread[-1] and varying.size:
-        scale = spread[varying]
-        gram = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
-        gram += np.eye(varying.size) * reg_param * (1 - elastic_net) / spread[-1]
-        coefficients[varying] = _minimize(gram, covariance[varying, -1] / scale, reg_param * elastic_net) / scale
-    return _through_the_mean(moments, coefficients)
-
-
-def elastic_net_objective(fit: LinearFit, moments: Moments, reg_param: float, elastic_net: float) -> float:
-    """Half the mean squared error plus the penalty of Spark ML's ``LinearRegression`` on standardised features."""
-    spread = np.sqrt(_covariance(moments).diagonal())
-    if not spread[-1]:
-        return 0.0
-    b = spread[:-1] * [fit.coefficients[name] for name in moments.names[:-1]]
-    penalty = elastic_net * np.abs(b).sum() + (1 - elastic_net) * (b @ b) / (2 * spread[-1])
-    return float(fit.rmse(moments) ** 2 / 2 + reg_param * penalty)

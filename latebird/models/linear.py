@@ -1,39 +1,50 @@
-"""Linear regression, with or without one-hot categories."""
+"""Linear regression, with or without one-hot categories, from one pass over the rows."""
 
+import math
+import zlib
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latebird.errors import RefusedInput
 from latebird.functions.cells import quoted, sql_text
-from latebird.models.least_squares import LinearFit, elastic_net_fit
-from latebird.models.tuning import FOLD, Fold, Learner, Setting, pooled
+from latebird.models.elastic_net import DesignSums, elastic_net_fit
+from latebird.models.least_squares import LinearFit
+from latebird.models.tuning import FOLD, Fold, Setting, pooled
 from latebird.operators.group_stats import factor_levels
 from latebird.operators.moments import Moments, add_sums, moments_by, product_sums
 from latebird.sources.storage import materialize
 
-# The moment matrix grows with the square of the number of category levels. Beyond this many, fits iterate
-# over the rows instead.
-MAX_LEVELS_IN_MOMENTS = 400
+# A model needs this many sums per fold at most: about 100,000 carriers beside the hours. A larger one is refused.
+MAX_SUMS = 5_000_000
+
+_LEVELS_PER_MAP = 32
+
+
+def _level_effect(column: str, effects: Mapping[str, float]) -> str:
+    """Spark searches a map entry by entry, so the levels are hashed into several short ones."""
+    maps, level = [[] for _ in range(math.ceil(len(effects) / _LEVELS_PER_MAP))], f"string({quoted(column)})"
+    for name, effect in effects.items():
+        maps[zlib.crc32(name.encode()) % len(maps)].append(f"{sql_text(name)}, {effect!r}D")
+    table = ", ".join(f"map({', '.join(entries)})" for entries in maps)
+    return f"coalesce(try_element_at(array({table})[crc32({level}) % {len(maps)}], {level}), 0D)"
 
 
 def _formula(fit: LinearFit) -> str:
-    terms, effects = [f"{fit.intercept!r}D"], defaultdict(list)
+    terms, effects = [f"{fit.intercept!r}D"], defaultdict(dict)
     for name, coefficient in fit.coefficients.items():
         if isinstance(name, str):
             terms.append(f"{coefficient!r}D * {quoted(name)}")
         else:
             column, level = name
-            effects[column].append(f"{sql_text(level)}, {coefficient!r}D")
-    for column, levels in effects.items():
-        terms.append(f"coalesce(try_element_at(map({', '.join(levels)}), string({quoted(column)})), 0D)")
-    return " + ".join(terms)
+            effects[column][level] = coefficient
+    return " + ".join([*terms, *(_level_effect(column, levels) for column, levels in effects.items())])
 
 
 def linear_prediction(fit: LinearFit) -> Column:
@@ -47,49 +58,27 @@ def linear_pipeline(fit: LinearFit | None) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
 
 
-class MomentLearner:
-    """Elastic-net fits and their errors from the moments of each fold."""
+class LinearLearner:
+    """Elastic-net fits and their errors from the sums of each fold."""
 
-    def __init__(self, moments: dict[Fold, Moments]):
-        self.moments = moments
+    def __init__(self, sums: Mapping[Fold, DesignSums]):
+        self.sums, self.moments = sums, {fold: design.moments for fold, design in sums.items()}
 
     def fit(self, setting: Setting, folds: Collection[int]) -> LinearFit:
-        return elastic_net_fit(pooled(self.moments, folds), **setting)
+        fitted = elastic_net_fit(pooled(self.sums, folds), **setting)
+        # A level that these folds lack was constant in the fit, got 0 and is left out here.
+        used = {name: value for name, value in fitted.coefficients.items() if value or isinstance(name, str)}
+        return LinearFit(fitted.intercept, used)
 
     def rmse(self, fitted: LinearFit, fold: Fold) -> float:
-        return fitted.rmse(self.moments[fold])
+        return self.sums[fold].rmse(fitted)
 
     def model(self, fitted: LinearFit) -> PipelineModel:
-        # A level that only the test rows have was constant in the fit, got 0 and is left out here.
-        used = {name: value for name, value in fitted.coefficients.items() if value or isinstance(name, str)}
-        return linear_pipeline(LinearFit(fitted.intercept, used))
-
+        return linear_pipeline(fitted)
 
-class OneHotPipelineLearner:
-    """The same fits by a Spark ML pipeline on the rows, for categories with many levels."""
 
-    def __init__(self, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], label: str):
-        self.rows, self.numbers, self.categories, self.label = rows, list(numbers), list(categories), label
-        self.moments = moments_by(rows, [label], FOLD)
-
-    def fit(self, setting: Setting, folds: Collection[int]) -> PipelineModel:
-        indexes, vectors = ([f"{name}_{suffix}" for name in self.categories] for suffix in ("idx", "vec"))
-        penalty = {"regParam": setting["reg_param"], "elasticNetParam": setting["elastic_net"]}
-        stages = [
-            # Unseen levels get the last index, which is the one that the encoder leaves out.
-            StringIndexer(inputCols=self.categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=self.numbers + vectors, outputCol="features", handleInvalid="keep"),
-            LinearRegression(labelCol=self.label, solver="l-bfgs", **penalty),
-        ]
-        return Pipeline(stages=stages).fit(self.rows.where(F.col(FOLD).isin(list(folds))))
-
-    def rmse(self, fitted: PipelineModel, fold: Fold) -> float:
-        scored = fitted.transform(self.rows.where(F.col(FOLD).eqNullSafe(fold)))
-        return RegressionEvaluator(labelCol=self.label).evaluate(scored)
-
-    def model(self, fitted: PipelineModel) -> PipelineModel:
-        return fitted
+def _level(name: str) -> str:
+    return f"struct({sql_text(name)} AS column, string({quoted(name)}) AS level)"
 
 
 def _one_hot_moments(
@@ -99,10 +88,7 @@ def _one_hot_moments(
 
     A level's products with the numbers are their sums over its rows; two levels' product is a row count.
     """
-    level = {name: f"struct({sql_text(name)} AS column, string({quoted(name)}) AS level)" for name in categories}
-    margins = (
-        f"array({', '.join(map(level.get, names))})" for k in range(3) for names in combinations(categories, k)
-    )
+    margins = (f"array({', '.join(map(_level, names))})" for k in range(3) for names in combinations(categories, k))
     sums = (
         cells.selectExpr(FOLD, "sums", f"explode(array({', '.join(margins)})) AS margin")
         .groupBy(FOLD, "margin")
@@ -123,19 +109,37 @@ def _one_hot_moments(
     return dict(moments)
 
 
+def _sums_by_level(
+    cells: DataFrame, columns: Sequence[str], category: str, other_levels: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Per fold and level of one category, the sums of 1, of the other categories' 0/1 columns and of ``columns``."""
+    counts = (f"if(string({quoted(name)}) = {sql_text(level)}, sums[0], 0)" for name, level in other_levels)
+    terms = ["sums[0]", *counts, *(f"sums[{i + 1}]" for i in range(len(columns)))]
+    totals = F.expr(f"array({', '.join(f'double(sum({term}))' for term in terms)}) AS totals")
+    return cells.groupBy(FOLD, F.col(quoted(category)).cast("string").alias("level")).agg(totals)
+
+
 def linear_learner(
-    rows: DataFrame,
-    numbers: Sequence[str],
-    label: str,
-    categories: Sequence[str] = (),
-    max_levels: int = MAX_LEVELS_IN_MOMENTS,
-) -> Learner:
-    """The cheapest learner that can hold these features. The rows have a fold and no nulls otherwise."""
+    rows: DataFrame, numbers: Sequence[str], label: str, categories: Sequence[str] = ()
+) -> LinearLearner:
+    """Sum up rows that have a fold and no nulls otherwise. The category with the most levels may have very many."""
     columns = [*numbers, label]
     if not categories:
-        return MomentLearner(moments_by(rows, columns, FOLD))
+        by_fold = moments_by(rows, columns, FOLD)
+        return LinearLearner({fold: DesignSums.without_levels(moments) for fold, moments in by_fold.items()})
     cells = materialize(product_sums(rows, columns, [FOLD, *categories]))
-    levels = factor_levels(cells, categories, keep=[]).distinct().limit(max_levels + 1).collect()
-    if len(levels) > max_levels:
-        return OneHotPipelineLearner(materialize(rows.select(FOLD, *columns, *categories)), numbers, categories, label)
-    return MomentLearner(_one_hot_moments(cells, columns, categories, sorted(map(tuple, levels))))
+    found = factor_levels(cells, categories, keep=[]).distinct().toDF("column", "level")
+    sizes = dict.fromkeys(categories, 0) | dict(found.groupBy("column").count().collect())
+    *others, widest = sorted(categories, key=sizes.get)
+    if sum(sizes.values()) * (sum(map(sizes.get, others)) + len(columns)) > MAX_SUMS:
+        raise RefusedInput("too_many_levels", sizes)
+    levels = sorted(map(tuple, found.collect()))
+    narrow, wide = [level for level in levels if level[0] != widest], [level for level in levels if level[0] == widest]
+    sums = {
+        fold: DesignSums(moments, tuple(wide), np.zeros((len(wide), len(moments.names) + 1)))
+        for fold, moments in _one_hot_moments(cells, columns, others, narrow).items()
+    }
+    place = {level: i for i, (_, level) in enumerate(wide)}
+    for fold, level, totals in zip(*_sums_by_level(cells, columns, widest, narrow).toArrow().columns):
+        sums[fold.as_py()].by_level[place[level.as_py()]] = totals.values
+    return LinearLearner(sums)

@@ -1,6 +1,12 @@
-"""Saved models. A model's folder is a Spark ML ``PipelineModel`` with its tuning results beside the stages."""
+"""Saved models.
+
+A model's folder holds numbered versions, each a Spark ML ``PipelineModel`` with a summary beside its stages. The
+summary appears last and at once, and the highest version that has one is the model. So a save that is interrupted
+leaves the earlier model in force, and a reader never finds none.
+"""
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -8,29 +14,65 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from latebird.errors import RefusedInput
+from latebird.models.least_squares import LinearFit
 from latebird.models.tuning import Metrics, TunedModel
 from latebird.session import concurrently
-from latebird.sources.storage import exists, read_text, write_text
+from latebird.sources.storage import exists, new_folder, read_text, remove_own_folder, subfolder_names, write_new_text
 
-TUNING_FILE = "tuning.json"
+SUMMARY_FILE = "summary.json"
 
+_VERSION = "version-"
 
-def save_model(spark: SparkSession, tuned: TunedModel, path: str) -> None:
-    """Save a tuned model and its metrics in place of any earlier one."""
-    tuned.model.write().overwrite().save(path)
-    summary = {"features": tuned.features, "metrics": asdict(tuned.metrics)}
-    write_text(spark, f"{path}/{TUNING_FILE}", json.dumps(summary, indent=2))
+# The versions that this process saved, by folder. It keeps its last two, since one may still be being read.
+_own_versions: dict[str, list[str]] = defaultdict(list)
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    names = (name.removeprefix(_VERSION) for name in subfolder_names(spark, path) if name.startswith(_VERSION))
+    return sorted((int(name) for name in names if name.isdecimal()), reverse=True)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the latest whole model, which ``PipelineModel.load`` accepts; None if there is none."""
+    folders = (f"{path}/{_VERSION}{number}" for number in _version_numbers(spark, path))
+    return next((folder for folder in folders if exists(spark, f"{folder}/{SUMMARY_FILE}")), None)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds a whole model. The tuning results are written last."""
-    return exists(spark, f"{path}/{TUNING_FILE}")
+    """Whether the folder holds a whole model."""
+    return current_version(spark, path) is not None
+
+
+def publish(spark: SparkSession, model: PipelineModel, summary: dict, path: str) -> None:
+    """Save a pipeline and its summary as the folder's next version."""
+    folder = new_folder(spark, f"{path}/{_VERSION}{max(_version_numbers(spark, path), default=0) + 1}")
+    model.write().overwrite().save(folder)
+    write_new_text(spark, f"{folder}/{SUMMARY_FILE}", json.dumps(summary, indent=2))
+    _own_versions[path].append(folder)
+    if len(_own_versions[path]) > 2 and (oldest := _own_versions[path].pop(0)) not in _own_versions[path]:
+        remove_own_folder(spark, oldest)
+
+
+def load_published(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    """The pipeline and summary that were published last."""
+    folder = current_version(spark, path)
+    if not folder:
+        raise RefusedInput("no_saved_model", path)
+    return PipelineModel.load(folder), json.loads(read_text(spark, f"{folder}/{SUMMARY_FILE}"))
+
+
+def save_model(spark: SparkSession, tuned: TunedModel, path: str) -> None:
+    """Save a tuned model with its metrics, and its terms if it is linear, in place of any earlier one."""
+    terms = tuned.linear.terms() if tuned.linear else []
+    publish(spark, tuned.model, {"features": tuned.features, "metrics": asdict(tuned.metrics), "terms": terms}, path)
 
 
 def load_model(spark: SparkSession, path: str) -> TunedModel:
     """Load what :func:`save_model` saved, from that folder alone."""
-    summary = json.loads(read_text(spark, f"{path}/{TUNING_FILE}"))
-    return TunedModel(PipelineModel.load(path), summary["features"], Metrics(**summary["metrics"]))
+    model, summary = load_published(spark, path)
+    linear = LinearFit.from_terms(summary["terms"]) if summary["terms"] else None
+    return TunedModel(model, summary["features"], Metrics(**summary["metrics"]), linear)
 
 
 def save_models(spark: SparkSession, models: Mapping[str, TunedModel], model_dir: str) -> None:

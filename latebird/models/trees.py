@@ -12,16 +12,20 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latebird.functions.cells import row_hash
 from latebird.models.binning import Cuts, feature_cuts
 from latebird.models.tuning import FOLD, Fold, Setting
 from latebird.operators.moments import Moments, moments_by
+from latebird.operators.sampling import random_share
 from latebird.session import concurrently
 from latebird.sources.storage import cached
 from latebird.sources.tables import small_table
@@ -32,17 +36,41 @@ CELLS_PER_TASK = 250_000
 # Keeps floating-point noise from passing as a reason to split.
 _MIN_GAIN = 1e-9
 
+# The probabilities that a bootstrap sample holds a row at most 0, 1, 2, ... times: Poisson with mean 1.
+_DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(times) for times in range(10)))
+
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 
-def single_tree(seed: int) -> Estimator:
+def single_tree(seed: int) -> list[Estimator]:
     """One tree whose splits reduce variance."""
-    return DecisionTreeRegressor(weightCol="n", minInfoGain=_MIN_GAIN, seed=seed)
+    return [DecisionTreeRegressor(weightCol="n", minInfoGain=_MIN_GAIN, seed=seed)]
+
+
+def forest(seed: int) -> list[Estimator]:
+    """A few trees that split on random features, each on its own bootstrap sample of the rows.
+
+    The samples are already summed into the cells. Spark's own bootstrap would draw whole cells, so it is off.
+    """
+    one_tree = partial(RandomForestRegressor, numTrees=1, bootstrap=False, featureSubsetStrategy="onethird")
+    return [
+        one_tree(weightCol=f"n{t}", labelCol=f"label{t}", predictionCol=f"_tree{t}", minInfoGain=_MIN_GAIN, seed=seed + t)
+        for t in range(FOREST_SIZE)
+    ]
+
 
+def _times_drawn(share: str) -> Column:
+    return F.expr(" + ".join(f"int({share} >= {bound!r}D)" for bound in _DRAWN_AT_MOST))
 
-def forest(seed: int) -> Estimator:
-    """The average of a few trees, each grown on a bootstrap sample of the cells with random features."""
-    return RandomForestRegressor(weightCol="n", minInfoGain=_MIN_GAIN, numTrees=FOREST_SIZE, seed=seed)
+
+def _with_bootstrap_weights(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """Add how often each tree draws the row. That follows from the row's values, so not from the layout."""
+    trees = range(FOREST_SIZE)
+    return (
+        rows.withColumn("_row", row_hash(columns))
+        .withColumns({f"_share{t}": random_share("_row", seed, f"tree {t}") for t in trees})
+        .withColumns({f"_drawn{t}": _times_drawn(f"_share{t}") for t in trees})
+    )
 
 
 @dataclass(frozen=True)
@@ -62,7 +90,7 @@ class BinnedRows:
     moments: Mapping[Fold, Moments]
 
 
-def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int]) -> Binning:
+def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int], n_samples: int) -> Binning:
     bins = [f"{name}_bin" for name in cuts]
     bucketizer = Bucketizer(
         inputCols=list(cuts),
@@ -71,7 +99,7 @@ def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int]) ->
     )
     assembler = VectorAssembler(inputCols=bins, outputCol="features", handleInvalid="keep")
     most_cells = sum(min(size, math.prod(map(len, cuts.values()))) for size in sizes)
-    y = F.col(label).cast("double")
+    y, weights = F.col(label).cast("double"), [F.col(f"_drawn{t}") for t in range(n_samples)]
     cells = (
         bucketizer.transform(rows)
         # The cast sheds the bucketizer's metadata, by which the trees would take bins for unordered categories.
@@ -80,6 +108,8 @@ def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int]) ->
             F.count("*").alias("n"),
             F.avg(y).alias("label"),
             F.greatest(F.sum(y * y) - F.sum(y) * F.avg(y), F.lit(0.0)).alias("error_within"),
+            *(F.sum(weight).alias(f"n{t}") for t, weight in enumerate(weights)),
+            *((F.sum(y * w) / F.greatest(F.sum(w), F.lit(1))).alias(f"label{t}") for t, w in enumerate(weights)),
         )
         # Seeded fits repeat only if they meet the cells in the same layout.
         .repartition(math.ceil(most_cells / CELLS_PER_TASK), *bins)
@@ -90,15 +120,21 @@ def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int]) ->
 
 @contextmanager
 def binned_rows(
-    rows: DataFrame, features: Sequence[str], label: str, max_bins: Collection[int]
+    rows: DataFrame, features: Sequence[str], label: str, max_bins: Collection[int], forest_seed: int | None = None
 ) -> Iterator[BinnedRows]:
-    """Cut the features by the training rows' values and hold the cells. ``rows`` is read a few times."""
+    """Cut the features by the training rows' values and hold the cells. ``rows`` is read a few times.
+
+    With a ``forest_seed``, the cells also hold the bootstrap samples that :func:`forest` needs.
+    """
     spark, training = rows.sparkSession, rows.where(F.isnotnull(FOLD))
     cuts, moments = concurrently(
         spark, [lambda: feature_cuts(training, features, max_bins), lambda: moments_by(rows, [label], FOLD)]
     )
     fold_sizes = [fold.n for fold in moments.values()]
-    binnings = {size: _binning(rows, label, cuts[size], fold_sizes) for size in cuts}
+    n_samples = 0 if forest_seed is None else FOREST_SIZE
+    if n_samples:
+        rows = _with_bootstrap_weights(rows, [FOLD, *features, label], forest_seed)
+    binnings = {size: _binning(rows, label, cuts[size], fold_sizes, n_samples) for size in cuts}
     with ExitStack() as stack:
         for binning in binnings.values():
             stack.enter_context(cached(binning.cells))
@@ -110,14 +146,14 @@ def binned_rows(
 class TreeFit:
     """A tree or forest with the binning that it was grown on."""
 
-    trees: Model
+    trees: list[Model]
     binning: Binning
 
     def splits(self) -> dict[int, tuple[str, int]]:
         """A single tree's inner nodes as feature and greatest value sent left. Node k has children 2k, 2k+1."""
         features, splits, pending = list(self.binning.cuts), {}, [1]
         # Python sees a tree's structure only in its description, which lists the nodes depth first.
-        for feature, last_bin in _SPLIT.findall(self.trees.toDebugString):
+        for feature, last_bin in _SPLIT.findall(self.trees[0].toDebugString):
             node = pending.pop()
             if feature:
                 name = features[int(feature)]
@@ -126,27 +162,40 @@ class TreeFit:
         return splits
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that splits remove, averaged over the trees."""
-        return dict(zip(self.binning.cuts, self.trees.featureImportances.toArray().tolist()))
+        """Each feature's share of the squared error that splits remove, averaged over the trees that split."""
+        shares = sum(tree.featureImportances.toArray() for tree in self.trees)
+        return dict(zip(self.binning.cuts, (shares / (shares.sum() or 1)).tolist()))
+
+    def mean_prediction(self) -> str:
+        """The average of the trees' output columns, in SQL."""
+        return f"({' + '.join(tree.getPredictionCol() for tree in self.trees)}) / {len(self.trees)}"
 
 
 class TreeLearner:
-    """Fits of one tree estimator on cells, and their exact errors on the rows behind the cells."""
+    """Fits of a tree or a forest on cells, and their exact errors on the rows behind the cells."""
 
-    def __init__(self, binned: BinnedRows, estimator: Estimator):
-        self.binnings, self.moments, self.estimator = binned.binnings, binned.moments, estimator
+    def __init__(self, binned: BinnedRows, estimators: Sequence[Estimator]):
+        self.binnings, self.moments, self.estimators = binned.binnings, binned.moments, estimators
 
     def fit(self, setting: Setting, folds: Collection[int]) -> TreeFit:
         binning = self.binnings[setting["max_bins"]]
-        limits = {self.estimator.maxDepth: setting["max_depth"], self.estimator.maxBins: setting["max_bins"]}
-        return TreeFit(self.estimator.fit(binning.cells.where(F.col(FOLD).isin(list(folds))), limits), binning)
+        cells = binning.cells.where(F.col(FOLD).isin(list(folds)))
+        fits = (
+            partial(tree.fit, cells, {tree.maxDepth: setting["max_depth"], tree.maxBins: setting["max_bins"]})
+            for tree in self.estimators
+        )
+        return TreeFit(concurrently(cells.sparkSession, fits), binning)
 
     def rmse(self, fitted: TreeFit, fold: Fold) -> float:
-        scored = fitted.trees.transform(fitted.binning.cells.where(F.col(FOLD).eqNullSafe(fold)))
-        return scored.selectExpr("sqrt(sum(error_within + n * pow(label - prediction, 2)) / sum(n))").first()[0]
+        scored = PipelineModel(fitted.trees).transform(fitted.binning.cells.where(F.col(FOLD).eqNullSafe(fold)))
+        miss = f"label - {fitted.mean_prediction()}"
+        return scored.selectExpr(f"sqrt(sum(error_within + n * pow({miss}, 2)) / sum(n))").first()[0]
 
     def model(self, fitted: TreeFit) -> PipelineModel:
-        return PipelineModel([*fitted.binning.stages, fitted.trees])
+        stages = [*fitted.binning.stages, *fitted.trees]
+        if len(fitted.trees) > 1:
+            stages.append(SQLTransformer(statement=f"SELECT *, {fitted.mean_prediction()} AS prediction FROM __THIS__"))
+        return PipelineModel(stages)
 
 
 def describe_nodes(rows: DataFrame, label: str, splits: Mapping[int, tuple[str, int]]) -> DataFrame:

@@ -10,12 +10,12 @@ from functools import partial, reduce
 from itertools import product
 from operator import add
 from statistics import fmean
-from typing import Any, Protocol
+from typing import Any, Protocol, TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from latebird.models.least_squares import mean_fit
+from latebird.models.least_squares import LinearFit, mean_fit
 from latebird.operators.moments import Moments
 from latebird.session import concurrently
 
@@ -24,6 +24,7 @@ TEST = None
 
 Fold = int | None
 Setting = dict[str, float | int]
+Sums = TypeVar("Sums")
 
 
 class Learner(Protocol):
@@ -69,11 +70,15 @@ class Metrics:
 
 @dataclass(frozen=True)
 class TunedModel:
-    """The best setting refitted on all training rows, with the columns that it needs."""
+    """The best setting refitted on all training rows, with the columns that it needs.
+
+    ``linear`` holds the intercept and the coefficients of a linear model, and is None for trees.
+    """
 
     model: PipelineModel
     features: list[str]
     metrics: Metrics
+    linear: LinearFit | None = None
 
 
 def grid(**options: Sequence[float | int]) -> tuple[Setting, ...]:
@@ -81,9 +86,9 @@ def grid(**options: Sequence[float | int]) -> tuple[Setting, ...]:
     return tuple(dict(zip(options, values)) for values in sorted(product(*options.values())))
 
 
-def pooled(moments: Mapping[Fold, Moments], folds: Collection[Fold]) -> Moments:
-    """The moments of several folds together."""
-    return reduce(add, (moments[fold] for fold in folds))
+def pooled(sums: Mapping[Fold, Sums], folds: Collection[Fold]) -> Sums:
+    """The sums of several folds together."""
+    return reduce(add, (sums[fold] for fold in folds))
 
 
 def tune(
@@ -114,4 +119,4 @@ def tune(
         n_train=training.n,
         n_test=test.n if test else 0,
     )
-    return TunedModel(learner.model(fitted), list(features), metrics)
+    return TunedModel(learner.model(fitted), list(features), metrics, fitted if isinstance(fitted, LinearFit) else None)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from latebird.catalog import job
 from latebird.functions.cells import all_known
 from latebird.models.algorithms import LINEAR_GRID
+from latebird.models.elastic_net import DesignSums, elastic_net_fit, elastic_net_objective
 from latebird.models.grouped import fit_per_group
-from latebird.models.least_squares import elastic_net_fit, elastic_net_objective, forward_selection, least_squares
+from latebird.models.least_squares import forward_selection, least_squares
 from latebird.models.trees import TreeFit, TreeLearner, binned_rows, describe_nodes, forest, single_tree
 from latebird.operators.moments import Moments, moments_of
 from latebird.plans.preparation import completed, completed_flights
 from latebird.plans.processing import SEED, model_rows, stored_model_rows
 from latebird.record import DESCRIPTIVE_NUMBERS, FEATURES, LABEL
+from latebird.sources.storage import scratch_scope
 from latebird.sources.tables import read_table, small_table
 
 # The year and the flight number name a flight rather than measure it.
@@ -44,7 +46,7 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear fit at each point of the penalty grid, to show how ridge and lasso shrink the coefficients."""
     moments, rows = model_moments(read_table(spark, data_dir, "flights")), []
     for setting in LINEAR_GRID if moments.n else []:
-        fit = elastic_net_fit(moments, **setting)
+        fit = elastic_net_fit(DesignSums.without_levels(moments), **setting)
         objective = elastic_net_objective(fit, moments, **setting)
         rows.append((*setting.values(), fit.intercept, *fit.coefficients.values(), objective))
     columns = ["reg_param", "elastic_net", "intercept", *(f"coef_{name}" for name in FEATURES), "objective"]
@@ -68,14 +70,15 @@ def linear_models_by_origin(spark: SparkSession, data_dir: str, min_rows: int =
     return fit_per_group(flights, ["origin"], features, LABEL, min_rows)
 
 
-def _grow(rows: DataFrame, estimator: Estimator, max_depth: int, max_bins: int) -> TreeFit | None:
-    with binned_rows(rows, FEATURES, LABEL, [max_bins]) as binned:
+def _grow(rows: DataFrame, estimators: list[Estimator], max_depth: int, max_bins: int) -> TreeFit | None:
+    with binned_rows(rows, FEATURES, LABEL, [max_bins], SEED if len(estimators) > 1 else None) as binned:
         if not binned.moments:
             return None
-        return TreeLearner(binned, estimator).fit({"max_depth": max_depth, "max_bins": max_bins}, binned.moments)
+        return TreeLearner(binned, estimators).fit({"max_depth": max_depth, "max_bins": max_bins}, binned.moments)
 
 
 @job
+@scratch_scope()
 def tree_nodes(spark: SparkSession, data_dir: str, max_depth: int = 5, max_bins: int = 15) -> DataFrame:
     """A regression tree on all model rows, as a table of rules that a person can read and verify."""
     rows = stored_model_rows(read_table(spark, data_dir, "flights"), train_share=1)
@@ -84,6 +87,7 @@ def tree_nodes(spark: SparkSession, data_dir: str, max_depth: int = 5, max_bins:
 
 
 @job
+@scratch_scope()
 def forest_feature_importance(spark: SparkSession, data_dir: str, max_depth: int = 10, max_bins: int = 15) -> DataFrame:
     """How much a random forest on all model rows relies on each feature."""
     rows = stored_model_rows(read_table(spark, data_dir, "flights"), train_share=1)

@@ -12,7 +12,7 @@ from latebird.plans.preparation import typed_records
 from latebird.plans.processing import stored_model_rows, with_model_inputs
 from latebird.plans.training import tune_all
 from latebird.record import FEATURES, FLIGHT_KEY
-from latebird.sources.storage import output_folder, write_table
+from latebird.sources.storage import output_folder, scratch_scope, write_table
 from latebird.sources.tables import read_table
 
 PREDICTION_COLUMNS = {LINEAR: "pred_linear", TREE: "pred_tree", FOREST: "pred_forest"}
@@ -45,6 +45,7 @@ def score(departures: DataFrame, model_dir: str, folder: str) -> DataFrame:
 
 
 @job
+@scratch_scope()
 def score_departures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save all three models, then predict the arrival delay of the waiting departures with each."""
     folder = output_folder(spark, output)

@@ -42,7 +42,7 @@ from latebird.record import FEATURES, LABEL, REQUIRED, SPARSE_FOR_TRAINING
 from latebird.session import concurrently
 from latebird.sources.csv_files import check_csv_path, read_text_csv
 from latebird.sources.deliveries import count_files_with_records, delivered_records, text_blocks
-from latebird.sources.storage import cached, materialize, output_folder
+from latebird.sources.storage import cached, materialize, output_folder, scratch_scope
 from latebird.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
@@ -93,6 +93,7 @@ def _tune_one_hot(raw: DataFrame, algorithm: str, _: Sequence[Setting]) -> Tuned
 FEATURE_SETS = {"numeric": _tune_numeric, "recorded": _tune_recorded, "one_hot": _tune_one_hot}
 
 
+@scratch_scope()
 def train(
     raw: DataFrame,
     algorithm: str,
@@ -137,6 +138,7 @@ def train_deep_forest_job(spark: SparkSession, data_dir: str, output: str | None
 
 
 @job
+@scratch_scope()
 def train_on_old_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save the linear model on old years, without the features that those years hardly recorded."""
     tuned = _tune_recorded(read_table(spark, data_dir, "old_flights"), LINEAR, TREE_GRID)
@@ -158,6 +160,7 @@ def tune_all(rows: DataFrame) -> dict[str, TunedModel]:
 
 
 @job
+@scratch_scope()
 def compare_algorithms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune all three algorithms on the same folds, save the one that validates best and compare test errors."""
     schema = (
@@ -181,6 +184,7 @@ def compare_algorithms(spark: SparkSession, data_dir: str, output: str | None =
 
 
 @job
+@scratch_scope()
 def save_and_reload_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune and save all three models, load them again, and show that predictions and metrics are unchanged."""
     schema = (

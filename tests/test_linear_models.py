@@ -3,15 +3,18 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 
 from latebird.models.algorithms import LINEAR_GRID
+from latebird.models.elastic_net import DesignSums, NotConverged, elastic_net_fit
 from latebird.models.evaluation import with_predictions
-from latebird.models.linear import MomentLearner, OneHotPipelineLearner, linear_learner
+from latebird.models.linear import linear_learner
 from latebird.models.store import load_model, save_model
 from latebird.models.tuning import tune
 from latebird.plans import explanation, validation
@@ -91,20 +94,64 @@ def test_tuning_agrees_with_spark_mls_cross_validator(spark, dirty):
     assert ours.test_rmse == pytest.approx(evaluator.evaluate(theirs.transform(assembled.where("fold IS NULL"))))
 
 
-def test_one_hot_fits_agree_by_moments_and_by_pipeline_and_score_unseen_levels(spark, dirty, tmp_path):
+def test_one_hot_fits_agree_with_spark_ml_and_score_unseen_levels(spark, dirty, tmp_path):
     rows = stored_model_rows(read_table(spark, dirty, "flights")).dropna(subset="uniquecarrier")
     numbers, categories = ["depdelay", "taxiout"], ["procdeptime", "procarrtime", "uniquecarrier"]
-    results = []
-    for max_levels, kind in [(400, MomentLearner), (5, OneHotPipelineLearner)]:
-        learner = linear_learner(rows, numbers, LABEL, categories, max_levels)
-        assert isinstance(learner, kind)
-        save_model(spark, tune(spark, learner, LINEAR_GRID[3:5], numbers + categories), str(tmp_path / "model"))
-        loaded = load_model(spark, str(tmp_path / "model"))
-        test = with_predictions(rows.where("fold IS NULL"), {"guess": loaded}).collect()
-        assert root_mean_square([row.arrdelay - row.guess for row in test]) == pytest.approx(loaded.metrics.test_rmse)
-        results.append([*loaded.metrics.cv_rmse, loaded.metrics.test_rmse])
+    learner = linear_learner(rows, numbers, LABEL, categories)
+    save_model(spark, tune(spark, learner, LINEAR_GRID[4:5], numbers + categories), str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    test = with_predictions(rows.where("fold IS NULL"), {"guess": loaded}).collect()
+    assert root_mean_square([row.arrdelay - row.guess for row in test]) == pytest.approx(loaded.metrics.test_rmse)
     assert {row.uniquecarrier for row in test} - {row.uniquecarrier for row in rows.dropna(subset="fold").collect()}
-    assert results[0] == pytest.approx(results[1], rel=1e-3)
+
+    indexes, vectors = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "vector"))
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors),
+        VectorAssembler(inputCols=numbers + vectors, outputCol="features"),
+        LinearRegression(labelCol=LABEL, regParam=0.5, elasticNetParam=0.5),
+    ]
+    theirs = Pipeline(stages=stages).fit(rows.dropna(subset="fold")).transform(rows.where("fold IS NULL"))
+    assert loaded.metrics.test_rmse == pytest.approx(RegressionEvaluator(labelCol=LABEL).evaluate(theirs), rel=1e-3)
+
+
+@pytest.mark.parametrize("n_carriers", [20, 500, 5000])
+def test_one_learner_and_one_format_serve_any_number_of_carriers(spark, tmp_path, n_carriers):
+    rng, n = np.random.default_rng(0), 400_000
+    carrier, hour, x = rng.integers(n_carriers, size=n), rng.integers(25, size=n), rng.integers(-10, 90, size=n)
+    y = x + rng.integers(-30, 30, size=n_carriers)[carrier] + hour // 3 + rng.integers(-10, 11, size=n)
+    rows = spark.createDataFrame(pa.table({"c": carrier, "hour": hour, "x": x, "y": y, "i": np.arange(n)})).selectExpr(
+        "'C' || c AS carrier", "hour", "int(x) AS x", "int(y) AS y", "int(nullif(i % 4, 3)) AS fold"
+    )
+    learner = linear_learner(rows, ["x"], "y", ["carrier", "hour"])
+    save_model(spark, tune(spark, learner, LINEAR_GRID, ["x", "carrier", "hour"]), str(tmp_path))
+    loaded, noise = load_model(spark, str(tmp_path)), math.sqrt(110 / 3)
+    assert [type(stage) for stage in loaded.model.stages] == [SQLTransformer]
+    least_squares = pytest.approx(noise * math.sqrt(1 - n_carriers / n), rel=0.02 + 10 / math.sqrt(n))
+    assert loaded.metrics.best_cv_rmse == least_squares and loaded.metrics.test_rmse == least_squares
+
+    terms = loaded.linear.coefficients
+    new = spark.sql("SELECT explode(array('C7', 'unseen')) AS carrier, 3L AS hour, 10 AS x")
+    base = loaded.linear.intercept + 10 * terms["x"] + terms["hour", "3"]
+    predictions = [row.guess for row in with_predictions(new, {"guess": loaded}).collect()]
+    assert predictions == pytest.approx([base + terms["carrier", "C7"], base])
+
+    # At the minimum, the pull of the errors on each standardised level equals its penalty.
+    for setting in LINEAR_GRID[2:]:
+        fitted, (reg_param, mix) = learner.fit(setting, [0, 1, 2, None]), setting.values()
+        by_carrier = np.array([fitted.coefficients.get(("carrier", f"C{c}"), 0) for c in range(n_carriers)])
+        by_hour = np.array([fitted.coefficients.get(("hour", str(h)), 0) for h in range(25)])
+        errors = y - fitted.intercept - fitted.coefficients["x"] * x - by_carrier[carrier] - by_hour[hour]
+        spread = np.sqrt(np.bincount(carrier) / n * (1 - np.bincount(carrier) / n))
+        pull = np.bincount(carrier, errors) / n / spread - reg_param * (1 - mix) * by_carrier * spread / y.std()
+        assert pull[by_carrier != 0] == pytest.approx(reg_param * mix * np.sign(by_carrier[by_carrier != 0]), abs=1e-7)
+        assert all(abs(pull) <= reg_param * mix + 1e-7)
+
+
+def test_a_solver_that_has_not_converged_raises(spark, dirty):
+    sums = DesignSums.without_levels(explanation.model_moments(read_table(spark, dirty, "flights")))
+    with pytest.raises(NotConverged):
+        elastic_net_fit(sums, 0.5, 0.5, max_sweeps=1)
 
 
 def test_forward_selection_equals_trying_every_candidate(spark, data_dir):

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from latebird.errors import RefusedInput
+from latebird.models import store
 from latebird.models.algorithms import algorithm_name
 from latebird.models.store import load_model
 from latebird.plans import diagnostics, explanation, exploration, intake, scoring, training, validation
 from latebird.record import FEATURES, FLIGHT_KEY
+from latebird.sources.storage import shared_folder, subfolder_names
 from latebird.streaming import prediction
 from tests.samples import csv_bytes, flight, random_flights, write_tables
 from tests.support import (
@@ -61,12 +63,41 @@ def test_the_linear_run_is_accurate_and_a_rerun_replaces_its_model(spark, data_d
     assert report[0].baseline_rmse == pytest.approx(math.sqrt(((test.arrdelay - train.arrdelay.mean()) ** 2).mean()))
 
 
+def test_a_saved_linear_model_shows_its_terms(spark, tmp_path):
+    flights = [row | {"arrdelay": str(2 * int(row["depdelay"]) - 7)} for row in random_flights(60)]
+    train_on_csv(spark, flights, 1, tmp_path)
+    linear = load_model(spark, str(tmp_path / "linear_regression")).linear
+    assert dict(linear.terms()) == pytest.approx(dict.fromkeys(FEATURES, 0) | {"intercept": -7, "depdelay": 2})
+
+
+def test_an_interrupted_save_leaves_the_earlier_model_in_force(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    path = str(tmp_path / "linear_regression")
+    train_on_csv(spark, random_flights(40), 1, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(store, "write_new_text", fail)
+        train_on_csv(spark, random_flights(50), 1, tmp_path)
+    assert load_model(spark, path).metrics.n_rows == 40
+    for n in (60, 70):
+        train_on_csv(spark, random_flights(n), 1, tmp_path)
+    assert load_model(spark, path).metrics.n_rows == 70
+    assert len(list(tmp_path.glob(f"linear_regression/*/{store.SUMMARY_FILE}"))) == 2
+
+
+def test_a_run_frees_its_scratch_tables(spark, dirty, tmp_path):
+    before = subfolder_names(spark, f"{shared_folder(spark)}/latebird")
+    assert training.train_linear_onehot_job(spark, dirty, str(tmp_path)).count() == 6
+    assert sorted(subfolder_names(spark, f"{shared_folder(spark)}/latebird")) == sorted(before)
+
+
 @pytest.mark.parametrize("algorithm, folder", [(2, "decision_tree"), (3, "random_forest")])
 def test_tree_runs_beat_the_mean_on_held_out_rows(spark, realistic, tmp_path, algorithm, folder):
     report = train_on_csv(spark, table_rows(realistic, "flights"), algorithm, tmp_path)
     best = best_of(report, 4, len(sql_model_rows(realistic)))
     assert best.test_rmse <= 0.8 * best.baseline_rmse
-    saved = load_model(spark, str(tmp_path / folder)).model.stages[-1]
+    saved = load_model(spark, str(tmp_path / folder)).model.stages[2]
     assert (saved.getMaxDepth(), saved.getMaxBins()) == best[:2]
 
 
@@ -74,7 +105,8 @@ def test_the_deep_forest_beats_the_mean_on_held_out_rows(spark, realistic, tmp_p
     report = training.train_deep_forest_job(spark, realistic, str(tmp_path)).collect()
     best = best_of(report, 2, len(sql_model_rows(realistic)))
     assert best.max_depth == 15 and best.test_rmse <= 0.8 * best.baseline_rmse
-    assert len(load_model(spark, str(tmp_path / "random_forest")).model.stages[-1].trees) == 4
+    trees = load_model(spark, str(tmp_path / "random_forest")).model.stages[2:-1]
+    assert [len(stage.trees) for stage in trees] == [1] * 4
 
 
 def test_the_entry_point_and_the_check_of_requests_read_algorithms_alike(spark, dirty):

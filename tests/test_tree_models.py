@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from latebird.models.algorithms import FOREST, LINEAR, TREE, tune_algorithms
 from latebird.models.binning import feature_cuts
-from latebird.models.trees import TreeLearner, binned_rows, single_tree
+from latebird.models.trees import TreeLearner, binned_rows, forest, single_tree
 from latebird.plans import explanation
 from latebird.plans.processing import stored_model_rows
 from latebird.record import FEATURES, LABEL
@@ -52,6 +52,24 @@ def test_a_tree_on_cells_is_the_tree_on_the_binned_rows(spark, realistic):
     assert error_on_cells == pytest.approx(rmse(learner.model(fitted).transform(rows.where("fold IS NULL"))), rel=1e-9)
 
 
+def test_a_forest_on_cells_errs_like_spark_mls_on_the_binned_rows(spark, realistic):
+    rows, rmse = stored_model_rows(read_table(spark, realistic, "flights")), RegressionEvaluator(labelCol=LABEL).evaluate
+    on_cells, on_rows = [], []
+    for seed in range(0, 40, 10):
+        with binned_rows(rows, FEATURES, LABEL, [15], forest_seed=seed) as binned:
+            learner = TreeLearner(binned, forest(seed))
+            fitted = learner.fit({"max_depth": 10, "max_bins": 15}, [0, 1, 2])
+            on_cells.append(learner.rmse(fitted, None))
+        assembled = PipelineModel(fitted.binning.stages).transform(rows).withMetadata("features", {})
+        theirs = RandomForestRegressor(labelCol=LABEL, numTrees=4, maxDepth=10, maxBins=15, seed=seed)
+        on_rows.append(rmse(theirs.fit(assembled.where("fold IS NOT NULL")).transform(assembled.where("fold IS NULL"))))
+    assert np.mean(on_cells) == pytest.approx(np.mean(on_rows), rel=0.05)
+    assert on_cells[-1] == pytest.approx(rmse(learner.model(fitted).transform(rows.where("fold IS NULL"))))
+
+    drawn = "avg(int(n0 = 0)) FILTER (WHERE n = 1)", "count_if(n >= 20 AND n0 = 0)", "sum(n1) / sum(n)"
+    assert fitted.binning.cells.selectExpr(*drawn).first() == pytest.approx((math.exp(-1), 0, 1), abs=0.03)
+
+
 def test_tuning_repeats_exactly_whatever_the_layout_of_the_rows(spark, dirty):
     rows = stored_model_rows(read_table(spark, dirty, "flights"))
     first, second = (
