@@ -4,10 +4,14 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from latebird.sources.storage import cached, exists, read_text, write_text
+from latebird.operators.ordering import latest_per_key
+from latebird.sources.storage import cached, exists, read_text, write_table, write_text
 from latebird.sources.tables import read_if_written, small_table
 
+BATCHES_PER_COMPACTION = 200
+
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` has rows for, and no others.
@@ -88,3 +92,35 @@ class PartitionedTable:
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
         replace_partitions(staged, self.path, self.partition)
         write_text(self.spark, self._state, "published")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that a stream upserts into, where a batch writes only its own rows.
+
+    The latest batches lie beside the ``base`` in a ring of folders, and a reader takes each key's newest row. Only
+    the batch that completes the ring merges it into the base, before any of its folders is used again.
+    """
+
+    base: PartitionedTable
+    key: Sequence[str]
+    ring_size: int = BATCHES_PER_COMPACTION
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in one row per changed key. Batches are numbered in a row from 0, and the last may be repeated."""
+        slot = batch_id % self.ring_size
+        write_table(changes.withColumn("_batch", F.lit(batch_id).cast("long")).hint("rebalance"), self._slot(slot))
+        if slot == self.ring_size - 1:
+            self.base.upsert(self._recent(), self.key)
+
+    def rows(self) -> DataFrame:
+        """The whole table without its partition column."""
+        stored, recent = self.base.rows(), self._recent().drop(self.base.partition)
+        return stored.join(recent, list(self.key), "left_anti").unionByName(recent).select(stored.columns)
+
+    def _slot(self, number: int) -> str:
+        return f"{self.base.path}.recent/slot={number}"
+
+    def _recent(self) -> DataFrame:
+        ring = read_if_written(self.base.spark, f"{self.base.path}.recent", f"{self.base.schema}, _batch bigint")
+        return latest_per_key(ring.drop("slot"), self.key, ["_batch"]).drop("_batch")

@@ -1,6 +1,6 @@
 """Reading a feed, counting each message once, and running a query to a checkpoint."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from latebird.session import apply_defaults, local_defaults
-from latebird.sources.partitioned import PartitionedTable
+from latebird.sources.partitioned import KeyedTable
 from latebird.sources.tables import SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this many bytes of input.
@@ -63,10 +63,10 @@ def start_appends(rows: DataFrame, path: str, every: str | None) -> StreamingQue
     return start(rows.sparkSession, writer, f"{path}.checkpoint", every)
 
 
-def start_upserts(figures: DataFrame, table: PartitionedTable, key: Sequence[str], every: str | None) -> StreamingQuery:
+def start_upserts(figures: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
     """Write the changed rows of a streaming aggregate into a table. A replayed batch writes the same rows."""
-    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
-    return start(figures.sparkSession, writer, f"{table.path}.checkpoint", every)
+    writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(figures.sparkSession, writer, f"{table.base.path}.checkpoint", every)
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -11,8 +11,8 @@ from latebird.plans.history import REPORT_ORDER, names_a_flight, quarantine_keyl
 from latebird.plans.preparation import typed_records
 from latebird.plans.processing import IS_COMPLETED, PROCESSED_SCHEMA, RECORD_KEY, usable_records, with_model_inputs
 from latebird.record import COLUMNS, FLIGHT_KEY, typed_schema
-from latebird.sources.deliveries import delivered_records, text_blocks
-from latebird.sources.partitioned import PartitionedTable
+from latebird.sources.deliveries import delivered_records, overlooked_files, text_blocks, watch_delivery_folder
+from latebird.sources.partitioned import KeyedTable, PartitionedTable
 from latebird.sources.storage import cached, output_folder, write_table
 from latebird.sources.tables import read_if_written
 from latebird.streaming.feed import drain, once_each, start, start_appends, start_upserts, stream_table
@@ -20,17 +20,29 @@ from latebird.streaming.feed import drain, once_each, start, start_appends, star
 _STATE_COLUMNS = ("depdelay", "taxiout", "arrdelay", "cancelled")
 
 
+def _store_files(files: DataFrame, folder: str, batch_id: int) -> None:
+    # A batch that is replayed after a stop overwrites its own partitions.
+    with cached(text_blocks(files)) as blocks:
+        write_table(typed_records(delivered_records(blocks)), f"{folder}/flights/batch={batch_id}")
+        refused = blocks.where("refusal IS NOT NULL").select("file_name", "refusal")
+        write_table(refused.hint("rebalance"), f"{folder}/refused/batch={batch_id}")
+
+
 def start_file_ingest(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving file's typed rows to ``folder/flights``, or its name to ``folder/refused``."""
+    writer = files.writeStream.foreachBatch(lambda batch, batch_id: _store_files(batch, folder, batch_id))
+    return start(files.sparkSession, writer, f"{folder}/flights.checkpoint", every)
+
+
+def start_folder_ingest(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """:func:`start_file_ingest` for a real folder. Each batch also records its empty and hidden files, as batch -1."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is replayed after a stop overwrites its own partitions.
-        with cached(text_blocks(batch)) as blocks:
-            write_table(typed_records(delivered_records(blocks)), f"{folder}/flights/batch={batch_id}")
-            refused = blocks.where("refusal IS NOT NULL").select("file_name", "refusal")
-            write_table(refused.hint("rebalance"), f"{folder}/refused/batch={batch_id}")
+        _store_files(batch, folder, batch_id)
+        _store_files(overlooked_files(spark, inbox), folder, -1)
 
-    return start(files.sparkSession, files.writeStream.foreachBatch(load), f"{folder}/flights.checkpoint", every)
+    writer = watch_delivery_folder(spark, inbox).writeStream.foreachBatch(load)
+    return start(spark, writer, f"{folder}/flights.checkpoint", every)
 
 
 @job
@@ -64,13 +76,13 @@ def stream_process_flights(
     return read_if_written(spark, f"{folder}/processed", PROCESSED_SCHEMA)
 
 
-def current_flights_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def current_flights_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each flight's latest state, by the day of the flight (0 for impossible dates)."""
     schema = (
         f"{typed_schema(FLIGHT_KEY)}, report_id bigint, reported_at timestamp_ntz, stage string, "
         f"{typed_schema(_STATE_COLUMNS)}, n_reports bigint, flight_day int"
     )
-    return PartitionedTable(spark, f"{folder}/current", schema, "flight_day")
+    return KeyedTable(PartitionedTable(spark, f"{folder}/current", schema, "flight_day"), FLIGHT_KEY)
 
 
 def start_current_flights(reports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -79,7 +91,7 @@ def start_current_flights(reports: DataFrame, folder: str, every: str | None = N
     keyed = typed_records(reports.where(names_a_flight())).select(*FLIGHT_KEY, *REPORT_ORDER, "stage", *_STATE_COLUMNS)
     latest = latest_per_key(once_each(keyed, "report_id"), FLIGHT_KEY, REPORT_ORDER, F.count("*").alias("n_reports"))
     flight_day = F.coalesce(day_of(calendar_date()), F.lit(0))
-    return start_upserts(latest.withColumn(table.partition, flight_day), table, FLIGHT_KEY, every)
+    return start_upserts(latest.withColumn("flight_day", flight_day), table, every)
 
 
 def start_quarantine(reports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

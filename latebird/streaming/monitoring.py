@@ -12,7 +12,7 @@ from latebird.operators.profiling import column_figures
 from latebird.plans.delays import with_residual_delay
 from latebird.plans.preparation import typed_records
 from latebird.record import FEATURES, LABEL, SPARSE_FOR_TRAINING
-from latebird.sources.partitioned import PartitionedTable
+from latebird.sources.partitioned import KeyedTable, PartitionedTable
 from latebird.sources.storage import output_folder
 from latebird.streaming.feed import drain, once_each, start_upserts, stream_table
 
@@ -23,18 +23,19 @@ def _closed(reports: DataFrame) -> DataFrame:
     return typed_records(reports).where("stage = 'closed' AND cancelled = 0")
 
 
-def daily_delays_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def daily_delays_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Arrival delay per day of reporting and carrier."""
     schema = (
         "report_date date, uniquecarrier string, n bigint, mean double, stddev double, std_error double, "
         "mean_resdelay double, report_month int"
     )
-    return PartitionedTable(spark, f"{folder}/daily_delays", schema, "report_month")
+    base = PartitionedTable(spark, f"{folder}/daily_delays", schema, "report_month")
+    return KeyedTable(base, ["report_date", "uniquecarrier"])
 
 
 def start_daily_delays(reports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_delays_table` up to date from the reports of closed flights."""
-    table, key = daily_delays_table(reports.sparkSession, folder), ["report_date", "uniquecarrier"]
+    table = daily_delays_table(reports.sparkSession, folder)
     landed = (
         with_residual_delay(_closed(reports))
         .where("arrdelay IS NOT NULL AND uniquecarrier IS NOT NULL")
@@ -42,7 +43,7 @@ def start_daily_delays(reports: DataFrame, folder: str, every: str | None = None
     )
     daily = (
         once_each(landed, "report_id")
-        .groupBy(*key)
+        .groupBy(*table.key)
         .agg(
             F.count("*").alias("n"),
             F.avg(LABEL).alias("mean"),
@@ -51,7 +52,7 @@ def start_daily_delays(reports: DataFrame, folder: str, every: str | None = None
             F.avg("resdelay").alias("mean_resdelay"),
         )
     )
-    return start_upserts(daily.withColumn(table.partition, month_of(F.col("report_date"))), table, key, every)
+    return start_upserts(daily.withColumn("report_month", month_of(F.col("report_date"))), table, every)
 
 
 @job
@@ -64,13 +65,14 @@ def stream_delay_by_carrier_day(
     return daily_delays_table(spark, folder).rows()
 
 
-def missing_values_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def missing_values_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Nulls per window of arrival and model column."""
     schema = (
         "window_start timestamp_ntz, column_name string, n_reports bigint, null_count bigint, "
         "null_share double, too_sparse boolean, window_month int"
     )
-    return PartitionedTable(spark, f"{folder}/missing_values", schema, "window_month")
+    base = PartitionedTable(spark, f"{folder}/missing_values", schema, "window_month")
+    return KeyedTable(base, ["window_start", "column_name"])
 
 
 def start_missing_values(reports: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -88,10 +90,10 @@ def start_missing_values(reports: DataFrame, folder: str, every: str | None = No
             "window_start": F.col("window.start"),
             "null_share": F.col("null_count") / F.col("n_reports"),
             "too_sparse": exceeds_percent(F.col("null_count"), F.col("n_reports"), SPARSE_FOR_TRAINING),
-            table.partition: month_of(F.col("window.start")),
+            "window_month": month_of(F.col("window.start")),
         }
     )
-    return start_upserts(figures.drop("window"), table, ["window_start", "column_name"], every)
+    return start_upserts(figures.drop("window"), table, every)
 
 
 @job

@@ -1,8 +1,5 @@
 """The linear model on the live feed: predicting at take-off, checking against landings, and refitting."""
 
-import json
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,46 +10,49 @@ from latebird.functions.clock import day_of, month_of
 from latebird.models.evaluation import with_prediction
 from latebird.models.least_squares import least_squares
 from latebird.models.linear import linear_pipeline
-from latebird.operators.joins import carry_back
+from latebird.models.store import is_saved, load_published, publish
+from latebird.operators.joins import carry_back, lookup
 from latebird.operators.moments import Moments, product_sums, running_product_sums
 from latebird.plans.explanation import model_moments
 from latebird.plans.processing import model_rows
 from latebird.plans.scoring import airborne
 from latebird.record import FEATURES, FLIGHT_KEY, LABEL, typed_schema
 from latebird.sources.partitioned import PartitionedTable, replace_partitions
-from latebird.sources.storage import cached, exists, output_folder, read_text, write_table, write_text
+from latebird.sources.storage import cached, exists, materialize, output_folder, scratch_scope, write_table
 from latebird.sources.tables import read_if_written, read_table, small_table
 from latebird.streaming.feed import drain, once_each, start, start_appends, stream_table
 
 # How long after take-off a closing report still counts as that flight's outcome. It must not exceed a day.
 OUTCOME_WITHIN = "INTERVAL 24 HOURS"
 
-FIT_FILE = "fit.json"
-
 _SCORED_COLUMNS = ("uniquecarrier", "flightnum", "origin")
 PREDICTIONS_SCHEMA = f"report_id bigint, reported_at timestamp_ntz, {typed_schema(_SCORED_COLUMNS)}, prediction double"
 
 _EVENTS_SCHEMA = (
     f"report_id bigint, reported_at timestamp_ntz, flight struct<{typed_schema(FLIGHT_KEY)}>, "
-    "prediction double, arrdelay int, report_day int"
+    "prediction double, arrdelay int, report_day int, batch bigint"
+)
+_ERROR_SUMS_SCHEMA = (
+    "report_date date, magnitude bigint, n_predictions bigint, n_matched bigint, misses double, squares double, "
+    "report_day int, batch bigint"
 )
 
 
 def _publish_fit(spark: SparkSession, moments: Moments, path: str) -> None:
-    """Save the least-squares model, and last of all its terms. Fitted on no rows, it predicts null."""
+    """Save the least-squares model with its terms. Fitted on no rows, it predicts null."""
     fit = least_squares(moments) if moments.n else None
-    linear_pipeline(fit).write().overwrite().save(path)
-    write_text(spark, f"{path}/{FIT_FILE}", json.dumps({"n_rows": moments.n, "terms": fit.terms() if fit else []}))
+    publish(spark, linear_pipeline(fit), {"n_rows": moments.n, "terms": fit.terms() if fit else []}, path)
 
 
 def deploy_linear_model(raw: DataFrame, path: str) -> None:
     """Save the least-squares fit on raw flight records, unless one is deployed: a resumed stream keeps its model."""
-    if not exists(raw.sparkSession, f"{path}/{FIT_FILE}"):
+    if not is_saved(raw.sparkSession, path):
         _publish_fit(raw.sparkSession, model_moments(raw), path)
 
 
 def _scored(reports: DataFrame, model_path: str) -> DataFrame:
-    return with_prediction(airborne(reports), PipelineModel.load(model_path), FEATURES, "prediction")
+    model, _ = load_published(reports.sparkSession, model_path)
+    return with_prediction(airborne(reports), model, FEATURES, "prediction")
 
 
 def start_scoring(reports: DataFrame, model_path: str, folder: str, every: str | None = None) -> StreamingQuery:
@@ -73,13 +73,17 @@ def stream_score_departures(
     return read_if_written(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
 
 
-def _instants(events: DataFrame) -> DataFrame:
-    """Per flight and time of reporting: its ``n`` predictions in summary, and its first ``outcome`` if any."""
+def _instants(events: DataFrame, batch_id: int) -> DataFrame:
+    """Per flight and time of reporting: its ``n`` predictions in summary, and its first ``outcome`` if any.
+
+    Each comes twice: with ``sign`` -1 as it stood before the batch, and with 1 as it stands now.
+    """
     outcome = "min_by(struct(reported_at, arrdelay), report_id) FILTER (WHERE arrdelay IS NOT NULL) AS outcome"
+    sign = f"explode(if(batch < {batch_id}, array(-1, 1), array(1))) AS sign"
     return (
-        events.select("report_id", "reported_at", "flight", "prediction", "arrdelay")
+        events.selectExpr("report_id", "reported_at", "flight", "prediction", "arrdelay", sign)
         .distinct()
-        .groupBy("flight", "reported_at")
+        .groupBy("sign", "flight", "reported_at")
         .agg(
             F.count("prediction").alias("n"),
             F.avg("prediction").alias("mean"),
@@ -89,19 +93,38 @@ def _instants(events: DataFrame) -> DataFrame:
     )
 
 
-def _daily_errors(instants: DataFrame) -> DataFrame:
-    """Match every prediction with its flight's next outcome and sum up the errors by day of prediction."""
+def _changes_of_sums(instants: DataFrame) -> DataFrame:
+    """Match every prediction with its flight's next outcome, and add up the signed errors by day of prediction.
+
+    Errors of very different magnitude are summed apart, so that taking back a wild one cannot blur the others.
+    """
+    miss = f"if(outcome.reported_at - reported_at <= {OUTCOME_WITHIN}, outcome.arrdelay - mean, NULL)"
     return (
-        carry_back(instants, "outcome", ["flight"], "reported_at")
+        carry_back(instants, "outcome", ["sign", "flight"], "reported_at")
         .where("n > 0")
-        .withColumn("matched", F.expr(f"if(outcome.reported_at - reported_at <= {OUTCOME_WITHIN}, n, 0)"))
-        .withColumn("miss", F.expr("outcome.arrdelay - mean"))
-        .groupBy(F.expr("date(reported_at) AS report_date"))
+        .withColumn("miss", F.expr(miss))
+        .withColumns({"square": F.expr("miss * miss + variance"), "weight": F.expr("sign * n")})
+        .groupBy(F.expr("date(reported_at) AS report_date"), F.expr("floor(log2(1 + square) / 16) AS magnitude"))
         .agg(
-            F.sum("n").alias("n_predictions"),
-            F.sum("matched").alias("n_matched"),
-            F.expr("sqrt(try_divide(sum(matched * (miss * miss + variance)), sum(matched))) AS rmse"),
-            F.expr("try_divide(sum(matched * miss), sum(matched)) AS bias"),
+            F.sum("weight").alias("n_predictions"),
+            F.expr("sum(if(miss IS NULL, 0, weight)) AS n_matched"),
+            F.expr("sum(weight * miss) AS misses"),
+            F.expr("sum(weight * square) AS squares"),
+        )
+    )
+
+
+def _daily_errors(changes: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_predictions", "n_matched", "misses", "squares"))
+    return (
+        changes.groupBy("report_date", "magnitude")
+        .agg(*totals)
+        .groupBy("report_date")
+        .agg(
+            F.sum("n_predictions").alias("n_predictions"),
+            F.sum("n_matched").alias("n_matched"),
+            F.expr("sqrt(sum(greatest(squares, 0)) FILTER (WHERE n_matched > 0) / nullif(sum(n_matched), 0)) AS rmse"),
+            F.expr("sum(misses) FILTER (WHERE n_matched > 0) / nullif(sum(n_matched), 0) AS bias"),
         )
     )
 
@@ -116,10 +139,12 @@ def start_error_tracking(reports: DataFrame, model_path: str, folder: str, every
     """Keep :func:`daily_errors_table` up to date.
 
     A late report can replace a match made earlier, which a stream-stream join could not take back. So
-    predictions and outcomes are stored by day, and each batch works out again the days that it can affect.
+    predictions and outcomes are appended to a table by day. A batch fetches those of its own flights from the days
+    around it, matches them without and with its reports, and appends the difference to the days' sums.
     """
     spark = reports.sparkSession
     stored = PartitionedTable(spark, f"{folder}/events", _EVENTS_SCHEMA, "report_day")
+    sums = PartitionedTable(spark, f"{folder}/error_sums", _ERROR_SUMS_SCHEMA, "report_day")
     errors = daily_errors_table(spark, folder)
     events = (
         _scored(reports, model_path)
@@ -134,16 +159,24 @@ def start_error_tracking(reports: DataFrame, model_path: str, folder: str, every
         .where("prediction IS NOT NULL OR arrdelay IS NOT NULL")
     )
 
+    @scratch_scope()
     def update(batch: DataFrame, batch_id: int) -> None:
+        def append(rows: DataFrame, table: PartitionedTable) -> None:
+            replace_partitions(rows.withColumn("batch", F.lit(batch_id)), table.path, "report_day", "batch")
+
         with cached(batch):
-            replace_partitions(batch.withColumn("batch", F.lit(batch_id)), stored.path, "report_day", "batch")
+            append(batch, stored)
             around = (day_of(F.date_add(F.col("reported_at").cast("date"), shift)) for shift in (-1, 0, 1))
             days = batch.select(*around).distinct().collect()
+            nearby = stored.read({day for trio in days for day in trio})
+            own_flights = lookup(nearby, batch.select("flight").distinct(), ["flight"], "left_semi")
+            instants = materialize(_instants(own_flights, batch_id))
         # An outcome may belong to a prediction of the day before, and a prediction may need the day after.
         affected = {day for before, own, _ in days for day in (before, own)}
-        with cached(_instants(stored.read({day for trio in days for day in trio}))) as instants:
-            changed = _daily_errors(instants).where(day_of(F.col("report_date")).isin(affected))
-            errors.upsert(changed.withColumn(errors.partition, month_of(F.col("report_date"))), ["report_date"])
+        changes = _changes_of_sums(instants).withColumn("report_day", day_of(F.col("report_date")))
+        append(changes.where(F.col("report_day").isin(affected)), sums)
+        changed = _daily_errors(sums.read(affected))
+        errors.upsert(changed.withColumn(errors.partition, month_of(F.col("report_date"))), ["report_date"])
 
     return start(spark, events.writeStream.foreachBatch(update), f"{errors.path}.checkpoint", every)
 
@@ -189,6 +222,6 @@ def stream_refit_linear(
     folder = output_folder(spark, output)
     history, reports = read_table(spark, data_dir, "flights"), stream_table(spark, data_dir, "flight_reports")
     drain(start_refitting(history, reports, folder, every))
-    fit = json.loads(read_text(spark, f"{folder}/model/{FIT_FILE}"))
+    _, fit = load_published(spark, f"{folder}/model")
     rows = [(*term, fit["n_rows"]) for term in fit["terms"]]
     return small_table(spark, rows, "term string, coefficient double, n_rows bigint")

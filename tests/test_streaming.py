@@ -3,11 +3,14 @@
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
+from latebird.models.store import current_version
 from latebird.record import FEATURES, FLIGHT_KEY, LABEL
 from latebird.sources.deliveries import watch_delivery_folder
+from latebird.sources.partitioned import KeyedTable, PartitionedTable
 from latebird.sources.tables import small_table
 from latebird.streaming import ingest, ingest_sql, monitoring, monitoring_sql, prediction
 from latebird.streaming.feed import drain, once_each, start_appends, stream_table
@@ -152,13 +155,51 @@ def test_a_late_outcome_replaces_the_match_of_the_day_before(spark, tmp_path):
         assert_same_rows(result.select("n_predictions", "n_matched", "bias"), expected)
 
 
+def test_taking_back_a_wild_outcome_leaves_the_other_errors_exact(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", flights=random_flights(20, arrdelay=0))
+    both = [report(n, "departed", 0, flightnum=n) for n in (1, 2)]
+    both += [report(3, "closed", 99, flightnum=1, arrdelay=2**31 - 1), report(4, "closed", 99, flightnum=2, arrdelay=7)]
+    for arrivals in (both, [report(5, "closed", 90, flightnum=1, arrdelay=1)]):
+        add_file(data_dir, "flight_reports", arrivals)
+        result = prediction.stream_prediction_error(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(result.drop("report_date"), [(2, 2, 5.0, 4.0)])
+
+
+@pytest.mark.parametrize(
+    "job, closed", [(ingest.stream_current_flights, "n_reports - 1"), (prediction.stream_prediction_error, "n_matched")]
+)
+def test_ten_late_reports_write_about_ten_rows(spark, tmp_path, job, closed):
+    def stored_files() -> set:
+        return set(tmp_path.glob("output/**/*.parquet"))
+
+    take_offs = [report(n, "departed", n % 4000, flightnum=n, dayofmonth=1 + n % 3) for n in range(5000)]
+    data_dir = write_tables(tmp_path / "data", flights=random_flights(20), flight_reports=take_offs)
+    job(spark, data_dir, str(tmp_path / "output"))
+    before = stored_files()
+    late = [take_off | {"report_id": -1 - take_off["report_id"], "stage": "closed"} for take_off in take_offs[::500]]
+    add_file(data_dir, "flight_reports", late)
+    assert job(spark, data_dir, str(tmp_path / "output")).selectExpr(f"sum({closed})").first()[0] == 10
+    assert 10 <= sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= 30
+
+
+def test_a_keyed_table_stays_right_through_compactions_and_repeated_batches(spark, tmp_path):
+    schema, expected = "key int, value int, day int", {}
+    table = KeyedTable(PartitionedTable(spark, str(tmp_path / "table"), schema, "day"), ["key"], ring_size=3)
+    for batch_id in (0, 1, 2, 2, 3, 3, 4, 5, 6):
+        changes = {key: batch_id for key in (batch_id, 100 + batch_id % 2, 200 + batch_id % 4)}
+        table.upsert(small_table(spark, [(key, value, key % 3) for key, value in changes.items()], schema), batch_id)
+        expected |= changes
+        assert_same_rows(table.rows(), expected.items())
+    assert len(list(tmp_path.glob("table.recent/*"))) == 3
+
+
 def test_refitting_ends_with_the_model_of_a_full_retraining(spark, run_in_parts, data_dir, tmp_path):
     closed = [row for row in flown_reports(data_dir, "closed") if None not in map(row.get, [*FEATURES, LABEL])]
     rows = sql_model_rows(data_dir) + closed
     expected = [(term, weight, len(rows)) for term, weight in zip(["intercept", *FEATURES], fit(rows))]
     assert_same_rows(run_in_parts(prediction.stream_refit_linear, data_dir), expected)
     ones = small_table(spark, [(1, 1, 1, 1)], ", ".join(f"{name} int" for name in FEATURES))
-    saved = PipelineModel.load(str(tmp_path / "output/model"))
+    saved = PipelineModel.load(current_version(spark, str(tmp_path / "output/model")))
     assert saved.transform(ones).first().prediction == pytest.approx(fit(rows).sum())
 
 
