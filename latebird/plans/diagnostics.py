@@ -106,4 +106,5 @@ def late_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the waiting departures has moved from the rows that the models learnt from."""
     departures = airborne(read_table(spark, data_dir, "departures")).where(all_known(FEATURES))
-    return distribution_distances(model_rows(read_table(spark, data_dir, "flights")), departures, FEATURES)
+    training = model_rows(read_table(spark, data_dir, "flights")).where(F.isnotnull(FOLD))
+    return distribution_distances(training, departures, FEATURES)

@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from latebird.plans import diagnostics, validation
+from latebird.plans import diagnostics, training, validation
 from latebird.plans.explanation import CANDIDATE_FEATURES
 from latebird.plans.preparation_sql import COMPLETED
 from latebird.record import FEATURES
+from latebird.sources.tables import read_table
 from tests.samples import random_flights, write_tables
 from tests.support import (
     assert_same_rows,
@@ -18,7 +19,6 @@ from tests.support import (
     least_squares_rmse,
     residuals,
     root_mean_square,
-    sql_model_rows,
     sql_rows,
     table_rows,
     typed_row,
@@ -87,7 +87,7 @@ def test_alerts_are_counted_on_test_rows(spark, dirty, split):
 def test_feature_shift_is_the_widest_gap_between_two_distributions(spark, any_data_dir):
     typed = [row | {"taxiout": row["taxiout"] or 0} for row in map(typed_row, table_rows(any_data_dir, "departures"))]
     departures = [row for row in typed if row["cancelled"] == 0 and None not in map(row.get, FEATURES)]
-    history, expected = sql_model_rows(any_data_dir), []
+    history, expected = validation.holdout_predictions(spark, any_data_dir).where("subset = 'train'").collect(), []
     for name in FEATURES:
         old, new = (np.sort([row[name] for row in rows]) for rows in (history, departures))
         figures = [None] * 3
@@ -97,3 +97,8 @@ def test_feature_shift_is_the_widest_gap_between_two_distributions(spark, any_da
             figures = [old.mean(), new.mean(), abs(gaps).max()]
         expected.append((name, len(old), len(new), *figures))
     assert_same_rows(diagnostics.departure_feature_shift(spark, any_data_dir), expected)
+
+
+def test_feature_shift_starts_from_as_many_rows_as_the_linear_run_trains_on(spark, dirty, tmp_path):
+    report = training.train(read_table(spark, dirty, "flights"), "linear_regression", str(tmp_path))
+    assert {row.n_old for row in diagnostics.departure_feature_shift(spark, dirty).collect()} == {report.first().n_train}
