@@ -16,7 +16,7 @@ from latebird.errors import RefusedInput
 from latebird.models.algorithms import DEEP_GRID, TREE_GRID, algorithm_name
 from latebird.plans.exploration import explore
 from latebird.plans.intake import check_files
-from latebird.plans.preparation import prepare_csv, write_prepared_csv
+from latebird.plans.preparation import is_prepared_csv, prepare_csv, read_any_prepared_csv, write_prepared_csv
 from latebird.plans.scoring import saved_algorithms, score
 from latebird.plans.training import FEATURE_SETS, train_from_csv, train_from_delivery
 from latebird.record import FEATURES, REQUIRED
@@ -76,8 +76,10 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Prepare a CSV and write the numbers behind the exploratory charts."""
+    """Prepare a CSV, unless it is prepared already, and write the numbers behind the exploratory charts."""
     check_csv_path(spark, args.file)
+    if is_prepared_csv(spark, args.file):
+        return explore(read_any_prepared_csv(spark, args.file, args.multiline), None, args.output)
     raw = read_text_csv(spark, args.file, required=REQUIRED, multiline=args.multiline)
     return explore(write_prepared_csv(raw, args.output), raw, args.output)
 

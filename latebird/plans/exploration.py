@@ -14,19 +14,20 @@ from latebird.operators.correlation import (
 from latebird.operators.group_stats import means_by_factor, scatter_bins
 from latebird.operators.profiling import distinct_counts
 from latebird.operators.quantiles import box_statistics
-from latebird.operators.sampling import exact_sample
 from latebird.plans.delays import BIN_WIDTHS, FACTORS, MEASURES, SCATTER_CHARTS, with_chart_columns
 from latebird.plans.preparation import SAMPLE_FRACTION, SAMPLE_SEED, typed_records, write_prepared_csv
 from latebird.record import DESCRIPTIVE_NUMBERS, LABEL
 from latebird.session import concurrently
-from latebird.sources.storage import output_folder, write_table
+from latebird.sources.storage import output_folder, scratch_scope, write_table
 from latebird.sources.tables import read_table
 
 
-def explore(prepared: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
+@scratch_scope()
+def explore(prepared: DataFrame, raw: DataFrame | None, folder: str) -> DataFrame:
     """Write one table per finding to ``folder`` and return the mean delays by factor.
 
-    ``raw`` holds the records before preparation; a sample of them shows whether preparing changed what
+    Each row is drawn by itself, without a shuffle; the same files and settings give the same sample. ``raw`` holds
+    the records before preparation, if they are at hand. A sample of them shows whether preparing changed what
     correlates with arrival delay.
     """
     spark = prepared.sparkSession
@@ -35,10 +36,11 @@ def explore(prepared: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
         return write_table(table, f"{folder}/{name}")
 
     def write_sample() -> DataFrame:
-        return write("sample", exact_sample(prepared, SAMPLE_FRACTION, SAMPLE_SEED))
+        return write("sample", prepared.sample(SAMPLE_FRACTION, SAMPLE_SEED))
 
-    def correlate_unprepared() -> DataFrame:
-        # This sample is only summed up, so an exact size is not worth a shuffle.
+    def correlate_unprepared() -> DataFrame | None:
+        if raw is None:
+            return None
         unprepared = typed_records(raw.select(*DESCRIPTIVE_NUMBERS).sample(SAMPLE_FRACTION, SAMPLE_SEED))
         return target_correlations(unprepared, DESCRIPTIVE_NUMBERS, LABEL)
 
@@ -50,7 +52,8 @@ def explore(prepared: DataFrame, raw: DataFrame, folder: str) -> DataFrame:
         with_label = against_target(matrix, DESCRIPTIVE_NUMBERS, LABEL)
         write("correlation_matrix", matrix.coalesce(1))
         write("correlation_ranking", rank_correlations(with_label, len(DESCRIPTIVE_NUMBERS)))
-        write("correlation_comparison", compare_correlations(with_label, full).coalesce(1))
+        if full is not None:
+            write("correlation_comparison", compare_correlations(with_label, full).coalesce(1))
 
     means, *_ = concurrently(
         spark,

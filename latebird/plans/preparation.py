@@ -10,9 +10,9 @@ from latebird.operators.cleaning import fill_with_mode, split_by_type, typed
 from latebird.operators.profiling import column_figures
 from latebird.operators.sampling import exact_sample
 from latebird.plans.processing import IS_COMPLETED
-from latebird.record import CODES, DESCRIPTIVE, DESCRIPTIVE_CODES, FLIGHT_KEY, NUMBERS, REQUIRED, typed_schema
+from latebird.record import CODES, DESCRIPTIVE, DESCRIPTIVE_CODES, FLIGHT_KEY, LABEL, NUMBERS, REQUIRED, typed_schema
 from latebird.session import concurrently
-from latebird.sources.csv_files import check_csv_path, read_text_csv, read_written_csv, write_csv
+from latebird.sources.csv_files import check_csv_path, header_names, read_text_csv, read_written_csv, write_csv
 from latebird.sources.storage import output_folder, write_table
 from latebird.sources.tables import read_table
 
@@ -62,6 +62,18 @@ def read_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_written_csv(spark, f"{folder}/prepared.csv", PREPARED_SCHEMA)
 
 
+def is_prepared_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV has the departure timestamps and no longer says which flights were cancelled."""
+    names = header_names(spark, path)
+    return TIMESTAMPS.keys() <= names and "cancelled" not in names
+
+
+def read_any_prepared_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A prepared CSV file or folder, read by its header. A cell that does not fit its type is null."""
+    text = read_text_csv(spark, path, [*DESCRIPTIVE, *TIMESTAMPS], required=[LABEL], multiline=multiline)
+    return typed_records(text).withColumns({name: text[name].try_cast("timestamp_ntz") for name in TIMESTAMPS})
+
+
 def write_prepared_csv(raw: DataFrame, folder: str) -> DataFrame:
     """Prepare raw records as ``folder/prepared.csv``, replacing an earlier one, and return them as written."""
     write_csv(prepare(raw), f"{folder}/prepared.csv", timestampNTZFormat="yyyy-MM-dd HH:mm:ss")

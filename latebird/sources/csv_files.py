@@ -28,6 +28,11 @@ def check_csv_path(spark: SparkSession, path: str) -> None:
         raise RefusedInput("empty_file", path)
 
 
+def header_names(spark: SparkSession, path: str) -> set[str]:
+    """The column names of a CSV, in lower case."""
+    return {name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns}
+
+
 def read_text_csv(
     spark: SparkSession,
     path: str,
@@ -75,4 +80,5 @@ def write_csv(df: DataFrame, path: str, bzip2: bool = False, **formats: str) ->
 def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A header or value that does not fit the schema is an error."""
     options = {**_DIALECT, "lineSep": "\n", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    # A glob lists the parts in the order of their numbers, which a seeded sample of them relies on.
+    return spark.read.schema(schema).options(**options).csv(f"{path}/part-*")

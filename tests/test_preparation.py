@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from latebird.operators.correlation import target_correlations
+from latebird.operators.quantiles import box_statistics
 from latebird.plans import delays, exploration, features, preparation, processing, profiles, quality
 from latebird.plans.preparation_sql import COMPLETED, PREPARED_FLIGHTS, TYPED_FLIGHTS
 from latebird.plans.processing_sql import PROCESSED_FLIGHTS
 from latebird.record import DESCRIPTIVE_CODES, DESCRIPTIVE_NUMBERS, FEATURES, PERMITTED
-from tests.samples import csv_bytes, write_tables
+from tests.samples import csv_bytes, flight, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, group, sql_model_rows, sql_rows, table_rows, typed_row
 
 
@@ -148,7 +150,7 @@ def test_every_table_of_the_exploration_describes_the_same_sample(spark, dirty,
     assert_same_rows(means, first_run)
 
     prepared, sample = sql_rows(dirty, PREPARED_FLIGHTS), stored("sample").drop("depts", "csrdepts").toPandas()
-    assert len(sample) == round(9 * len(prepared) / 10)
+    assert abs(len(sample) - 0.9 * len(prepared)) <= math.sqrt(len(prepared))
     assert Counter(map(tuple, stored("sample").collect())) <= Counter(tuple(row.values()) for row in prepared)
 
     assert {row.factor for row in first_run} == {*delays.FACTORS, "carrier_weekday"}
@@ -165,3 +167,33 @@ def test_every_table_of_the_exploration_describes_the_same_sample(spark, dirty,
     assert stored("column_counts").agg(F.count("*"), F.max("n_known")).first() == (19, len(sample))
     assert stored("box_by_weekday").agg(F.sum("n")).first()[0] == sample.dayofweek.count()
     assert stored("scatter_bins").where("x_name = 'depdelay'").agg(F.sum("n")).first()[0] == sample.depdelay.count()
+
+
+def test_the_explored_sample_is_fair_to_every_large_group_and_to_copies(spark, data_dir):
+    sampled = {row[:3]: row for row in exploration.explore_delays_job(spark, data_dir).collect()}
+    large = delays.delay_by_factor(spark, data_dir).where("n >= 1000").collect()
+    assert large
+    for row in large:
+        assert abs(sampled[row[:3]].n - 0.9 * row.n) <= 2 * math.sqrt(row.n)
+        assert abs(sampled[row[:3]].mean - row.mean) <= 3 * row.std_error
+
+
+def test_explorations_agree_on_a_csv_of_many_equally_long_parts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, n_files=8, flights=[flight(arrdelay=delay) for delay in range(100, 900)])
+    first, second = (exploration.explore_delays_job(spark, data_dir, str(tmp_path / run)) for run in "ab")
+    assert len(list(tmp_path.glob("a/prepared.csv/part-*"))) > 1
+    assert_same_rows(first, second)
+
+
+def test_the_residual_delay_has_boxes_and_correlations(spark, tmp_path):
+    data_dir = write_tables(tmp_path, flights=[flight(arrdelay=0, depdelay=delay) for delay in (1, 2, 3, 4, -(2**31))])
+    flights = delays.with_residual_delay(preparation.completed_flights(spark, data_dir))
+    assert box_statistics(flights, "resdelay", ["dayofweek"]).collect() == [(4, 5, -3, -2, -1, -4, -1, 0, 1)]
+    assert_same_rows(target_correlations(flights, ["depdelay"], "resdelay"), [("depdelay", 5, -1.0)])
+
+
+def test_values_may_span_lines_on_request(spark, tmp_path):
+    remarks = ["two\nlines", 'a "quote"\n\n,', "plain"]
+    (tmp_path / "flights.csv").write_bytes(csv_bytes([flight(tailnum=text, taxiout="7\n") for text in remarks]))
+    prepared = preparation.prepare_csv(spark, str(tmp_path / "flights.csv"), str(tmp_path), multiline=True)
+    assert_same_rows(prepared.select("tailnum", "taxiout"), [(text, 7) for text in remarks])
