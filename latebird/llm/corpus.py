@@ -34,10 +34,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("row_key")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects, without running anything; huge if it has no idea."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split between the cores; a larger one stays where it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     n_tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return df.repartition(n_tasks) if n_tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else df
 

@@ -9,21 +9,24 @@ and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Op
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.llm.corpus import row_key, spread, whole_text
+from latebird.llm.corpus import estimated_bytes, row_key, spread, whole_text
 from latebird.operators.joins import lookup
-from latebird.sources.storage import materialize
+from latebird.sources.storage import materialize, materialize_steps
 
-# Tokens are counted in this many hashed slots of a byte each. Sharing a slot can cost time, never a match.
-RARITY_SLOTS = 1 << 20
+# Tokens are counted in hashed slots, which every task holds. Sharing a slot can cost time, never a match.
+_INPUT_BYTES_PER_SLOT = 1 << 10
+_MIN_SLOTS, _MAX_SLOTS = 1 << 16, 1 << 22
 
-# So many lines that end their prefixes alike are first compared with the earliest of them.
-CROWD_LINES = 4
+# So many lines whose prefixes end alike are a crowd. They are first compared with a few of its earliest lines.
+_CROWD_LINES = 8
+_WITNESSES = 16
 
-_SLOTS_PER_ROW = 1 << 10
 _OTHER_BLANKS = "\t\v\f\r"
 
 
@@ -53,82 +56,105 @@ class _Bounds:
         lengths = f"least(a.size, b.size) * 100 >= greatest(a.size, b.size) * {self.percent}"
         return f"{lengths} AND {self.overlap_suffices('(a.size + b.size - bit_count(a.bitmap ^ b.bitmap)) DIV 2')}"
 
+    def match(self) -> str:
+        """The verification, on the tokens of two lines."""
+        shared = "array_remove(array_intersect(split(a.line, ' '), split(b.line, ' ')), '')"
+        return self.overlap_suffices(f"bigint(size({shared}))")
+
     def enough_tokens_left(self) -> str:
         """The positional filter."""
         left = "least(a.size - a.position, b.size - b.position)"
         return self.overlap_suffices(f"{left} + {self.spare('least(a.size, b.size)')}")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line``, with every kind of blank as a space, and its ``place``, which orders the lines."""
-    text = F.col("text")
-    for blank in _OTHER_BLANKS:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    exploded = docs.select(row_key(), "text").select("row_key", F.posexplode(F.split(text, "\n")).alias("no", "line"))
-    return exploded.select(F.struct("row_key", "no").alias("place"), "line")
+def _spaced(text: Column) -> Column:
+    """The text with every kind of blank as a space."""
+    has_other_blanks = reduce(or_, map(text.contains, _OTHER_BLANKS))
+    return F.when(has_other_blanks, F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")).otherwise(text)
 
 
-def _rarity_table(lines: DataFrame) -> bytes:
-    """For each slot, the logarithm of how often its tokens occur in all the lines."""
-    slots = lines.select(F.explode(F.split("line", " ")).alias("token")).selectExpr(
-        f"int(xxhash64(token) & {RARITY_SLOTS - 1}) AS slot"
-    )
-    levels = slots.groupBy("slot").agg(F.expr("least(int(3 * log2(count(*))), 127) AS level"))
-    rows = levels.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW}")).agg(
-        F.expr("sort_array(collect_list(struct(slot, level))) AS used")
+def _rarities(docs: DataFrame, n_slots: int) -> Column:
+    """One array with a byte for each slot: the logarithm of how often its tokens occur between spaces."""
+    counts = (
+        docs.select(F.explode(F.split("text", "\n")).alias("line"))
+        .select(F.explode(F.split("line", " ")).alias("token"))
+        .groupBy(F.expr(f"hash(token) & {n_slots - 1} AS id"))
+        .count()
     )
-    gap = "repeat(char(0), cell.slot - coalesce(get(used, i - 1).slot + 1, cell.slot))"
-    run = f"binary(array_join(transform(used, (cell, i) -> {gap} || char(cell.level)), ''))"
-    table = bytearray(RARITY_SLOTS)
-    for first_slot, cells in rows.selectExpr("used[0].slot", run).collect():
-        table[first_slot : first_slot + len(cells)] = cells
-    return bytes(table)
+    level = "tinyint(least(3 * log2(coalesce(count, 1)), 127)) AS level"
+    every_slot = docs.sparkSession.range(n_slots).selectExpr("int(id) AS id").join(counts, "id", "left")
+    return materialize(every_slot.selectExpr(f"sort_array(collect_list(struct(id, {level}))).level AS levels")).scalar()
 
 
-def _token_sets(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+def _token_sets(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """Each different non-empty set of tokens: ``id, size, bitmap, prefix`` and the first ``place`` that has it."""
-    table = F.lit(_rarity_table(lines))
-
-    def rare_first(token: Column) -> Column:
-        level = F.ascii(F.substring(table, token.bitwiseAND(RARITY_SLOTS - 1).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
-
-    hashes = "array_distinct(array_remove(transform(split(line, ' '), token -> xxhash64(token)), xxhash64('')))"
-    ordered = lines.where("trim(line) != ''").select(
-        "place", F.sort_array(F.transform(F.expr(hashes), rare_first)).alias("tokens")
+    n_slots = min(max(1 << (estimated_bytes(docs) // _INPUT_BYTES_PER_SLOT).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
+    docs = spread(docs)
+    rare_first = f"shiftleft(bigint(rarities[hash(token) & {n_slots - 1}]), 56) | shiftrightunsigned(xxhash64(token), 8)"
+    keys = f"transform(split(line, ' '), token -> if(token = '', -1L, coalesce({rare_first}, 0L)))"
+    described = (
+        docs.select(row_key(), "text")
+        .select("row_key", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("no", "line"))
+        .withColumn("rarities", _rarities(docs, n_slots))
+        # The array is used once here, so Spark merges the two projections and never copies it into a row.
+        .selectExpr("struct(row_key, no) AS place", f"sort_array(array_except({keys}, array(-1L))) AS tokens")
+        .withColumn("size", F.size("tokens").cast("long"))
+        .selectExpr(
+            "place",
+            "size",
+            "xxhash64(tokens) AS content",
+            "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, token & 63)) AS bitmap",
+            f"transform(slice(tokens, 1, int({bounds.probing_prefix('size')})), token -> hash(token)) AS prefix",
+        )
+        .groupBy("content", "bitmap")
+        .agg(F.min(F.struct("place", "size", "prefix")).alias("first"))
     )
-    prefix = f"slice(tokens, 1, int({bounds.probing_prefix('bigint(size(tokens))')}))"
-    described = ordered.selectExpr(
-        "place",
-        "xxhash64(tokens) AS content",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap",
-        "bigint(size(tokens)) AS size",
-        f"transform({prefix}, token -> hash(token)) AS prefix",
+    return described.select(F.monotonically_increasing_id().alias("id"), "bitmap", "first.*").where("size > 0")
+
+
+def _with_text(ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, place, size, bitmap, line`` of some sets, whose lines are read again from the documents."""
+    chosen = lookup(sets, materialize(ids.distinct()), ["id"], "left_semi")
+    wanted = chosen.groupBy("place.row_key").agg(F.expr("collect_list(struct(id, place.no, size, bitmap)) AS wanted"))
+    fields = "struct(set.id, struct(row_key, set.no) AS place, set.size, set.bitmap, lines[set.no] AS line)"
+    return materialize(
+        lookup(docs.select(row_key(), "text"), materialize(wanted), ["row_key"], "inner")
+        # As a generator's output, the text is split once rather than once for each of its wanted lines.
+        .select("row_key", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .selectExpr(f"inline(transform(wanted, set -> {fields}))")
+        .dropDuplicates(["id"])
+        .withColumn("line", _spaced(F.col("line")))
     )
-    different = described.groupBy("content", "bitmap", "size", "prefix").agg(F.min("place").alias("place"))
-    return different.select(F.monotonically_increasing_id().alias("id"), "size", "bitmap", "prefix", "place")
 
 
-def _crowd_pairs(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Pair each line of a crowd of near copies with an earlier one, which spares pairing them with each other."""
-    ends = ("size(prefix) - 1", "size(prefix) * 2 DIV 3")
+def _matches_in_crowds(sets: DataFrame, docs: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``id`` of each line that matches a witness of its crowd. That spares pairing near copies with each other."""
+    ends = ("size(prefix) - 1", "size(prefix) * 3 DIV 4 - 1")
     marks = ", ".join(f"xxhash64(slice(prefix, int(greatest({end}, 1)), 2))" for end in ends)
-    marked = sets.selectExpr(f"explode(array_distinct(array({marks}))) AS mark", "struct(place, id, size, bitmap) AS a")
-    crowded = materialize(marked.groupBy("mark").count().where(F.col("count") >= CROWD_LINES).select("mark"))
+    marked = sets.selectExpr("id", f"explode(array_distinct(array({marks}))) AS mark")
+    crowded = materialize(marked.groupBy("mark").count().where(F.col("count") >= _CROWD_LINES).select("mark"))
     members = materialize(lookup(marked, crowded, ["mark"], "left_semi"))
-    earliest = materialize(members.groupBy("mark", "a.size").agg(F.min("a").alias("b")))
-    pairs = members.withColumn("size", F.col("a.size")).join(earliest, ["mark", "size"])
-    return pairs.where(f"a.id != b.id AND {bounds.may_match()}").selectExpr("a.id AS one", "b.id AS other").distinct()
+    lines = materialize(members.join(_with_text(members.select("id"), sets, docs), "id"))
+    earliest = F.min(F.struct("place", "size", "bitmap", "line")).alias("earliest")
+    witnesses = lines.groupBy("mark", F.pmod(F.hash("id"), _WITNESSES)).agg(earliest).select("mark", "earliest.*")
+    condition = F.expr(f"a.mark = b.mark AND a.place > b.place AND {bounds.may_match()} AND {bounds.match()}")
+    return lines.alias("a").join(materialize(witnesses).alias("b"), condition, "left_semi").select("id").distinct()
 
 
-def _postings(sets: DataFrame, length: str = "size(prefix)") -> DataFrame:
-    tokens = f"posexplode(slice(prefix, 1, int({length}))) AS (position, token)"
-    return sets.selectExpr("id", "size", "bitmap", "place", tokens)
+def _candidate_pairs(sets: DataFrame, removed: DataFrame, bounds: _Bounds) -> DataFrame:
+    """``one, other`` for every pair that passes the filters, unless its later line is ``removed`` already.
 
-
-def _prefix_pairs(probes: DataFrame, index: DataFrame, order: str, bounds: _Bounds) -> DataFrame:
-    """The pairs of postings' sets, in the given order, that pass every filter."""
-    condition = f"a.token = b.token AND ({order}) AND {bounds.may_match()} AND {bounds.enough_tokens_left()}"
+    A set probes for those that are no larger, of which a shorter prefix is enough. A removed set does not probe, so
+    it is indexed in full and answers later documents of any size.
+    """
+    flagged = lookup(sets, removed.withColumn("is_removed", F.lit(True)), ["id"])
+    known, doc = ("id", "size", "bitmap"), f"coalesce(place.row_key.doc_id, {-(2**63)})"
+    indexed = f"if(is_removed, prefix, slice(prefix, 1, int({bounds.indexing_prefix('size')})))"
+    postings = "posexplode({}) AS (position, token)"
+    probes = flagged.where("is_removed IS NULL").selectExpr(*known, f"{doc} AS doc", postings.format("prefix"))
+    index = flagged.selectExpr(*known, f"if(is_removed, {doc}, NULL) AS doc", postings.format(indexed))
+    in_order = "if(b.doc IS NULL, a.size > b.size OR a.size = b.size AND a.id > b.id, a.doc >= b.doc)"
+    condition = f"a.token = b.token AND {bounds.may_match()} AND {in_order} AND {bounds.enough_tokens_left()}"
     return (
         probes.alias("a")
         .join(index.alias("b"), F.expr(condition))
@@ -140,40 +166,27 @@ def _prefix_pairs(probes: DataFrame, index: DataFrame, order: str, bounds: _Boun
     )
 
 
-def _remaining_pairs(sets: DataFrame, removed: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Every candidate pair whose later line is not ``removed`` already."""
-    undecided = lookup(sets, removed, ["id"], "left_anti")
-    among_undecided = _prefix_pairs(
-        _postings(undecided),
-        _postings(undecided, bounds.indexing_prefix("size")),
-        "a.size > b.size OR a.size = b.size AND a.id > b.id",
-        bounds,
-    )
-    gone = materialize(_postings(lookup(sets, removed, ["id"], "left_semi")))
-    near_gone = lookup(_postings(undecided), gone.select("token").distinct(), ["token"], "left_semi")
-    return among_undecided.union(_prefix_pairs(near_gone, gone, "a.place > b.place", bounds))
-
-
 def _later_matches(pairs: DataFrame, sets: DataFrame, docs: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The ``id`` of the later set of each pair whose tokens, read again from the documents, are similar enough."""
+    """The ``id`` of the later line of each pair that really matches."""
     pairs = materialize(pairs)
-    ids = materialize(pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct())
-    places = materialize(lookup(sets.select("id", "place"), ids, ["id"], "left_semi"))
-    their_docs = lookup(docs.select(row_key(), "*"), places.select("place.row_key").distinct(), ["row_key"], "left_semi")
-    lines = materialize(lookup(_lines(their_docs), places, ["place"], "inner").dropDuplicates(["id"]))
-    sides = lines.selectExpr("id", "struct(place, line) AS side")
-    paired = pairs.join(sides.toDF("one", "a"), "one").join(sides.toDF("other", "b"), "other")
-    tokens = "array_distinct(array_remove(split({0}.line, ' '), '')) AS {0}_tokens"
-    sized = "struct({0}.place, bigint(size({0}_tokens)) AS size) AS {0}"
+    lines = _with_text(pairs.select(F.explode(F.array("one", "other")).alias("id")), sets, docs)
     return (
-        paired.selectExpr("*", *map(tokens.format, "ab"))
-        .selectExpr("one", "other", *map(sized.format, "ab"), "size(array_intersect(a_tokens, b_tokens)) AS shared")
-        .where(bounds.overlap_suffices("bigint(shared)"))
+        pairs.join(lines.alias("a"), F.expr("one = a.id"))
+        .join(lines.alias("b"), F.expr(f"other = b.id AND {bounds.match()}"))
         .selectExpr("if(a.place > b.place, one, other) AS id")
         .distinct()
     )
 
 
+def _kept_lines(docs: DataFrame, bounds: _Bounds) -> DataFrame:
+    """For each ``row_key``, the numbers of the lines with tokens that match no earlier line."""
+    spark, sets = docs.sparkSession, materialize(_token_sets(docs, bounds))
+    crowded = materialize_steps(spark, lambda: _matches_in_crowds(sets, docs, bounds))
+    others = materialize(_later_matches(_candidate_pairs(sets, crowded, bounds), sets, docs, bounds))
+    originals = lookup(sets.select("id", "place.*"), crowded.union(others), ["id"], "left_anti")
+    return originals.groupBy("row_key").agg(F.collect_list("no").alias("kept"))
+
+
 def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """For each row of ``(doc_id, text)``: ``doc_id, text, n_lines, n_removed``, without the lines seen before.
 
@@ -185,18 +198,14 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    bounds, docs = _Bounds(min_percent), docs.select("doc_id", whole_text())
-    sets = materialize(_token_sets(_lines(spread(docs)), bounds))
-    in_crowds = materialize(_later_matches(_crowd_pairs(sets, bounds), sets, docs, bounds))
-    others = materialize(_later_matches(_remaining_pairs(sets, in_crowds, bounds), sets, docs, bounds))
-    originals = lookup(sets.select("id", "place.*"), in_crowds.union(others), ["id"], "left_anti")
-    kept_lines = materialize(originals.groupBy("row_key").agg(F.collect_list("no").alias("kept")))
-    is_blank = rf"lines[no] RLIKE '^[ {_OTHER_BLANKS}]*+\\z'"
-    staying = f"sort_array(concat(coalesce(kept, array()), filter(sequence(0, size(lines) - 1), no -> {is_blank})))"
+    docs = docs.select("doc_id", whole_text())
+    kept_lines = materialize_steps(docs.sparkSession, lambda: _kept_lines(docs, _Bounds(min_percent)))
+    is_blank = f"btrim(lines[no], ' {_OTHER_BLANKS}') = ''"
+    blanks = f"filter(array_except(sequence(0, size(lines) - 1), coalesce(kept, array())), no -> {is_blank})"
     return (
         lookup(docs.select(row_key(), "text"), kept_lines, ["row_key"])
         .select("row_key.doc_id", "kept", F.split("text", "\n").alias("lines"))
-        .withColumn("kept", F.expr(staying))
+        .withColumn("kept", F.expr(f"sort_array(concat(coalesce(kept, array()), {blanks}))"))
         .selectExpr(
             "doc_id",
             r"array_join(transform(kept, no -> lines[no]), '\n') AS text",
