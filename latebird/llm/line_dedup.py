@@ -20,16 +20,21 @@ from latebird.operators.joins import lookup
 from latebird.sources.storage import materialize, materialize_steps
 
 # Tokens are counted in hashed slots, which every task holds. Sharing a slot can cost time, never a match.
-_INPUT_BYTES_PER_SLOT = 1 << 10
-_MIN_SLOTS, _MAX_SLOTS = 1 << 16, 1 << 22
+_INPUT_BYTES_PER_SLOT = 1 << 12
+_MIN_SLOTS, _MAX_SLOTS = 1 << 14, 1 << 22
 
 # So many lines whose prefixes end alike are a crowd. They are first compared with a few of its earliest lines.
-_CROWD_LINES = 8
+_CROWD_LINES = 4
 _WITNESSES = 16
 
 _OTHER_BLANKS = "\t\v\f\r"
 
 
+def _length_class(size: str) -> str:
+    """Sizes within a factor of about 1.5. As part of the join key, it keeps most of a token's lines from meeting."""
+    return f"int(2.5D * ln({size}))"
+
+
 @dataclass(frozen=True)
 class _Bounds:
     """What a Jaccard similarity of ``percent`` demands of two sets, as SQL in whole numbers."""
@@ -48,13 +53,20 @@ class _Bounds:
         """How many leading tokens are sure to meet a similar set that is no smaller."""
         return f"({size} * {100 - self.percent} DIV {100 + self.percent} + 1 + {self.spare(size)})"
 
+    def partner_classes(self) -> str:
+        """The length classes of the sets that can meet an indexed one at its token in ``position``."""
+        smallest = f"if(is_removed, (size * {self.percent} + 99) DIV 100, size)"
+        by_position = f"(size - position + {self.spare('size')}) * {100 + self.percent} DIV {self.percent} - size"
+        largest = f"greatest(least(size * 100 DIV {self.percent}, {by_position}), {smallest})"
+        return f"sequence({_length_class(smallest)}, {_length_class(largest)})"
+
     def overlap_suffices(self, overlap: str) -> str:
         return f"({overlap}) * {100 + self.percent} >= (a.size + b.size) * {self.percent}"
 
     def may_match(self) -> str:
-        """The length filter and the bitmap filter: each bit that differs is a token that only one set has."""
-        lengths = f"least(a.size, b.size) * 100 >= greatest(a.size, b.size) * {self.percent}"
-        return f"{lengths} AND {self.overlap_suffices('(a.size + b.size - bit_count(a.bitmap ^ b.bitmap)) DIV 2')}"
+        """The bitmap filter, in which each bit that differs is a token that only one set has, and the length filter."""
+        bits = f"bit_count(a.bitmap ^ b.bitmap) * {100 + self.percent} <= (a.size + b.size) * {100 - self.percent}"
+        return f"{bits} AND least(a.size, b.size) * 100 >= greatest(a.size, b.size) * {self.percent}"
 
     def match(self) -> str:
         """The verification, on the tokens of two lines."""
@@ -90,14 +102,16 @@ def _token_sets(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """Each different non-empty set of tokens: ``id, size, bitmap, prefix`` and the first ``place`` that has it."""
     n_slots = min(max(1 << (estimated_bytes(docs) // _INPUT_BYTES_PER_SLOT).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
     docs = spread(docs)
-    rare_first = f"shiftleft(bigint(rarities[hash(token) & {n_slots - 1}]), 56) | shiftrightunsigned(xxhash64(token), 8)"
-    keys = f"transform(split(line, ' '), token -> if(token = '', -1L, coalesce({rare_first}, 0L)))"
+    # Of the tokens that share a slot's count, the longer ones tend to be the rarer.
+    rarity = f"shiftleft(bigint(rarities[hash(token) & {n_slots - 1}] - octet_length(token)), 56)"
+    # Without nulls, Spark sorts the keys as plain numbers.
+    rare_first = f"transform(words, token -> coalesce({rarity} | shiftrightunsigned(xxhash64(token), 8), 0L))"
     described = (
         docs.select(row_key(), "text")
         .select("row_key", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("no", "line"))
-        .withColumn("rarities", _rarities(docs, n_slots))
+        .withColumns({"words": F.array_remove(F.split("line", " "), ""), "rarities": _rarities(docs, n_slots)})
         # The array is used once here, so Spark merges the two projections and never copies it into a row.
-        .selectExpr("struct(row_key, no) AS place", f"sort_array(array_except({keys}, array(-1L))) AS tokens")
+        .selectExpr("struct(row_key, no) AS place", f"sort_array(array_distinct({rare_first})) AS tokens")
         .withColumn("size", F.size("tokens").cast("long"))
         .selectExpr(
             "place",
@@ -129,8 +143,8 @@ def _with_text(ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _matches_in_crowds(sets: DataFrame, docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """The ``id`` of each line that matches a witness of its crowd. That spares pairing near copies with each other."""
-    ends = ("size(prefix) - 1", "size(prefix) * 3 DIV 4 - 1")
-    marks = ", ".join(f"xxhash64(slice(prefix, int(greatest({end}, 1)), 2))" for end in ends)
+    ends = ("size(prefix) - 1", "int((size(prefix) - 1) * 0.7D)")
+    marks = ", ".join(f"xxhash64(get(prefix, {end} - 1), prefix[{end}])" for end in ends)
     marked = sets.selectExpr("id", f"explode(array_distinct(array({marks}))) AS mark")
     crowded = materialize(marked.groupBy("mark").count().where(F.col("count") >= _CROWD_LINES).select("mark"))
     members = materialize(lookup(marked, crowded, ["mark"], "left_semi"))
@@ -148,16 +162,25 @@ def _candidate_pairs(sets: DataFrame, removed: DataFrame, bounds: _Bounds) -> Da
     it is indexed in full and answers later documents of any size.
     """
     flagged = lookup(sets, removed.withColumn("is_removed", F.lit(True)), ["id"])
-    known, doc = ("id", "size", "bitmap"), f"coalesce(place.row_key.doc_id, {-(2**63)})"
+    doc = f"coalesce(place.row_key.doc_id, {-(2**63)})"
+    probes = (
+        flagged.where("is_removed IS NULL")
+        .selectExpr("*", f"{doc} AS doc", f"{_length_class('size')} AS class")
+        .selectExpr("*", "posexplode(prefix) AS (position, token)")
+    )
     indexed = f"if(is_removed, prefix, slice(prefix, 1, int({bounds.indexing_prefix('size')})))"
-    postings = "posexplode({}) AS (position, token)"
-    probes = flagged.where("is_removed IS NULL").selectExpr(*known, f"{doc} AS doc", postings.format("prefix"))
-    index = flagged.selectExpr(*known, f"if(is_removed, {doc}, NULL) AS doc", postings.format(indexed))
+    index = (
+        flagged.selectExpr("*", f"if(is_removed, {doc}, NULL) AS doc")
+        .selectExpr("*", f"posexplode({indexed}) AS (position, token)")
+        .selectExpr("*", f"explode({bounds.partner_classes()}) AS class")
+    )
+    posting = "id", "size", "bitmap", "doc", "position", "hash(token, class) AS key"
     in_order = "if(b.doc IS NULL, a.size > b.size OR a.size = b.size AND a.id > b.id, a.doc >= b.doc)"
-    condition = f"a.token = b.token AND {bounds.may_match()} AND {in_order} AND {bounds.enough_tokens_left()}"
+    condition = f"a.key = b.key AND {bounds.may_match()} AND {in_order} AND {bounds.enough_tokens_left()}"
     return (
-        probes.alias("a")
-        .join(index.alias("b"), F.expr(condition))
+        probes.selectExpr(*posting)
+        .alias("a")
+        .join(index.selectExpr(*posting).alias("b"), F.expr(condition))
         .selectExpr("a.id AS one", "b.id AS other", f"{bounds.spare('least(a.size, b.size)')} AS spare")
         .groupBy("one", "other", "spare")
         .count()
@@ -184,7 +207,8 @@ def _kept_lines(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     crowded = materialize_steps(spark, lambda: _matches_in_crowds(sets, docs, bounds))
     others = materialize(_later_matches(_candidate_pairs(sets, crowded, bounds), sets, docs, bounds))
     originals = lookup(sets.select("id", "place.*"), crowded.union(others), ["id"], "left_anti")
-    return originals.groupBy("row_key").agg(F.collect_list("no").alias("kept"))
+    # No two rows are alike, so merging them before the shuffle would only cost a sort.
+    return originals.repartition("row_key").groupBy("row_key").agg(F.collect_list("no").alias("kept"))
 
 
 def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -204,12 +228,12 @@ def dedup_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     blanks = f"filter(array_except(sequence(0, size(lines) - 1), coalesce(kept, array())), no -> {is_blank})"
     return (
         lookup(docs.select(row_key(), "text"), kept_lines, ["row_key"])
-        .select("row_key.doc_id", "kept", F.split("text", "\n").alias("lines"))
+        .select("row_key.doc_id", "text", "kept", F.split("text", "\n").alias("lines"))
         .withColumn("kept", F.expr(f"sort_array(concat(coalesce(kept, array()), {blanks}))"))
         .selectExpr(
             "doc_id",
-            r"array_join(transform(kept, no -> lines[no]), '\n') AS text",
-            "bigint(if(lines = array(''), 0, size(lines))) AS n_lines",
+            r"if(size(kept) = size(lines), text, concat_ws('\n', transform(kept, no -> lines[no]))) AS text",
+            "bigint(if(text = '', 0, size(lines))) AS n_lines",
             "bigint(size(lines) - size(kept)) AS n_removed",
         )
     )
