@@ -30,10 +30,14 @@ class MergeTransducer:
         self._final_outputs: dict[bytes, Tokens] = {b"": ()}
         self._neighbours: dict[Tokens, bool] = {}
 
-    def step(self, state: bytes, byte: int) -> tuple[bytes, Tokens]:
-        """The next state and the tokens emitted on the way. The initial state is empty."""
-        pending = state + _SINGLE_BYTES[byte]
-        return self._arcs.get(pending) or self._compile_arc(pending)
+    def feed(self, state: bytes, data: bytes) -> tuple[bytes, list[int]]:
+        """The state after some more bytes, and the tokens emitted on the way. The initial state is empty."""
+        tokens, known_arc = [], self._arcs.get
+        for byte in data:
+            pending = state + _SINGLE_BYTES[byte]
+            state, emitted = known_arc(pending) or self._compile_arc(pending)
+            tokens += emitted
+        return state, tokens
 
     def finish(self, state: bytes) -> Tokens:
         """The tokens still owed if the input ends in this state."""
@@ -51,16 +55,14 @@ class MergeTransducer:
         """The tokens of one match of the split pattern. A piece that is itself a token is never split."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        state, tokens = b"", []
-        for byte in piece:
-            state, emitted = self.step(state, byte)
-            tokens += emitted
+        state, tokens = self.feed(b"", piece)
         tokens += self.finish(state)
         return tokens
 
     def _compile_arc(self, pending: bytes) -> tuple[bytes, Tokens]:
         if len(self._arcs) >= self._max_arcs:
-            self._arcs, self._final_outputs = {}, {b"": ()}
+            self._arcs.clear()
+            self._final_outputs = {b"": ()}
         live = [self.finish(pending[:start]) for start in range(len(pending)) if pending[start:] in self._token_starts]
         certain = commonprefix(live)
         n_settled = sum([len(self._spelling[token]) for token in certain])

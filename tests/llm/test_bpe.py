@@ -56,7 +56,7 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(ranks, alphabet):
     piece = "".join(random.Random(0).choices(alphabet, k=20_000))
     transducer, state, tokens, longest_wait = MergeTransducer(ranks, max_arcs=500), b"", [], 0
     for byte in piece.encode():
-        state, emitted = transducer.step(state, byte)
+        state, emitted = transducer.feed(state, bytes([byte]))
         tokens += emitted
         longest_wait = max(longest_wait, len(state))
     assert [*tokens, *transducer.finish(state)] == library_encoder(ranks)(piece)
