@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,32 +52,40 @@ def _stream_text(ids: pa.Array, spellings: pa.Array) -> str:
     return "".join([*parts, stream.close()])
 
 
+def _encode(encoder: Broadcast, texts: pa.Array) -> pa.Array:
+    ranges = bounded_ranges(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_CALL)
+    parts = [encoder.value.encode(texts[start:stop]) for start, stop in ranges]
+    return pa.chunked_array(parts, TOKEN_IDS).combine_chunks()
+
+
+def _decode(spellings: Broadcast, rows: pa.Array) -> pa.Array:
+    return pa.array((_stream_text(row.values, spellings.value) if row.is_valid else None for row in rows), pa.string())
+
+
 class BytePairCodec:
     """Encodes and decodes with one vocabulary, which is broadcast once; there are no special tokens."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         tokens = {rank: token for token, rank in ranks.items()}
-        spellings = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._encoder = share(spark, WordCache(_WordEncoder(ranks)))
-        self._spellings = share(spark, spellings)
+        self._spellings = share(spark, pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary()))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as ``array<int>``. A null or empty text has none."""
         encoder = self._encoder
-
-        def token_ids(texts: pa.Array) -> pa.Array:
-            ranges = bounded_ranges(pc.binary_length(texts).to_numpy(), TEXT_BYTES_PER_CALL)
-            parts = [encoder.value.encode(texts[start:stop]) for start, stop in ranges]
-            return pa.chunked_array(parts, TOKEN_IDS).combine_chunks()
-
-        return F.arrow_udf(token_ids, "array<int>")(F.coalesce(text, F.lit("")))
+        return F.arrow_udf(lambda texts: _encode(encoder, texts), "array<int>")(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids; null stays null. Bytes that are not UTF-8 become U+FFFD; unknown ids raise."""
         spellings = self._spellings
+        return F.arrow_udf(lambda rows: _decode(spellings, rows), "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to. It needs one worker per task, not two."""
+        encoder, spellings = self._encoder, self._spellings
 
-        def text_of(rows: pa.Array) -> pa.Array:
-            texts = (_stream_text(row.values, spellings.value) if row.is_valid else None for row in rows)
-            return pa.array(texts, pa.string())
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode(encoder, texts)
+            return pa.StructArray.from_arrays([ids, _decode(spellings, ids)], ["ids", "decoded"])
 
-        return F.arrow_udf(text_of, "string")(ids)
+        return F.arrow_udf(there_and_back, "ids array<int>, decoded string")(F.coalesce(text, F.lit("")))

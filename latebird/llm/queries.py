@@ -57,11 +57,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Encode every document with byte-level BPE, decode it again, and digest the ids and the decoded text."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)))
     docs = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.withColumn("coded", codec.round_trip("text")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
