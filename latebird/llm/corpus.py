@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.operators.joins import lookup
+from latebird.session import apply_defaults
 from latebird.sources.storage import materialize
 
 _SMALL_BYTES_PER_CORE = 4 << 20
@@ -40,7 +41,11 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to be split between the cores; a larger one stays where it is."""
+    """Deal out an input that is too small to be split between the cores; a larger one stays where it is.
+
+    Unless the session says otherwise, Python workers get their rows in batches of 16 MB from now on.
+    """
+    apply_defaults(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20})
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     n_tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return df.repartition(n_tasks) if n_tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else df

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebird.llm.pieces import CONTEXT_TOKENS
-from latebird.sources.storage import materialize
+from latebird.operators.joins import lookup
+from latebird.sources.storage import materialize, materialize_steps
 
 PARTITION_ITEMS = 100_000
 FAN_IN = 16
@@ -101,8 +102,9 @@ def pack(
     items = stored.selectExpr(
         "item", "bigint(piece.length) AS length", "tie_break", f"pmod(xxhash64(item), {n_parts}) AS part"
     )
-    places = _place(items, n_parts, capacity, nearly_full, math.ceil(partition_items / FAN_IN))
-    return stored.join(places, "item").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
+    most_going_up = math.ceil(partition_items / FAN_IN)
+    places = materialize_steps(pieces.sparkSession, lambda: _place(items, n_parts, capacity, nearly_full, most_going_up))
+    return lookup(stored, places, ["item"], "inner").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
