@@ -23,7 +23,7 @@ from latebird.llm import golomb
 from latebird.llm.batches import offsets_of, regroup
 from latebird.llm.corpus import keep_rows, row_key, whole_text
 from latebird.operators.joins import lookup
-from latebird.sources.storage import materialize
+from latebird.sources.storage import materialize, materialize_steps
 
 PRECISION_BITS = 10
 ROWS_PER_OWNER = 2_000_000
@@ -107,7 +107,7 @@ def _verdicts(docs: DataFrame, precision_bits: int, rows_per_owner: int) -> Data
     hashed = digests.selectExpr(
         "coalesce(row_key.doc_id, 0) AS doc_id", "bigint(conv(left(text_sha256, 15), 16, 10)) AS hash"
     )
-    suspects = materialize(suspect_ids(hashed, precision_bits, rows_per_owner))
+    suspects = materialize_steps(docs.sparkSession, lambda: suspect_ids(hashed, precision_bits, rows_per_owner))
     keeper = F.coalesce("keeper", "row_key")
     return lookup(digests, materialize(_verified_groups(docs, suspects)), ["text_sha256"]).select(
         "row_key",

@@ -24,7 +24,7 @@ from latebird.llm.set_sketch import REGISTER, SetSketcher
 from latebird.llm.tiles import Similarity, Tile, words_of
 from latebird.operators.joins import lookup
 from latebird.session import shuffle_partitions
-from latebird.sources.storage import materialize
+from latebird.sources.storage import materialize, materialize_steps
 
 BLOCK_DOCUMENTS = 200
 
@@ -153,7 +153,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block: int) -> DataFrame:
     first_row = F.min(F.struct(F.isnull("row_key.doc_id").alias("no_id"), "row_key", "node", "n_shingles", "registers"))
     grouped = rows.where("n_shingles > 0").groupBy("words").agg(first_row.alias("first"), F.count("*").alias("copies"))
     nodes = materialize(grouped.select("words", "copies", "first.*"))
-    roots = _roots(docs, nodes.drop("copies", "no_id"), similarity, block)
+    roots = materialize_steps(docs.sparkSession, lambda: _roots(docs, nodes.drop("copies", "no_id"), similarity, block))
 
     labelled = lookup(nodes.drop("registers"), roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
     groups = labelled.groupBy("root").agg(F.expr("min(struct(no_id, row_key)).row_key AS keeper"), F.sum("copies"))
