@@ -55,6 +55,9 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for t
 # Parts of a name that turn it into a remark about the article, as in "has-sidebar" or "category-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# An element with the main heading and more than this share of the text wraps the page.
+_WRAPPED_SHARE = 0.7
+
 
 @dataclass(eq=False)
 class Element:
@@ -71,6 +74,8 @@ class Element:
     kind: "tuple[Element | None, str, str] | None" = None
     is_furniture: bool = False
     holds_article: bool = False
+    holds_title: bool = False
+    n_chars: int = 0
 
 
 @dataclass
@@ -115,8 +120,8 @@ class _Stripper:
     """Follows the open elements through a page, as leniently as a browser, and notes where its text stands."""
 
     def __init__(self):
-        self.current = Element("")
-        self.current.block = self.current
+        self.page = self.current = Element("")
+        self.page.block = self.page
         self.elements: list[Element] = []
         self.open_tags: Counter[str] = Counter()
         self.blocks = [_Block()]
@@ -124,6 +129,7 @@ class _Stripper:
     def text(self, text: str) -> None:
         if text and (self.blocks[-1].runs or not text.isspace()):
             self.blocks[-1].runs.append((text, self.current, self.open_tags["a"] > 0))
+            self.current.n_chars += 0 if self.open_tags["a"] or self.open_tags["h1"] else len(text.strip())
 
     def start(self, tag: str, source: str) -> None:
         if tag in BLOCK_TAGS:
@@ -164,9 +170,8 @@ class _Stripper:
         is_main = tag == "main" or attributes.get("role") == "main"
         if is_main or tag == "article":
             element.article = element
-        if is_main:
-            element.holds_article = True
-        elif tag == "h1" and parent.article:
+        element.holds_article, element.holds_title = is_main, tag == "h1"
+        if tag == "h1" and parent.article:
             parent.article.holds_article = True
         self.elements.append(element)
         self.open_tags[tag] += 1
@@ -175,12 +180,19 @@ class _Stripper:
         if self.blocks[-1].runs:
             self.blocks.append(_Block())
 
-    def lines(self) -> list[Line]:
-        # A wrapper around the article is not furniture, whatever it is called. All that is inside furniture is.
+    def _settle_furniture(self) -> None:
+        """A wrapper around the article is not furniture, whatever it is called. All that is inside furniture is."""
         for element in reversed(self.elements):
             element.parent.holds_article |= element.holds_article and element.parent.tag not in ("aside", "nav")
+            element.parent.holds_title |= element.holds_title
+            element.parent.n_chars += element.n_chars
         for element in self.elements:
-            element.is_furniture = element.parent.is_furniture or element.is_furniture and not element.holds_article
+            holds_most = element.tag in ("div", "form") and element.n_chars > _WRAPPED_SHARE * self.page.n_chars
+            is_wrapper = element.holds_article or (element.holds_title and holds_most)
+            element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+
+    def lines(self) -> list[Line]:
+        self._settle_furniture()
         lines, gap = [], 0
         for block in self.blocks:
             gap += sum(not container.is_furniture for container in block.borders)

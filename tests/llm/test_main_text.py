@@ -35,6 +35,7 @@ LAYOUTS = {
     "comments as articles": f"<main><article>{BODY}<section><article><p>{OTHER * 9}</article></section></article></main>",
     "teasers as articles": f"<article><h2><a href=x>More</a></h2><p>{OTHER}</article><article>{BODY}</article>",
     "page inside a form": f"<form><div class=sidebar-layout><main>{BODY}</main><aside>{OTHER}</aside></div></form>",
+    "unmarked inside a form": f"<form><div id=side-layout><div>{MENU}</div><div>{BODY}</div></div></form>",
     "interrupted": "<div class=text>{}</div>".format(BODY.replace("<p>", f"<div class=ad>{OTHER}</div><form>Go</form><p>")),
     "article in sections": (
         f"<article><header><h1>Flood</h1></header><section id=one><p>{FIRST}<p>Then?</section>"
