@@ -46,13 +46,15 @@ class _WordEncoder(_TextEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.special_starts = b""
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._n_bytes[token_id] = len(added.content.encode())
+            self.special_starts += added.content.encode()[:1]
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         data, offsets = joined_bytes(words)
         # The first word of a text could fuse with the word before it, so it always starts a run.
-        starts_run = ~np.isin(offsets[:-1], word_starts(data)) | (np.diff(offsets) == 1)
+        starts_run = ~np.isin(offsets[:-1], word_starts(data, self.special_starts)) | (np.diff(offsets) == 1)
         starts_run[::_WORDS_PER_RUN] = True
         runs = (data[start:stop].tobytes().decode() for start, stop in pairwise([*offsets[:-1][starts_run], len(data)]))
         ids = np.fromiter(chain.from_iterable(map(self._ids_of, runs)), np.int32)
@@ -71,7 +73,7 @@ def _encodes_words_separately(definition: dict) -> bool:
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and definition["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
+            added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"]))
             for added in definition["added_tokens"]
         )
     )
@@ -79,8 +81,10 @@ def _encodes_words_separately(definition: dict) -> bool:
 
 def _load_encoder(path: str) -> WordCache | _TextEncoder:
     definition = Path(path).read_text(encoding="utf-8")
-    by_words = _encodes_words_separately(json.loads(definition))
-    return WordCache(_WordEncoder(definition)) if by_words else _TextEncoder(definition)
+    if not _encodes_words_separately(json.loads(definition)):
+        return _TextEncoder(definition)
+    by_words = _WordEncoder(definition)
+    return WordCache(by_words, by_words.special_starts)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_tokens: int) -> pa.RecordBatch:
@@ -100,10 +104,11 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_tokens: int)
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, max_tokens: int = CONTEXT_TOKENS) -> DataFrame:
     """Tokenize each row of ``(doc_id, text)`` into ``doc_id, piece, start, length, ids``.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. A document is its ids followed by ``end_id``,
-    so a null or empty text is that one token. Only a document longer than ``max_tokens`` is cut: its first piece
-    takes the remainder and the others are full. ``start`` counts the document's tokens before the piece, and
-    ``ids`` holds little-endian unsigned 32-bit numbers. Null and repeated ids are passed on as they are.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library; as there, a special token that is spelt out in a
+    text gets its id. A document is its ids followed by ``end_id``, so a null or empty text is that one token. Only a
+    document longer than ``max_tokens`` is cut: its first piece takes the remainder and the others are full. ``start``
+    counts the document's tokens before the piece, and ``ids`` holds little-endian unsigned 32-bit numbers. Null and
+    repeated ids are passed on as they are.
     """
     encoder = share(docs.sparkSession, _load_encoder(tokenizer_path))
 

@@ -14,23 +14,25 @@ TOKEN_IDS = pa.list_(pa.int32())
 TEXT_BYTES_PER_CALL = 4 << 20
 
 # First bytes in UTF-8 of the control characters and of every kind of Unicode white space.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, not_before: bytes) -> np.ndarray:
     """The positions in UTF-8 text of each blank or line feed that a visible character follows.
 
-    The split pattern of byte-level BPE always cuts there, and treats either side as it would on its own.
+    The split pattern of byte-level BPE always cuts there, and treats either side as it would on its own. Special
+    tokens are taken out before that split, so their first bytes belong in ``not_before``.
     """
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    return blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]]]
+    may_follow = ~np.isin(np.arange(256), list(_MAY_BEGIN_SPACE + not_before))
+    return blanks[may_follow[data[blanks + 1]]]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, not_before: bytes) -> tuple[pa.Array, np.ndarray]:
     """All words of non-null texts, and each text's offset among them. The words add up to the texts."""
     data, offsets = joined_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[word_starts(data)] = True
+    is_cut[word_starts(data, not_before)] = True
     is_cut[offsets - 1] = False  # What follows the last byte of a text belongs to the next one.
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -44,15 +46,16 @@ class WordCache:
     ``max_bytes`` it forgets its newest words, which tend to be the rarest. That costs time but changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], not_before: bytes = b"", max_bytes: int = 16 << 20):
         self._encode_words = encode_words
+        self._not_before = not_before
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], TOKEN_IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each non-null text."""
-        words, first_words = split_words(texts)
+        words, first_words = split_words(texts, self._not_before)
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
