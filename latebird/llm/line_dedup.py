@@ -22,6 +22,7 @@ from latebird.sources.storage import materialize, materialize_steps
 # Tokens are counted in hashed slots, which every task holds. Sharing a slot can cost time, never a match.
 _INPUT_BYTES_PER_SLOT = 1 << 12
 _MIN_SLOTS, _MAX_SLOTS = 1 << 14, 1 << 22
+_COMMONEST = 127
 
 # So many lines whose prefixes end alike are a crowd. They are first compared with a few of its earliest lines.
 _CROWD_LINES = 4
@@ -86,32 +87,35 @@ def _spaced(text: Column) -> Column:
 
 
 def _rarities(docs: DataFrame, n_slots: int) -> Column:
-    """One array with a byte for each slot: the logarithm of how often its tokens occur between spaces."""
+    """One array with the logarithm of how often each slot's tokens occur. The empty token's slot counts as commonest."""
     counts = (
-        docs.select(F.explode(F.split("text", "\n")).alias("line"))
-        .select(F.explode(F.split("line", " ")).alias("token"))
+        docs.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS token")
         .groupBy(F.expr(f"hash(token) & {n_slots - 1} AS id"))
         .count()
     )
-    level = "tinyint(least(3 * log2(coalesce(count, 1)), 127)) AS level"
+    counted = f"least(int(3 * log2(coalesce(count, 1))), {_COMMONEST})"
+    level = f"if(id = hash('') & {n_slots - 1}, {_COMMONEST}, {counted}) AS level"
     every_slot = docs.sparkSession.range(n_slots).selectExpr("int(id) AS id").join(counts, "id", "left")
     return materialize(every_slot.selectExpr(f"sort_array(collect_list(struct(id, {level}))).level AS levels")).scalar()
 
 
+def _sort_key(token: str, level: str) -> str:
+    """A token's hash below its level. Of the tokens that share a slot's count, the longer tend to be the rarer."""
+    return f"shiftleft(bigint({level} - octet_length({token})), 56) | shiftrightunsigned(xxhash64({token}), 8)"
+
+
 def _token_sets(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     """Each different non-empty set of tokens: ``id, size, bitmap, prefix`` and the first ``place`` that has it."""
     n_slots = min(max(1 << (estimated_bytes(docs) // _INPUT_BYTES_PER_SLOT).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    docs = spread(docs)
-    # Of the tokens that share a slot's count, the longer ones tend to be the rarer.
-    rarity = f"shiftleft(bigint(rarities[hash(token) & {n_slots - 1}] - octet_length(token)), 56)"
+    docs, key = spread(docs), _sort_key("token", f"rarities[hash(token) & {n_slots - 1}]")
     # Without nulls, Spark sorts the keys as plain numbers.
-    rare_first = f"transform(words, token -> coalesce({rarity} | shiftrightunsigned(xxhash64(token), 8), 0L))"
+    keys, empty = f"transform(split(line, ' '), token -> coalesce({key}, 0L))", _sort_key("''", str(_COMMONEST))
     described = (
         docs.select(row_key(), "text")
         .select("row_key", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("no", "line"))
-        .withColumns({"words": F.array_remove(F.split("line", " "), ""), "rarities": _rarities(docs, n_slots)})
+        .withColumn("rarities", _rarities(docs, n_slots))
         # The array is used once here, so Spark merges the two projections and never copies it into a row.
-        .selectExpr("struct(row_key, no) AS place", f"sort_array(array_distinct({rare_first})) AS tokens")
+        .selectExpr("struct(row_key, no) AS place", f"sort_array(array_except({keys}, array({empty}))) AS tokens")
         .withColumn("size", F.size("tokens").cast("long"))
         .selectExpr(
             "place",
