@@ -11,7 +11,7 @@ from latebird.llm.batches import cut_bytes, joined_bytes
 TOKEN_IDS = pa.list_(pa.int32())
 
 # How much text to hand to a cache at a time. Its working memory is about ten times as large.
-TEXT_BYTES_PER_CALL = 4 << 20
+TEXT_BYTES_PER_CALL = 2 << 20
 
 # First bytes in UTF-8 of the control characters and of every kind of Unicode white space.
 _MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -46,7 +46,9 @@ class WordCache:
     ``max_bytes`` it forgets its newest words, which tend to be the rarest. That costs time but changes no result.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], not_before: bytes = b"", max_bytes: int = 16 << 20):
+    def __init__(
+        self, encode_words: Callable[[pa.Array], pa.Array], not_before: bytes = b"", max_bytes: int = 16 << 20
+    ):
         self._encode_words = encode_words
         self._not_before = not_before
         self._max_bytes = max_bytes
@@ -58,6 +60,8 @@ class WordCache:
         words, first_words = split_words(texts, self._not_before)
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
+        # The tables are copied as they grow, and Arrow would hold on to the memory of all their earlier sizes.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _ids_of(self, different_words: pa.Array) -> pa.ListArray:
