@@ -52,7 +52,7 @@ class Template:
         if any(one.startswith(other) for one, other in permutations(openings, 2)):
             raise ValueError("No opening mark may begin with another")
         tails = [control[start:] for control in self.controls for start in range(1, len(control))]
-        overlap = any(tail.startswith(control) or control.startswith(tail) for tail in tails for control in self.controls)
+        overlap = any(tail.startswith(other) or other.startswith(tail) for tail in tails for other in self.controls)
         if overlap or any(len(control) < 2 or _ESCAPE in control for control in self.controls):
             raise ValueError("Control strings need two characters or more, no backslash, and must not overlap")
 
@@ -109,17 +109,17 @@ def _with_state(turns: DataFrame, turns_per_block: int) -> DataFrame:
 
 
 def format_turns(turns: DataFrame, template: Template = INSTRUCT, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
-    """For each row of ``(conv_id, turn, role, text)``: ``conv_id, turn, role, text, in_order, segments``.
+    """For each row of ``(conv_id, turn, role, text)``: ``conv_id, turn, role, in_order, segments``.
 
     ``segments`` is an array of ``text`` and ``loss``. ``in_order`` says whether the template lets this role follow
     the one before; a turn that is out of order is formatted all the same. Turns are ordered by number, nulls last,
-    then by role and text, and repeated rows are repeated turns. A null role or text counts as empty, and the rows
+    then by role and escaped text, and repeated rows are repeated turns. A null role or text counts as empty, and rows
     without a ``conv_id`` form one conversation. However long a conversation is, it is handled in blocks.
     """
-    number = F.col("turn").cast("long")
-    order = F.struct(number.isNull().alias("no_number"), number.alias("number"), F.ifnull("role", F.lit("")).alias("role"))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"), order.alias("order"), F.ifnull("text", F.lit("")).alias("text")
+        F.struct("conv_id").alias("conversation"),
+        F.expr("struct(turn IS NULL AS no_number, bigint(turn) AS number, coalesce(role, '') AS role)").alias("order"),
+        template.escape(F.coalesce("text", F.lit(""))).alias("text"),
     )
     role, state = F.col("order.role"), F.col("state")
 
@@ -135,14 +135,13 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT, turns_per_bloc
     may_follow = F.array_contains(of_role(state, "may_precede", F.array().cast("array<string>")), role)
     segments = F.array(
         segment(of_role(role, "opening", F.concat(begin, template.escape(role), separator)), no),
-        segment(template.escape(F.col("text")), of_role(role, "learn_text", no)),
+        segment(F.col("text"), of_role(role, "learn_text", no)),
         segment(of_role(role, "closing", end), of_role(role, "learn_closing", no)),
     )
     return _with_state(rows, turns_per_block).select(
         "conversation.conv_id",
         F.col("order.number").alias("turn"),
         role,
-        "text",
         F.when(state.isNull(), of_role(role, "may_start", no)).otherwise(may_follow).alias("in_order"),
         segments.alias("segments"),
     )
@@ -154,7 +153,7 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
     ``text`` is all segments joined. ``in_order`` holds if it does for every turn, and ``is_finished`` if the last role
     may end a conversation. A conversation becomes one value here, so it must fit a row of 2 GB.
     """
-    turn = F.struct(F.isnull("turn"), "turn", "role", "text", "segments")
+    turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
     final_roles = [name for name, role in template.roles.items() if role.may_end]
     return (
         format_turns(turns, template)
