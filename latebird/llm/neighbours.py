@@ -21,6 +21,8 @@ from latebird.sources.storage import materialize
 
 N_NEIGHBOURS = 20
 
+_LEAST_BLOCK_QUERIES = 256
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -31,7 +33,7 @@ class IndexSettings:
     sample_rows: int = 8192
     recall: float = 0.98
     shard_rows: int = 16_384
-    block_queries: int = 1024
+    block_queries: int = 16_384
     least_candidates_per_neighbour: int = 5
 
 
@@ -88,7 +90,10 @@ class PermutationIndex:
 
         spark, queries = self.entries.sparkSession, self.entries.where(is_query)
         n_shards = max(math.ceil(self.n_rows / self.settings.shard_rows), 1)
-        n_blocks = max(math.ceil(queries.count() / self.settings.block_queries), 1)
+        # Every block costs a copy of the index, so blocks are smaller than allowed only to keep all cores busy.
+        n_queries, cores = queries.count(), spark.sparkContext.defaultParallelism
+        for_all_cores = min(math.ceil(cores / n_shards), n_queries // _LEAST_BLOCK_QUERIES)
+        n_blocks = max(math.ceil(n_queries / self.settings.block_queries), for_all_cores, 1)
         n_tasks = min(n_shards * n_blocks, shuffle_partitions(spark))
         visits = _in_every(queries, "block", n_blocks, "shard", n_shards, n_tasks)
         shards = _in_every(self.entries, "shard", n_shards, "block", n_blocks, n_tasks)
