@@ -92,7 +92,7 @@ class LanguageModel:
         scores = np.where(is_candidate, np.maximum(scores, -_MOST_EVIDENCE_PER_WORD), np.float32(_RULED_OUT))
         return np.take(scores * is_candidate.any(axis=0), words.spelling, axis=1)
 
-    def judge(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
+    def label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
         """The language, score and spans of each non-null text."""
         words, names = _Words(texts, self.scripts), pa.array(self.languages)
         scores = self._word_scores(words)
@@ -149,8 +149,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
     languages, scripts = languages or [UNDETERMINED], script_table()
     counter = partial(_count_features, scripts=scripts)
-    sums = spread(labelled).mapInArrow(counter, "lang string, feature long, n double").groupBy("lang", "feature").sum("n")
-    language, feature, n = sums.toArrow().columns
+    per_task = spread(labelled).mapInArrow(counter, "lang string, feature long, n double")
+    language, feature, n = per_task.groupBy("lang", "feature").sum("n").toArrow().columns
     counts = np.zeros((len(languages), _N_FEATURES + N_SCRIPT_CODES))
     counts[pc.index_in(language, pa.array(languages)).to_numpy(), feature.to_numpy()] = n.to_numpy()
     ngrams, by_script = (part / np.maximum(part.sum(1, keepdims=True), 1) for part in np.hsplit(counts, [_N_FEATURES]))
@@ -175,12 +175,12 @@ def identify(
         sizes = pc.binary_length(texts).to_numpy()
         by_size = np.argsort(sizes)
         groups = (texts.take(by_size[start:stop]) for start, stop in bounded_ranges(sizes[by_size], bytes_per_call))
-        return pa.concat_arrays([shared.value.judge(group, switch_penalty) for group in groups]).take(by_size.argsort())
+        return pa.concat_arrays([shared.value.label(group, switch_penalty) for group in groups]).take(by_size.argsort())
 
     return F.arrow_udf(language_of, _VERDICT)(F.coalesce(text, F.lit("")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` is in a learnt language with a score of ``min_score`` or more."""
+    """The rows, with all their columns, whose ``text`` scores ``min_score`` or more in a learnt language."""
     verdict = identify(docs.sparkSession, model, "text")
     return docs.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))

@@ -87,7 +87,7 @@ def _spaced(text: Column) -> Column:
 
 
 def _rarities(docs: DataFrame, n_slots: int) -> Column:
-    """One array with the logarithm of how often each slot's tokens occur. The empty token's slot counts as commonest."""
+    """One array with the logarithm of how often each slot's tokens occur; the empty token's is the commonest."""
     counts = (
         docs.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS token")
         .groupBy(F.expr(f"hash(token) & {n_slots - 1} AS id"))

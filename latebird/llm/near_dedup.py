@@ -10,7 +10,7 @@ their unconnected pairs meet, which is why no link is lost.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -46,10 +46,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             digests.append(hashlib.sha256(b" ".join(words)).digest()[:16])
             sizes.append(len(shingles))
             registers.append(sketcher.sketch(shingles).tobytes())
-        yield pa.record_batch({"row_key": batch["row_key"], "words": digests, "n_shingles": sizes, "registers": registers})
+        sketches = {"words": digests, "n_shingles": sizes, "registers": registers}
+        yield pa.record_batch({"row_key": batch["row_key"]} | sketches)
 
 
-def _for_each_tile(rows: DataFrame, work, first: str, second: str) -> DataFrame:
+def _for_each_tile(rows: DataFrame, work: Callable[[list[dict]], Iterable], first: str, second: str) -> DataFrame:
     """Apply ``work`` to the rows of each ``tile``; it returns pairs of numbers."""
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def _verified_links(seats: DataFrame, candidates: DataFrame, similarity: Similar
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket, band, hub, node, share`` for every node in every bucket that holds more than one."""
     width = similarity.band_size * REGISTER.itemsize
-    postings = nodes.select("*", F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))).alias("band")).selectExpr(
+    postings = nodes.selectExpr("*", f"explode(sequence(0, {similarity.n_bands - 1})) AS band").selectExpr(
         f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket",
         "band",
         "node",

@@ -102,8 +102,8 @@ def pack(
     items = stored.selectExpr(
         "item", "bigint(piece.length) AS length", "tie_break", f"pmod(xxhash64(item), {n_parts}) AS part"
     )
-    most_going_up = math.ceil(partition_items / FAN_IN)
-    places = materialize_steps(pieces.sparkSession, lambda: _place(items, n_parts, capacity, nearly_full, most_going_up))
+    spark, most_going_up = pieces.sparkSession, math.ceil(partition_items / FAN_IN)
+    places = materialize_steps(spark, lambda: _place(items, n_parts, capacity, nearly_full, most_going_up))
     return lookup(stored, places, ["item"], "inner").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 
 

@@ -102,9 +102,8 @@ def page_chunks(
 
 def in_record_order(chunks: DataFrame) -> DataFrame:
     """Bring each record's chunks together again after they were stored or shuffled. A repeated record counts once."""
-    return chunks.repartition("record_id").dropDuplicates(["record_id", "chunk_no"]).sortWithinPartitions(
-        "record_id", "chunk_no"
-    )
+    key = ["record_id", "chunk_no"]
+    return chunks.repartition("record_id").dropDuplicates(key).sortWithinPartitions(key)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

@@ -27,7 +27,7 @@ def ranks(request):
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def test_any_text_is_encoded_as_the_library_does_even_with_a_tiny_cache(ranks):
@@ -48,7 +48,8 @@ def test_every_assigned_character_is_classed_as_the_library_does():
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 7)]
     texts = [f"{chr(point)}'s" for point in points if unicodedata.category(chr(point)) != "Cn"]
     found = WordCache(_WordEncoder(ranks)).encode(pa.array(texts)).to_pylist()
-    assert [text for text, ids, expected in zip(texts, found, map(library_encoder(ranks), texts)) if ids != expected] == []
+    expected = library_encoder(ranks)
+    assert [text for text, ids in zip(texts, found) if ids != expected(text)] == []
 
 
 @pytest.mark.parametrize("alphabet", ["a", "=", "ab", "0123456789", "etaoinshr"])

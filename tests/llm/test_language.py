@@ -37,7 +37,8 @@ def test_decoding_finds_the_best_of_all_labellings(penalty):
     labels = best_labels(scores, lengths, penalty)
 
     def total(path, start):
-        return sum(scores[label, at] for at, label in enumerate(path, start)) - penalty * np.count_nonzero(np.diff(path))
+        gain = sum(scores[label, at] for at, label in enumerate(path, start))
+        return gain - penalty * np.count_nonzero(np.diff(path))
 
     for start, stop in pairwise([0, *lengths.cumsum()]):
         best = max(total(path, start) for path in product(range(3), repeat=stop - start))

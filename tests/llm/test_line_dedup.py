@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from latebird.llm.line_dedup import dedup_lines
+from latebird.llm.line_dedup import _Bounds, _token_sets, dedup_lines
 from latebird.llm.queries import documents_without_repeated_lines
 from tests.llm.support import ODD_TEXTS, bag, edited, random_words, runs_python, table, with_clashing_columns
 
@@ -17,8 +17,8 @@ def compared_pair_by_pair(rows, percent=80):
         lines, kept = text.split("\n") if text else [], []
         for line in lines:
             tokens = frozenset(line.encode().split())
-            alike = (other for other in earlier if percent * len(other) <= 100 * len(tokens))
-            if not any((100 + percent) * len(tokens & other) >= percent * (len(tokens) + len(other)) for other in alike):
+            alike = (old for old in earlier if percent * len(old) <= 100 * len(tokens))
+            if not any((100 + percent) * len(tokens & old) >= percent * (len(tokens) + len(old)) for old in alike):
                 kept.append(line)
             if tokens:
                 earlier.append(tokens)
@@ -29,7 +29,8 @@ def compared_pair_by_pair(rows, percent=80):
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_exactly_the_later_matches_are_removed(spark, percent):
     rng = random.Random(percent)
-    originals = [random_words(rng, n, vocabulary) for n in (1, 2, 4, 5, 9, 10, 30, 70, 140, 400) for vocabulary in (12, 900)]
+    sizes = (1, 2, 4, 5, 9, 10, 30, 70, 140, 400)
+    originals = [random_words(rng, n, vocabulary) for n in sizes for vocabulary in (12, 900)]
     lines = [edited(rng, words, rng.randint(0, 1 + len(words) // 3)) for words in originals for _ in range(25)]
     lines += [edited(rng, originals[13], 2) for _ in range(250)]
     rng.shuffle(lines)
@@ -65,6 +66,20 @@ def test_very_long_lines_are_compared_whole(spark):
     assert bag(result.select("doc_id", "n_removed")) == Counter([(0, 0), (1, 1), (2, 0)])
 
 
+def test_a_line_at_the_threshold_is_found_at_every_length(spark):
+    def line(n, shared, own, side):
+        return " ".join([*(f"{n}s{i}" for i in range(shared)), *(f"{n}{side}rare{i}" for i in range(own))])
+
+    shapes = [(4 * k, own, k - own) for k in range(1, 60) for own in {0, k // 2, k}]
+    texts = [f"{line(n, shared, a, 'a')}\n{line(n, shared, b, 'b')}" for n, (shared, a, b) in enumerate(shapes)]
+    assert bag(dedup_lines(table(spark, list(enumerate(texts)))).select("n_removed")) == {(1,): len(shapes)}
+
+
+def test_the_rarity_table_is_not_copied_into_every_row(spark):
+    sets = _token_sets(table(spark, [(1, "a b")]), _Bounds(80))
+    assert " AS rarities" not in sets._jdf.queryExecution().optimizedPlan().toString() and not runs_python(sets)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
 

@@ -27,16 +27,16 @@ LAYOUTS = {
         f"<div id=cookieBar>{OTHER * 5}</div><div class='post has-sidebar'>{BODY}</div>"
         f"<div class='reader_comments'><p>{OTHER * 9}</div>"
     ),
-    "not marked": f"<div class=a>{MENU}</div><div class=b>{OTHER}</div><div class=c>{BODY}</div><div class=d>{OTHER}</div>",
+    "not marked": f"<div class=a>{MENU}</div><div class=b>{OTHER}</div><div class=c>{BODY}</div><div>{OTHER}",
     "bare containers": f"<div>{MENU}</div><div>{OTHER}</div><div>{BODY}</div><div><p>{OTHER}</div><div>(c) Us</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{OTHER}<tr><td>All rights reserved</table>",
     "no containers": f"{MENU}{BODY}{MENU}<p>All rights reserved",
     "a container per paragraph": "<div>{}</div><div class=z>Imprint</div>".format(re.sub(r"\b(p|h1)>", "div>", BODY)),
-    "comments as articles": f"<main><article>{BODY}<section><article><p>{OTHER * 9}</article></section></article></main>",
+    "nested comments": f"<main><article>{BODY}<section><article><p>{OTHER * 9}</article></section></article></main>",
     "teasers as articles": f"<article><h2><a href=x>More</a></h2><p>{OTHER}</article><article>{BODY}</article>",
     "page inside a form": f"<form><div class=sidebar-layout><main>{BODY}</main><aside>{OTHER}</aside></div></form>",
     "unmarked inside a form": f"<form><div id=side-layout><div>{MENU}</div><div>{BODY}</div></div></form>",
-    "interrupted": "<div class=text>{}</div>".format(BODY.replace("<p>", f"<div class=ad>{OTHER}</div><form>Go</form><p>")),
+    "interrupted": "<div class=text>" + BODY.replace("<p>", f"<div class=ad>{OTHER}</div><form>Go</form><p>"),
     "article in sections": (
         f"<article><header><h1>Flood</h1></header><section id=one><p>{FIRST}<p>Then?</section>"
         f"<section id=two><p>{SECOND}</section>{MENU}<p>End.<footer>Tags</footer></article>"

@@ -36,7 +36,8 @@ def compared_pair_by_pair(rows, width):
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
     pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a] and 0.7 < len(sets[b]) / len(sets[a]) < 1.4)
-    roots = roots_in_python(sets, ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
+    roots = roots_in_python(sets, links)
     return Counter((doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items())
 
 

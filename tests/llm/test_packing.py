@@ -41,7 +41,8 @@ def count_gapless_sequences(packed, capacity):
 def test_each_item_goes_into_the_fullest_bin_with_room(lengths):
     fills = {}
     for length, chosen, offset in zip(lengths, *best_fit(lengths, 20)):
-        assert offset == fills.get(chosen, 0) == max((fill for fill in fills.values() if fill + length <= 20), default=0)
+        with_room = [fill for fill in fills.values() if fill + length <= 20]
+        assert offset == fills.get(chosen, 0) == max(with_room, default=0)
         fills[chosen] = offset + length
 
 
@@ -50,7 +51,8 @@ def test_pieces_hold_the_tokenizers_ids_and_only_the_first_is_short(spark, name)
     rng = random.Random(0)
     parts = [" ", " ", "\n", "\t", "'s", "'", "a", "the", "1", ".", "é", "\xa0", "\u3000", "<|endoftext|>"]
     noise = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
-    rows = [*enumerate([*ODD_TEXTS, *noise, " a" * 15, " a" * 16, " a" * 31]), (None, "no id"), (3, "again"), (3, "again")]
+    texts = [*ODD_TEXTS, *noise, " a" * 15, " a" * 16, " a" * 31]
+    rows = [*enumerate(texts), (None, "no id"), (3, "again"), (3, "again")]
     found = token_pieces(with_clashing_columns(table(spark, rows)), tokenizer_file(name), max_tokens=16)
     assert bag(found) == Counter(pieces_in_python(rows, name, 16))
 
