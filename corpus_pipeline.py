@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stag
 pass on all columns unchanged. This module belongs to ``latebird.llm``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latebird.llm.corpus import read_corpus_table, spread, tokenizer_file
@@ -12,7 +15,8 @@ from latebird.llm.language import UNDETERMINED, fit_languages, keep_identified
 from latebird.llm.near_dedup import drop_near_duplicates
 from latebird.llm.packing import pack
 from latebird.llm.pieces import token_pieces
-from latebird.sources.storage import materialize
+from latebird.session import get_session
+from latebird.sources.storage import materialize_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +61,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
