@@ -52,9 +52,9 @@ def forest(seed: int) -> list[Estimator]:
 
     The samples are already summed into the cells. Spark's own bootstrap would draw whole cells, so it is off.
     """
-    one_tree = partial(RandomForestRegressor, numTrees=1, bootstrap=False, featureSubsetStrategy="onethird")
+    alike = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "onethird", "minInfoGain": _MIN_GAIN}
     return [
-        one_tree(weightCol=f"n{t}", labelCol=f"label{t}", predictionCol=f"_tree{t}", minInfoGain=_MIN_GAIN, seed=seed + t)
+        RandomForestRegressor(weightCol=f"n{t}", labelCol=f"label{t}", predictionCol=f"tree{t}", seed=seed + t, **alike)
         for t in range(FOREST_SIZE)
     ]
 

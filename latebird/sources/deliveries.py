@@ -55,7 +55,7 @@ def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refusal_on_sight() -> Column:
-    """Why a file is refused without being opened: ``not_csv``, ``empty_file``, ``hidden_name``, or null if it is not."""
+    """Why a file is refused without being opened: ``not_csv``, ``empty_file`` or ``hidden_name``; else null."""
     return (
         F.when(~is_csv_name(F.col("file_name")), "not_csv")
         .when(F.length("content") == 0, "empty_file")

@@ -101,4 +101,5 @@ def test_feature_shift_is_the_widest_gap_between_two_distributions(spark, any_da
 
 def test_feature_shift_starts_from_as_many_rows_as_the_linear_run_trains_on(spark, dirty, tmp_path):
     report = training.train(read_table(spark, dirty, "flights"), "linear_regression", str(tmp_path))
-    assert {row.n_old for row in diagnostics.departure_feature_shift(spark, dirty).collect()} == {report.first().n_train}
+    shifts = diagnostics.departure_feature_shift(spark, dirty).collect()
+    assert {row.n_old for row in shifts} == {report.first().n_train}

@@ -53,8 +53,8 @@ def test_a_tree_on_cells_is_the_tree_on_the_binned_rows(spark, realistic):
 
 
 def test_a_forest_on_cells_errs_like_spark_mls_on_the_binned_rows(spark, realistic):
-    rows, rmse = stored_model_rows(read_table(spark, realistic, "flights")), RegressionEvaluator(labelCol=LABEL).evaluate
-    on_cells, on_rows = [], []
+    rows = stored_model_rows(read_table(spark, realistic, "flights"))
+    rmse, on_cells, on_rows = RegressionEvaluator(labelCol=LABEL).evaluate, [], []
     for seed in range(0, 40, 10):
         with binned_rows(rows, FEATURES, LABEL, [15], forest_seed=seed) as binned:
             learner = TreeLearner(binned, forest(seed))
