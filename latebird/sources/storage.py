@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_FILE_BYTES = 16 << 20
+
 # The folders that this process created, which are the only ones that it may remove.
 _own_folders: set[str] = set()
 
@@ -148,16 +150,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """Where the session does not merge small partitions, keep a small input from becoming hundreds of tiny files."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return df
+    cores, leaves = spark.sparkContext.defaultParallelism, df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return df.repartition(cores) if n_bytes < cores * _SMALL_FILE_BYTES else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive the loss of any executor."""
-    return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")
+    return write_table(_in_few_files(df), f"{scratch_folder(df.sparkSession)}/rows")
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` the result of some steps, and free the scratch tables that they made on the way."""
     path = f"{scratch_folder(spark)}/rows"
     with scratch_scope():
-        return write_table(steps(), path)
+        return write_table(_in_few_files(steps()), path)
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from latebird.sources.partitioned import PartitionedTable
 from latebird.sources.storage import materialize, shared_folder
 from latebird.sources.tables import small_table
 from tests.samples import ODD_CODES, csv_bytes, delivery, flight, odd_flights
-from tests.support import assert_same_rows, data_lines
+from tests.support import assert_same_rows, data_lines, session_settings
 
 
 @pytest.mark.parametrize("bzip2", [False, True])
@@ -127,3 +127,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_small_scratch_table_has_few_files_even_if_partitions_are_not_merged(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = materialize(spark.range(5000).repartition(300, "id"))
+    assert stored.count() == 5000 and len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
