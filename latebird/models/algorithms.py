@@ -64,7 +64,8 @@ def tune_algorithms(
         def tune_one(name: str) -> TunedModel | None:
             if name == LINEAR:
                 return tune(spark, linear_learner(rows, features, label), LINEAR_GRID, features)
-            return tune(spark, TreeLearner(binned, _TREE_ESTIMATORS[name](seed)), tree_grid, features)
+            deepest = max(setting["max_depth"] for setting in tree_grid)
+            return tune(spark, TreeLearner(binned, _TREE_ESTIMATORS[name](seed), deepest), tree_grid, features)
 
         results = concurrently(spark, [partial(tune_one, name) for name in algorithms])
     return {name: tuned for name, tuned in zip(algorithms, results) if tuned}

@@ -11,19 +11,20 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.functions.cells import row_hash
 from latebird.models.binning import Cuts, feature_cuts
-from latebird.models.tuning import FOLD, Fold, Setting
+from latebird.models.tuning import FOLD, TEST, Fold, Setting
 from latebird.operators.moments import Moments, moments_by
 from latebird.operators.sampling import random_share
 from latebird.session import concurrently
@@ -54,7 +55,7 @@ def forest(seed: int) -> list[Estimator]:
     """
     alike = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "onethird", "minInfoGain": _MIN_GAIN}
     return [
-        RandomForestRegressor(weightCol=f"n{t}", labelCol=f"label{t}", predictionCol=f"tree{t}", seed=seed + t, **alike)
+        RandomForestRegressor(weightCol=f"n{t}", labelCol=f"label{t}", seed=seed + t, **alike)
         for t in range(FOREST_SIZE)
     ]
 
@@ -115,7 +116,7 @@ def _binning(rows: DataFrame, label: str, cuts: Cuts, sizes: Collection[int], n_
         .repartition(math.ceil(most_cells / CELLS_PER_TASK), *bins)
         .sortWithinPartitions(FOLD, *bins)
     )
-    return Binning(cuts, [bucketizer, assembler], assembler.transform(cells).drop(*bins))
+    return Binning(cuts, [bucketizer, assembler], assembler.transform(cells))
 
 
 @contextmanager
@@ -144,16 +145,17 @@ def binned_rows(
 
 @dataclass(frozen=True)
 class TreeFit:
-    """A tree or forest with the binning that it was grown on."""
+    """A tree or forest with the binning that it was grown on. With ``cut_at``, only so many levels of it count."""
 
-    trees: list[Model]
+    trees: Model
     binning: Binning
+    cut_at: int | None = None
 
     def splits(self) -> dict[int, tuple[str, int]]:
         """A single tree's inner nodes as feature and greatest value sent left. Node k has children 2k, 2k+1."""
         features, splits, pending = list(self.binning.cuts), {}, [1]
         # Python sees a tree's structure only in its description, which lists the nodes depth first.
-        for feature, last_bin in _SPLIT.findall(self.trees[0].toDebugString):
+        for feature, last_bin in _SPLIT.findall(self.trees.toDebugString):
             node = pending.pop()
             if feature:
                 name = features[int(feature)]
@@ -162,40 +164,71 @@ class TreeFit:
         return splits
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that splits remove, averaged over the trees that split."""
-        shares = sum(tree.featureImportances.toArray() for tree in self.trees)
-        return dict(zip(self.binning.cuts, (shares / (shares.sum() or 1)).tolist()))
+        """Each feature's share of the squared error that splits remove, averaged over the trees."""
+        return dict(zip(self.binning.cuts, self.trees.featureImportances.toArray().tolist()))
 
-    def mean_prediction(self) -> str:
-        """The average of the trees' output columns, in SQL."""
-        return f"({' + '.join(tree.getPredictionCol() for tree in self.trees)}) / {len(self.trees)}"
+    def score(self, cells: DataFrame) -> DataFrame:
+        """Add each cell's ``prediction``."""
+        if self.cut_at is None:
+            return self.trees.transform(cells)
+        features = list(self.binning.cuts)
+
+        def below(node, levels: int) -> str:
+            if not levels or not node.numDescendants():
+                return f"{node.prediction()!r}D"
+            split, left, right = node.split(), below(node.leftChild(), levels - 1), below(node.rightChild(), levels - 1)
+            return f"if({features[split.featureIndex()]}_bin <= {split.threshold()}, {left}, {right})"
+
+        each = [below(tree._java_obj.rootNode(), self.cut_at) for tree in getattr(self.trees, "trees", [self.trees])]
+        return cells.withColumn("prediction", F.expr(f"({' + '.join(each)}) / {len(each)}"))
+
+
+def _as_one_forest(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> Model:
+    """Forests of one tree each as an ordinary forest, which Python has no constructor for."""
+    regression = spark._jvm.org.apache.spark.ml.regression
+    trees = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, len(forests))
+    for number, grown in enumerate(forests):
+        trees[number] = grown._java_obj.trees()[0]
+    first = forests[0]
+    joined = RandomForestRegressionModel(regression.RandomForestRegressionModel(first.uid, trees, first.numFeatures))
+    return joined._set(numTrees=len(forests), maxDepth=first.getMaxDepth(), maxBins=first.getMaxBins())
 
 
 class TreeLearner:
-    """Fits of a tree or a forest on cells, and their exact errors on the rows behind the cells."""
+    """Fits of a tree or a forest on cells, and their exact errors on the rows behind the cells.
 
-    def __init__(self, binned: BinnedRows, estimators: Sequence[Estimator]):
-        self.binnings, self.moments, self.estimators = binned.binnings, binned.moments, estimators
+    A shallow tree is the top of a deep one. So with ``deepest``, validation grows only that depth and cuts it short.
+    """
+
+    def __init__(self, binned: BinnedRows, estimators: Sequence[Estimator], deepest: int | None = None):
+        self.binnings, self.moments = binned.binnings, binned.moments
+        self.estimators, self.deepest = estimators, deepest
+        self._grown: dict[tuple, TreeFit] = {}
+        self._growing: dict[tuple, Lock] = {}
+
+    def _grow(self, max_depth: int, max_bins: int, folds: Collection[int]) -> TreeFit:
+        cells = self.binnings[max_bins].cells.where(F.col(FOLD).isin(list(folds)))
+        fits = (partial(one.fit, cells, {one.maxDepth: max_depth, one.maxBins: max_bins}) for one in self.estimators)
+        trees = concurrently(cells.sparkSession, fits)
+        model = trees[0] if len(trees) == 1 else _as_one_forest(cells.sparkSession, trees)
+        return TreeFit(model, self.binnings[max_bins])
 
     def fit(self, setting: Setting, folds: Collection[int]) -> TreeFit:
-        binning = self.binnings[setting["max_bins"]]
-        cells = binning.cells.where(F.col(FOLD).isin(list(folds)))
-        fits = (
-            partial(tree.fit, cells, {tree.maxDepth: setting["max_depth"], tree.maxBins: setting["max_bins"]})
-            for tree in self.estimators
-        )
-        return TreeFit(concurrently(cells.sparkSession, fits), binning)
+        depth, key = setting["max_depth"], (setting["max_bins"], tuple(folds))
+        is_final = self.moments.keys() <= {*folds, TEST}
+        if is_final or not self.deepest:
+            return self._grow(depth, *key)
+        with self._growing.setdefault(key, Lock()):
+            if key not in self._grown:
+                self._grown[key] = self._grow(self.deepest, *key)
+        return replace(self._grown[key], cut_at=depth if depth < self.deepest else None)
 
     def rmse(self, fitted: TreeFit, fold: Fold) -> float:
-        scored = PipelineModel(fitted.trees).transform(fitted.binning.cells.where(F.col(FOLD).eqNullSafe(fold)))
-        miss = f"label - {fitted.mean_prediction()}"
-        return scored.selectExpr(f"sqrt(sum(error_within + n * pow({miss}, 2)) / sum(n))").first()[0]
+        scored = fitted.score(fitted.binning.cells.where(F.col(FOLD).eqNullSafe(fold)))
+        return scored.selectExpr("sqrt(sum(error_within + n * pow(label - prediction, 2)) / sum(n))").first()[0]
 
     def model(self, fitted: TreeFit) -> PipelineModel:
-        stages = [*fitted.binning.stages, *fitted.trees]
-        if len(fitted.trees) > 1:
-            stages.append(SQLTransformer(statement=f"SELECT *, {fitted.mean_prediction()} AS prediction FROM __THIS__"))
-        return PipelineModel(stages)
+        return PipelineModel([*fitted.binning.stages, fitted.trees])
 
 
 def describe_nodes(rows: DataFrame, label: str, splits: Mapping[int, tuple[str, int]]) -> DataFrame:

@@ -70,6 +70,15 @@ def test_a_forest_on_cells_errs_like_spark_mls_on_the_binned_rows(spark, realist
     assert fitted.binning.cells.selectExpr(*drawn).first() == pytest.approx((math.exp(-1), 0, 1), abs=0.03)
 
 
+@pytest.mark.parametrize("estimators", [single_tree, forest])
+def test_cutting_deep_trees_short_equals_growing_shallow_ones(spark, dirty, estimators):
+    rows = stored_model_rows(read_table(spark, dirty, "flights"))
+    with binned_rows(rows, FEATURES, LABEL, [10], forest_seed=1) as binned:
+        learners = [TreeLearner(binned, estimators(1), deepest) for deepest in (None, 8)]
+        grown, cut = (learner.rmse(learner.fit({"max_depth": 4, "max_bins": 10}, [0, 1]), 2) for learner in learners)
+    assert cut == pytest.approx(grown, rel=1e-9)
+
+
 def test_tuning_repeats_exactly_whatever_the_layout_of_the_rows(spark, dirty):
     rows = stored_model_rows(read_table(spark, dirty, "flights"))
     first, second = (
