@@ -24,11 +24,12 @@ _INPUT_BYTES_PER_SLOT = 1 << 12
 _MIN_SLOTS, _MAX_SLOTS = 1 << 14, 1 << 22
 _COMMONEST = 127
 
-# So many lines whose prefixes end alike are a crowd. They are first compared with a few of its earliest lines.
+# So many lines whose prefixes end alike are a crowd. They are first compared with some of its earliest lines.
 _CROWD_LINES = 4
-_WITNESSES = 16
+_WITNESSES = 256
 
 _OTHER_BLANKS = "\t\v\f\r"
+_TOKENS_LEFT = "least(a.size - a.position, b.size - b.position)"
 
 
 def _length_class(size: str) -> str:
@@ -76,8 +77,7 @@ class _Bounds:
 
     def enough_tokens_left(self) -> str:
         """The positional filter."""
-        left = "least(a.size - a.position, b.size - b.position)"
-        return self.overlap_suffices(f"{left} + {self.spare('least(a.size, b.size)')}")
+        return self.overlap_suffices(f"{_TOKENS_LEFT} + {self.spare('least(a.size, b.size)')}")
 
 
 def _spaced(text: Column) -> Column:
@@ -154,7 +154,7 @@ def _matches_in_crowds(sets: DataFrame, docs: DataFrame, bounds: _Bounds) -> Dat
     members = materialize(lookup(marked, crowded, ["mark"], "left_semi"))
     lines = materialize(members.join(_with_text(members.select("id"), sets, docs), "id"))
     earliest = F.min(F.struct("place", "size", "bitmap", "line")).alias("earliest")
-    witnesses = lines.groupBy("mark", F.pmod(F.hash("id"), _WITNESSES)).agg(earliest).select("mark", "earliest.*")
+    witnesses = lines.groupBy("mark", F.pmod(F.hash("place"), _WITNESSES)).agg(earliest).select("mark", "earliest.*")
     condition = F.expr(f"a.mark = b.mark AND a.place > b.place AND {bounds.may_match()} AND {bounds.match()}")
     return lines.alias("a").join(materialize(witnesses).alias("b"), condition, "left_semi").select("id").distinct()
 
@@ -185,10 +185,11 @@ def _candidate_pairs(sets: DataFrame, removed: DataFrame, bounds: _Bounds) -> Da
         probes.selectExpr(*posting)
         .alias("a")
         .join(index.selectExpr(*posting).alias("b"), F.expr(condition))
-        .selectExpr("a.id AS one", "b.id AS other", f"{bounds.spare('least(a.size, b.size)')} AS spare")
-        .groupBy("one", "other", "spare")
-        .count()
-        .where("count > spare")
+        .selectExpr("a.id AS one", "b.id AS other", "a.size AS a_size", "b.size AS b_size", f"{_TOKENS_LEFT} AS rest")
+        .groupBy("one", "other", "a_size", "b_size")
+        .agg(F.count("*").alias("shared"), F.min("rest").alias("rest"))
+        .selectExpr("*", "struct(a_size AS size) AS a", "struct(b_size AS size) AS b")
+        .where(f"shared > {bounds.spare('least(a.size, b.size)')} AND {bounds.overlap_suffices('shared + rest - 1')}")
         .select("one", "other")
     )
 
