@@ -5,18 +5,18 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from latebird.llm.batches import bounded_ranges, joined_bytes
 from latebird.llm.corpus import share
 from latebird.llm.transducer import MergeTransducer, Utf8Stream
 from latebird.llm.word_cache import TEXT_BYTES_PER_CALL, TOKEN_IDS, WordCache
 
-# The pieces that are encoded separately: contractions, words, numbers, other signs and white space. Libraries
-# built on different versions of Unicode can disagree about letters that only the newer version has.
+# The pieces that are encoded separately: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _TOKENS_PER_FEED = 4096
@@ -31,12 +31,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class _WordEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer = MergeTransducer(ranks)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        # This engine has the same Unicode tables as tiktoken. The regex package knows more letters and digits.
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         ids, offsets = [], [0]
         for word in words.cast(pa.large_string()).to_pylist():
-            for piece in self._pattern.findall(word):
+            for piece, _ in self._splitter.pre_tokenize_str(word):
                 ids += self._transducer.encode(piece.encode())
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))

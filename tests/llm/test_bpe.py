@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-import unicodedata
 from collections import Counter
 
 import pyarrow as pa
@@ -43,10 +42,10 @@ def test_any_text_is_encoded_as_the_library_does_even_with_a_tiny_cache(ranks):
     check()
 
 
-def test_every_assigned_character_is_classed_as_the_library_does():
+def test_old_new_and_unassigned_characters_are_classed_as_the_library_does():
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 7)]
-    texts = [f"{chr(point)}'s" for point in points if unicodedata.category(chr(point)) != "Cn"]
+    texts = [f"{chr(point)}'s" for point in points]
     found = WordCache(_WordEncoder(ranks)).encode(pa.array(texts)).to_pylist()
     expected = library_encoder(ranks)
     assert [text for text, ids in zip(texts, found) if ids != expected(text)] == []
