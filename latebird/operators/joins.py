@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from latebird.session import shuffle_partitions
+from latebird.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -14,6 +15,13 @@ MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 10_000
 MAX_SALTED_KEYS = 1_000
 
+# The keys of a table that is too large to broadcast are marked in a bitmap, of at most this size.
+MAX_BITMAP_BYTES = 64 << 20
+
+# Spark's bitmap functions work on pages of this many bits.
+_PAGE_BITS = 1 << 15
+_BITS_PER_KEY = 64
+
 _PROBED_SHARE = 0.01
 _HASH_ENTRY_BYTES = 32
 
@@ -31,9 +39,10 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 16
 
 
-def _size_in_memory(table: DataFrame) -> int:
+def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
     rows = table.select(F.struct("*").alias("row"))
-    return rows.select(F.sum(_bytes_of(F.col("row"), table.schema) + _HASH_ENTRY_BYTES)).first()[0] or 0
+    n_rows, n_bytes = rows.select(F.count("*"), F.sum(_bytes_of(F.col("row"), table.schema))).first()
+    return n_rows, (n_bytes or 0) + n_rows * _HASH_ENTRY_BYTES
 
 
 def _hot_values(df: DataFrame, value: Column) -> list:
@@ -42,6 +51,29 @@ def _hot_values(df: DataFrame, value: Column) -> list:
     return [row.value for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
 
 
+def _salted_join(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*key)
+    is_hot = key_hash.isin(_hot_values(facts, key_hash))
+    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def screen_by_keys(facts: DataFrame, table: DataFrame, key: Sequence[str], n_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Split facts, where they lie, into those whose key may be in the table and those whose key is not.
+
+    Each of the table's keys sets one of ``n_bits`` hashed bits, and only those are broadcast. Equal keys must hash
+    alike, so the key columns need the same types on both sides.
+    """
+    place = F.pmod(F.xxhash64(*key), n_bits) + 1
+    places = {"_page": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place).cast("int")}
+    pages = table.withColumns(places).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    probed = facts.withColumns(places).join(F.broadcast(materialize(pages)), "_page", "left")
+    is_set = F.expr("bit_get(int(conv(hex(substring(_bitmap, shiftright(_bit, 3) + 1, 1)), 16, 10)), _bit % 8) <=> 1")
+    return tuple(probed.where(chosen).drop(*places, "_bitmap") for chosen in (is_set, ~is_set))
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -49,19 +81,22 @@ def lookup(
     how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``facts`` with a ``table`` that has one row per key.
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with a ``table`` that has one row per key.
 
-    The table is measured first, so it should be cheap to read twice. If it is small it is broadcast.
-    Otherwise both sides are shuffled, and the facts of each hot key are salted over all partitions.
+    The table is measured first, so it should be cheap to read again. If it is small it is broadcast. Otherwise both
+    sides are shuffled, and the facts of each hot key are salted over all partitions. A join that filters first
+    screens the facts with a bitmap of the keys, so that those without a match stay out of the shuffle; that is
+    skipped when there are more keys than bits. An anti join then reads the facts twice, and they must not change.
     """
-    if _size_in_memory(table) <= max_broadcast_bytes:
+    n_keys, n_bytes = _rows_and_bytes(table)
+    if n_bytes <= max_broadcast_bytes:
         return facts.join(F.broadcast(table), list(key), how)
-    key_hash = F.xxhash64(*key)
-    is_hot = key_hash.isin(_hot_values(facts, key_hash))
-    n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    n_bits = min(n_keys * _BITS_PER_KEY, 8 * MAX_BITMAP_BYTES)
+    if how == "left" or n_keys > n_bits or facts.select(*key).dtypes != table.select(*key).dtypes:
+        return _salted_join(facts, table, key, how)
+    candidates, unmatched = screen_by_keys(facts, table, key, n_bits)
+    joined = _salted_join(candidates, table, key, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
 
 
 def carry_back(df: DataFrame, value: str, key: Sequence[str], time: str) -> DataFrame:
