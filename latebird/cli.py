@@ -14,9 +14,10 @@ from latebird import plans, streaming
 from latebird.catalog import JOBS, Job
 from latebird.errors import RefusedInput
 from latebird.models.algorithms import DEEP_GRID, TREE_GRID, algorithm_name
-from latebird.plans.exploration import explore
+from latebird.plans.exploration import explore, profile_csv
 from latebird.plans.intake import check_files
 from latebird.plans.preparation import is_prepared_csv, prepare_csv, read_any_prepared_csv, write_prepared_csv
+from latebird.plans.saved_models import inspect_linear_model, validate_on_delivery
 from latebird.plans.scoring import saved_algorithms, score
 from latebird.plans.training import FEATURE_SETS, train_from_csv, train_from_delivery
 from latebird.record import FEATURES, REQUIRED
@@ -84,15 +85,37 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return explore(write_prepared_csv(raw, args.output), raw, args.output)
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give box statistics and delay correlations for every numeric column of a prepared CSV."""
+    return profile_csv(spark, args.file, args.multiline)
+
+
+def _require_models(spark: SparkSession, model_dir: str) -> None:
+    if not saved_algorithms(spark, model_dir):
+        raise RefusedInput("no_saved_model", model_dir)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict the arrival delay of departures with every saved model."""
     check_csv_path(spark, args.file)
-    if not saved_algorithms(spark, args.models):
-        raise RefusedInput("no_saved_model", args.models)
+    _require_models(spark, args.models)
     departures = read_text_csv(spark, args.file, required=[*FEATURES, "cancelled"], multiline=args.multiline)
     return score(departures, args.models, args.output)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure the saved models' errors on a delivery of labelled flights, without retraining."""
+    _require_models(spark, args.models)
+    return validate_on_delivery(read_delivery_folder(spark, args.folder), args.models)
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the saved linear model's terms and penalty, and its error on one CSV."""
+    check_csv_path(spark, args.file)
+    raw = read_text_csv(spark, args.file, required=REQUIRED, multiline=args.multiline)
+    return inspect_linear_model(raw, args.models)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the listed jobs on a folder of Parquet tables."""
     job = all_jobs().get(args.job)
@@ -130,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, folder=_DELIVERY)
     add("prepare", _prepare, [csv], file=_CSV, output=_OUTPUT)
     add("explore", _explore, [csv], file=_CSV, output=_OUTPUT)
+    add("profile", _profile, [csv], file="a CSV that 'prepare' wrote")
     add("score", _score, [csv, models], file=_CSV, output=_OUTPUT)
+    add("validate", _validate, [models], folder=_DELIVERY)
+    add("inspect", _inspect, [csv, models], file=_CSV)
     run = add("run", _run, job="a name from 'jobs'", data_dir="the folder that holds flights.parquet and the others")
     run.add_argument("--output", metavar="DIR", help="where the job keeps its tables, models and checkpoints")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, as in '5 minutes'")

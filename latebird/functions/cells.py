@@ -42,6 +42,11 @@ def require_numbers(df: DataFrame, names: Sequence[str]) -> None:
         raise TypeError(f"Expected numbers, not {chosen.dtypes}")
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of all columns of a numeric type."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def is_finite(name: str) -> Column:
     """Whether a number is neither NaN nor infinite; null if it is null."""
     return F.expr(f"abs(double({quoted(name)})) < double('inf')")

@@ -45,7 +45,10 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Metrics:
-    """What tuning found. An error is None where there were no rows to measure it on."""
+    """What tuning found. An error is None where there were no rows to measure it on.
+
+    ``label_mean`` is taken over training and test rows together; a model that was saved without it has None.
+    """
 
     settings: list[Setting]
     cv_rmse: list[float | None]
@@ -54,6 +57,7 @@ class Metrics:
     baseline_rmse: float | None
     n_train: int
     n_test: int
+    label_mean: float | None = None
 
     @property
     def n_rows(self) -> int:
@@ -118,5 +122,6 @@ def tune(
         baseline_rmse=mean_fit(training).rmse(test) if test else None,
         n_train=training.n,
         n_test=test.n if test else 0,
+        label_mean=mean_fit(training + test if test else training).intercept,
     )
     return TunedModel(learner.model(fitted), list(features), metrics, fitted if isinstance(fitted, LinearFit) else None)

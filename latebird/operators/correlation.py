@@ -26,17 +26,25 @@ def _pearson(sums: PairSums, i: int, j: int) -> float | None:
     return math.copysign(math.sqrt(xy * xy / (xx * yy)), xy) if xx and yy else None
 
 
+def pearson(one: str, other: str) -> Column:
+    """An aggregate: the correlation of two finite columns where both are known; null if either is constant there."""
+    x, y = quoted(one), quoted(other)
+    # Rounding can leave a constant column with a tiny variance, so its range decides.
+    paired = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    varies = " AND ".join(f"min({value}) < max({value})" for value in paired)
+    spread = " * ".join(f"stddev_pop({value})" for value in paired)
+    return F.expr(f"if({varies} AND {spread} > 0, greatest(-1D, least(covar_pop({x}, {y}) / ({spread}), 1D)), NULL)")
+
+
 def _in_floating_point(df: DataFrame, columns: Sequence[str]) -> dict[tuple[int, int], tuple[int, float | None]]:
     values = [F.when(is_finite(name), F.col(quoted(name)).cast("double")) for name in columns]
     pairs = (
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), values[i].alias("x"), values[j].alias("y"))
         for i, j in combinations_with_replacement(range(len(columns)), 2)
     )
-    # Rounding can leave a constant column with a tiny variance, so its range decides.
-    spread = "if(min(x) < max(x) AND min(y) < max(y), stddev_pop(x) * stddev_pop(y), NULL)"
     known = df.select(F.inline(F.array(*pairs))).dropna()
-    rows = known.groupBy("i", "j").agg(F.count("*"), F.expr(f"try_divide(covar_pop(x, y), {spread})")).collect()
-    return {pair: (n, r and max(-1.0, min(r, 1.0))) for i, j, n, r in rows for pair in ((i, j), (j, i))}
+    rows = known.groupBy("i", "j").agg(F.count("*"), pearson("x", "y")).collect()
+    return {pair: (n, r) for i, j, n, r in rows for pair in ((i, j), (j, i))}
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,12 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebird.functions.cells import quoted, require_integers
+from latebird.functions.cells import are_small_integers, quoted, require_integers
 from latebird.operators.pair_sums import pair_sums
 
 # More columns than this need over 100 aggregates, at which Spark stops compiling a stage as a whole.
 MAX_COLUMNS_IN_SQL = 8
 
+_LOW_BITS = 31
+
 # A product of no, one or two columns. The empty product is 1, so its sum counts the rows.
 Product = tuple[str, ...]
 
@@ -120,6 +122,23 @@ def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments:
     return Moments.from_sums(columns, [sums.counts[0, 0], *sums.totals.diagonal(), *products])
 
 
+def wide_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """:func:`moments_of` integers of up to 63 bits, sign included. A wide column is summed as two 32-bit parts."""
+    parts = []
+    for place, name in enumerate(columns, start=1):
+        if are_small_integers(df, [name]):
+            parts.append((quoted(name), place, 1))
+        else:
+            parts.append((f"int(shiftright({quoted(name)}, {_LOW_BITS}))", place, 1 << _LOW_BITS))
+            parts.append((f"int({quoted(name)} & {(1 << _LOW_BITS) - 1})", place, 1))
+    narrow = df.selectExpr(*(f"{value} AS part{i}" for i, (value, _, _) in enumerate(parts)))
+    weights = np.zeros((len(parts) + 1, len(columns) + 1), dtype=object)
+    weights[0, 0] = 1
+    for row, (_, place, weight) in enumerate(parts, start=1):
+        weights[row, place] = weight
+    return Moments(tuple(columns), weights.T @ moments_of(narrow, narrow.columns).matrix @ weights)
+
+
 def moments_by(df: DataFrame, columns: Sequence[str], key: str) -> dict[object, Moments]:
     """The moments for each value of a column that has only a handful of values, such as the fold."""
     return {value: Moments.from_sums(columns, sums) for value, sums in product_sums(df, columns, [key]).collect()}

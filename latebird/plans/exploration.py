@@ -1,26 +1,40 @@
-"""The whole exploratory analysis as one job, on one sample of the prepared flights."""
+"""Exploring the prepared flights: the whole analysis on one sample, and an exact profile of all their numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebird.catalog import job
+from latebird.errors import RefusedInput
+from latebird.functions.cells import is_finite, numeric_columns, quoted
 from latebird.operators.correlation import (
     against_target,
     compare_correlations,
     pairwise_correlations,
+    pearson,
     rank_correlations,
     target_correlations,
 )
 from latebird.operators.group_stats import means_by_factor, scatter_bins
-from latebird.operators.profiling import distinct_counts
+from latebird.operators.profiling import distinct_counts, with_every_name
 from latebird.operators.quantiles import box_statistics
-from latebird.plans.delays import BIN_WIDTHS, FACTORS, MEASURES, SCATTER_CHARTS, with_chart_columns
-from latebird.plans.preparation import SAMPLE_FRACTION, SAMPLE_SEED, typed_records, write_prepared_csv
+from latebird.plans.delays import BIN_WIDTHS, FACTORS, MEASURES, SCATTER_CHARTS, with_chart_columns, with_residual_delay
+from latebird.plans.preparation import (
+    SAMPLE_FRACTION,
+    SAMPLE_SEED,
+    is_prepared_csv,
+    read_any_prepared_csv,
+    typed_records,
+    write_prepared_csv,
+)
 from latebird.record import DESCRIPTIVE_NUMBERS, LABEL
 from latebird.session import concurrently
-from latebird.sources.storage import output_folder, scratch_scope, write_table
+from latebird.sources.csv_files import check_csv_path
+from latebird.sources.storage import materialize, materialize_steps, output_folder, scratch_scope, write_table
 from latebird.sources.tables import read_table
 
+# Miles per hour as scheduled.
+SPEED = "if(crselapsedtime > 0, 60D * distance / crselapsedtime, NULL)"
+
 
 @scratch_scope()
 def explore(prepared: DataFrame, raw: DataFrame | None, folder: str) -> DataFrame:
@@ -73,3 +87,33 @@ def explore_delays_job(spark: SparkSession, data_dir: str, output: str | None =
     """Write the prepared CSV, then sample it, profile it and write the numbers behind every chart."""
     folder, raw = output_folder(spark, output), read_table(spark, data_dir, "flights")
     return explore(write_prepared_csv(raw, folder), raw, folder)
+
+
+def _profile_numbers(flights: DataFrame) -> DataFrame:
+    names = numeric_columns(flights)
+    # Storing the numbers spares the second pass from parsing any text.
+    numbers = materialize(flights.select(*map(quoted, names)))
+    values = [F.when(is_finite(name), F.col(quoted(name)).cast("double")).alias(name) for name in names]
+    cells = numbers.unpivot(list(MEASURES), values, "column_name", "value")
+    correlations = [pearson("value", measure).alias(f"corr_{measure}") for measure in MEASURES]
+    per_column = with_every_name(cells, "column_name", names).groupBy("column_name").agg(*correlations)
+    boxes = box_statistics(cells, "value", ["column_name"])
+    return boxes.join(per_column, "column_name", "right").fillna(0, ["n", "n_below", "n_above"])
+
+
+def profile_prepared(prepared: DataFrame) -> DataFrame:
+    """Exact box statistics of every numeric column, and its correlations with arrival and residual delay.
+
+    The residual delay and the scheduled ``speed`` are added first. All rows count, repeats too. A column without
+    values keeps its row, with counts of 0 and nulls otherwise.
+    """
+    flights = with_residual_delay(prepared).withColumn("speed", F.expr(SPEED))
+    return materialize_steps(prepared.sparkSession, lambda: _profile_numbers(flights))
+
+
+def profile_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """:func:`profile_prepared` for a prepared CSV, read as it is. Any other file raises ``RefusedInput``."""
+    check_csv_path(spark, path)
+    if not is_prepared_csv(spark, path):
+        raise RefusedInput("not_prepared", path)
+    return profile_prepared(read_any_prepared_csv(spark, path, multiline))

@@ -11,7 +11,7 @@ from latebird.functions.clock import clock_hour
 from latebird.models.tuning import FOLD
 from latebird.operators.cleaning import typed
 from latebird.operators.sampling import random_fold
-from latebird.record import FEATURES, FORBIDDEN, PERMITTED, REQUIRED, typed_schema
+from latebird.record import CODES, FEATURES, FORBIDDEN, PERMITTED, REQUIRED, typed_schema
 from latebird.sources.storage import materialize
 from latebird.sources.tables import HISTORY_TABLES, read_table
 
@@ -35,7 +35,8 @@ def usable_records(raw: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
     Two records are copies when their permitted columns are equal as text. The key remembers that, so rows
     can be filtered and narrowed before deduplication shuffles them.
     """
-    keyed = raw.withColumns({RECORD_KEY: record_key(PERMITTED), "uniquecarrier": empty_as_null("uniquecarrier")})
+    codes = {name: empty_as_null(name) for name in (*also_keep, *KEPT) if name in CODES}
+    keyed = raw.withColumns({RECORD_KEY: record_key(PERMITTED)} | codes)
     return typed(keyed, REQUIRED).where(IS_COMPLETED).select(RECORD_KEY, *also_keep, *KEPT)
 
 

@@ -13,8 +13,8 @@ from latebird.operators import sampling
 from latebird.operators.cleaning import fill_with_mode, null_counts, sparse_columns, split_by_type
 from latebird.operators.correlation import pairwise_correlations, target_correlations
 from latebird.operators.encoding import frequency_dictionary
-from latebird.operators.joins import carry_back, lookup
-from latebird.operators.moments import MAX_COLUMNS_IN_SQL, moments_of
+from latebird.operators.joins import carry_back, lookup, screen_by_keys
+from latebird.operators.moments import MAX_COLUMNS_IN_SQL, moments_of, wide_moments
 from latebird.operators.ordering import count_copies, number_rows, restore_copies
 from latebird.operators.profiling import approx_distinct_counts, approx_frequent_values
 from latebird.operators.quantiles import box_statistics, summarize_numbers
@@ -53,7 +53,7 @@ def test_tables_split_by_type_join_back_to_the_input(spark):
     assert_same_rows(text.join(others, "row_id").drop("row_id"), table)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_gives_a_plain_join_with_and_without_broadcast(spark, how):
     facts = spark.range(3000, numPartitions=8).selectExpr("id", "string(elt(int(id % 3) + 1, 7, NULL, id)) AS key")
     table = spark.range(0, 3000, 7).selectExpr("string(id) AS key", "-id AS value")
@@ -61,6 +61,19 @@ def test_lookup_gives_a_plain_join_with_and_without_broadcast(spark, how):
         assert_same_rows(lookup(facts, table, ["key"], how, limit), facts.join(table, "key", how))
 
 
+def test_lookup_matches_keys_of_different_widths_when_it_cannot_broadcast(spark):
+    facts, table = spark.range(50).selectExpr("int(id) AS key"), spark.range(0, 50, 5).toDF("key")
+    assert_same_rows(lookup(facts, table, ["key"], "left_semi", max_broadcast_bytes=0), table)
+
+
+def test_screening_loses_no_match_and_lets_few_others_through(spark):
+    facts = spark.range(50_000).selectExpr("struct(nullif(id, 0) AS n, string(id % 7) AS text) AS key", "id")
+    parts = screen_by_keys(facts, facts.where("id % 25 = 0"), ["key"], n_bits=128_000)
+    candidates, unmatched = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(candidates + unmatched) == list(range(50_000))
+    assert set(candidates) >= set(range(0, 50_000, 25)) and len(candidates) < 3000
+
+
 def test_lookup_spreads_hot_keys_when_it_cannot_broadcast(spark, uncoalesced):
     facts = spark.range(60_000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 1) AS key")
     joined = lookup(facts, spark.range(60_000).toDF("key"), ["key"], "inner", max_broadcast_bytes=0)
@@ -204,3 +217,10 @@ def test_sketches_keep_their_bounds_with_very_many_values(spark):
     assert frequent == pytest.approx({"hot": 200_000, "warm": 6000}, abs=1500)
     overall = approx_distinct_counts(table, ["code"], "period").where("period = 'all'").first()
     assert overall.approx_distinct == pytest.approx(table.select("code").distinct().count(), rel=0.05)
+
+
+def test_moments_of_wide_integers_are_exact(spark):
+    rows = [(2**62 - 1, -(2**31)), (-(2**62), 2**31 - 1), (-1, 5), (2**31, 0), (-(2**40) - 7, -3)]
+    values = np.array([(1, *row) for row in rows], dtype=object)
+    moments = wide_moments(small_table(spark, rows, "wide bigint, narrow int"), ["wide", "narrow"])
+    assert moments.matrix.tolist() == (values.T @ values).tolist()
