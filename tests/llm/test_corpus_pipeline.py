@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from latebird.operators.joins import MAX_BROADCAST_BYTES, lookup
 from latebird.sources.storage import materialize
 from tests.llm.support import table, with_clashing_columns
 
@@ -27,8 +28,10 @@ def ids_after_each_stage(spark, docs):
     return found
 
 
-@pytest.mark.parametrize("lang", ["en", None])
-def test_each_stage_removes_only_its_own_kind_of_document(spark, lang):
+@pytest.mark.parametrize("lang, broadcast_limit", [("en", MAX_BROADCAST_BYTES), (None, MAX_BROADCAST_BYTES), ("en", 0)])
+def test_each_stage_removes_only_its_own_kind_of_document(spark, monkeypatch, lang, broadcast_limit):
+    # A limit of 0 gives these few rows the joins of a large corpus.
+    monkeypatch.setattr(lookup, "__defaults__", ("left", broadcast_limit))
     texts = [prose(1), prose(1).upper(), prose(2), prose(2) + " the end", prose(3), None, "", "1 2 3", prose(4, 1200)]
     rows = [(n, text, lang, None, None) for n, text in enumerate(texts)]
     rows += [rows[4], (None, prose(5), None, "web", 0)]
