@@ -27,13 +27,24 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright discussion disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo promotion recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie "
+    "cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo promotion recommended related share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Whole captions by which a page announces reader comments or an advert.
+COMMENTS_CAPTION = re.compile(
+    r"(?:(?:\d+ |no |reader |user )?comments?|\d+ (?:reply|replies|responses?)|(?:leave|add) a (?:comment|reply))"
+    r"(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+ADVERT_CAPTION = re.compile(r"advert(?:isement)?s?:?|sponsored(?: content| links?)?:?", re.IGNORECASE)
+
 # The open elements that a start tag closes, because their end tags are optional.
 _IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _IMPLIED_ENDS["tr"] = ("td", "th", "tr")
@@ -50,12 +61,16 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 
 # Parts of a name that turn it into a remark about the article, as in "has-sidebar" or "category-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
-# An element with the main heading and more than this share of the text wraps the page.
+# Parts of a name by which a header says that it is the article's own, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# An element with the main heading or the only article, and more than this share of the text, wraps the page.
 _WRAPPED_SHARE = 0.7
 
 
@@ -73,9 +88,16 @@ class Element:
     article: "Element | None" = None
     kind: "tuple[Element | None, str, str] | None" = None
     is_furniture: bool = False
+    is_comment: bool = False
     holds_article: bool = False
     holds_title: bool = False
     n_chars: int = 0
+    number: int = -1
+    n_descendants: int = 0
+
+    def encloses(self, other: "Element") -> bool:
+        """Whether the other element is this one or inside it. Elements are numbered as they open."""
+        return 0 <= other.number - self.number <= self.n_descendants
 
 
 @dataclass
@@ -99,16 +121,25 @@ def _decode(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", text))
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is for. A heading's id only repeats its text, for links to point at."""
+    keys = ("class", "itemprop") if tag in HEADING_TAGS else ("class", "id", "itemprop")
+    names = (name for key in keys for name in attributes.get(key, "").split())
+    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
+    return {word for name in parts if not name & _QUALIFIERS for word in name}
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], words: set[str], in_article: bool) -> bool:
     if tag in ("html", "body"):
         return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
-    words = {word for name in parts if not name & _QUALIFIERS for word in name}
+    label = attributes.get("aria-label", "")
     return bool(
         tag in FURNITURE_TAGS
         or words & FURNITURE_WORDS
-        or (not in_article and (tag == "header" or "header" in words))
+        or (not in_article and not words & _ARTICLE_WORDS and (tag == "header" or "header" in words))
+        or COMMENTS_CAPTION.fullmatch(label)
+        or ADVERT_CAPTION.fullmatch(label)
+        or "data-ad-slot" in attributes
         or attributes.get("role", "").lower() in FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
@@ -140,7 +171,7 @@ class _Stripper:
             self.end(tag)
         if tag == "br":
             self.text(" ")
-        if tag not in VOID_TAGS and not (source.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
+        if tag not in VOID_TAGS and not (_SELF_CLOSING.search(source) and tag not in BLOCK_TAGS and tag != "a"):
             self._open(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)})
 
     def end(self, tag: str) -> None:
@@ -161,7 +192,10 @@ class _Stripper:
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self.current
         element = self.current = Element(tag, parent, parent.block, parent.container, parent.article, parent.kind)
-        element.is_furniture = _is_furniture(tag, attributes, parent.article is not None)
+        # In a listing, names such as "comment" only colour the code.
+        words = set() if tag == "span" and self.open_tags["pre"] else _name_words(tag, attributes)
+        element.is_furniture = _is_furniture(tag, attributes, words, parent.article is not None)
+        element.is_comment = parent.is_comment or (element.is_furniture and bool(words & COMMENT_WORDS))
         if tag in BLOCK_TAGS:
             element.block = element
         if tag in CONTAINER_TAGS:
@@ -173,6 +207,7 @@ class _Stripper:
         element.holds_article, element.holds_title = is_main, tag == "h1"
         if tag == "h1" and parent.article:
             parent.article.holds_article = True
+        element.number = len(self.elements)
         self.elements.append(element)
         self.open_tags[tag] += 1
 
@@ -182,10 +217,14 @@ class _Stripper:
 
     def _settle_furniture(self) -> None:
         """A wrapper around the article is not furniture, whatever it is called. All that is inside furniture is."""
+        articles = [element for element in self.elements if element.tag == "article" and not element.is_comment]
+        if len(articles) == 1 and not any(element.holds_title for element in self.elements):
+            articles[0].holds_title = True
         for element in reversed(self.elements):
             element.parent.holds_article |= element.holds_article and element.parent.tag not in ("aside", "nav")
             element.parent.holds_title |= element.holds_title
             element.parent.n_chars += element.n_chars
+            element.parent.n_descendants += element.n_descendants + 1
         for element in self.elements:
             holds_most = element.tag in ("div", "form") and element.n_chars > _WRAPPED_SHARE * self.page.n_chars
             is_wrapper = element.holds_article or (element.holds_title and holds_most)
@@ -213,7 +252,7 @@ def text_lines(page: str) -> list[Line]:
         tag = (markup["tag"] or "").lower()
         if markup["end"]:
             stripper.end(tag)
-        elif tag in RAW_TEXT_TAGS and not markup["attributes"].endswith("/"):
+        elif tag in RAW_TEXT_TAGS and not _SELF_CLOSING.search(markup["attributes"]):
             position = _RAW_TEXT_ENDS[tag].search(page, position).start()
         elif tag:
             stripper.start(tag, markup["attributes"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latebird.llm.html_lines import Element, Line, text_lines
+from latebird.llm.html_lines import ADVERT_CAPTION, COMMENTS_CAPTION, HEADING_TAGS, Element, Line, text_lines
 
 WINDOW_LINES = 2
 
@@ -40,6 +40,43 @@ def _weight(line: Line) -> int:
     return len(line.text) - line.linked
 
 
+def _comments_end(lines: list[Line], start: int) -> int:
+    """Where the reader comments end that line ``start`` announces; ``start`` itself if it announces none.
+
+    They fill the rest of the heading's container. If another heading of its rank or above follows there, it only opens
+    a chapter of the article that happens to be about comments.
+    """
+    heading = lines[start].element
+    if heading.tag not in HEADING_TAGS or heading.tag == "h1" or not COMMENTS_CAPTION.fullmatch(lines[start].text):
+        return start
+    for number in range(start + 1, len(lines)):
+        line = lines[number]
+        if heading.container and not heading.container.encloses(line.element):
+            return number
+        if line.element.tag in HEADING_TAGS:
+            if line.element.tag == "h1" or COMMENTS_CAPTION.fullmatch(line.text):
+                return number
+            if line.element.tag <= heading.tag and line.element.container is heading.container:
+                return start
+    return len(lines)
+
+
+def _without_captioned_furniture(lines: list[Line]) -> Iterator[Line]:
+    """Leave out the comments and the advert labels that only their wording gives away."""
+    resume = 0
+    for number, line in enumerate(lines):
+        resume = max(resume, _comments_end(lines, number))
+        is_advert_label = line.element.tag == "div" and ADVERT_CAPTION.fullmatch(line.text)
+        if number >= resume and not is_advert_label:
+            yield line
+
+
+def _without_link_lists(lines: list[Line]) -> list[Line]:
+    """Leave out the lists that hold nothing but links. A link among other items is part of the text."""
+    with_prose = {line.element.parent for line in lines if line.element.tag == "li" and not _is_link_line(line)}
+    return [line for line in lines if line.element.tag != "li" or line.element.parent in with_prose]
+
+
 def _marked_lines(lines: list[Line]) -> list[Line]:
     """The lines inside the page's ``article`` elements, else inside its ``main`` one, else all of them."""
     marked = [line for line in lines if line.element.article]
@@ -109,7 +146,7 @@ def _parts_of(body: _Stretch, stretches: list[_Stretch], surge: float) -> list[_
 
 def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The article of one page, from its first surge to its last dive, with its blocks joined by single spaces."""
-    lines = _marked_lines(text_lines(page))
+    lines = _marked_lines(list(_without_captioned_furniture(text_lines(page))))
     stretches = list(_stretches(lines, window))
     if not stretches:
         return ""
@@ -119,7 +156,7 @@ def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float
     start, stop = parts[0].start, parts[-1].stop
     if start and lines[start - 1].element.tag == "h1" and not parts[0].is_titled:
         start -= 1
-    return " ".join(line.text for line in lines[start:stop] if not (line.element.tag == "li" and _is_link_line(line)))
+    return " ".join(line.text for line in _without_link_lists(lines[start:stop]))
 
 
 def main_text(html: Column | str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:

@@ -20,6 +20,7 @@ BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Then?</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Flood {FIRST} Then? {SECOND} End."
 MENU = "<ul>" + "<li><a href='/x'>A section of this site</a>" * 12 + "</ul>"
 OTHER = "We use cookies and similar means to improve this site, as our terms explain at some length."
+REMARKS = f"<li><b>A reader</b><p>{OTHER}</p></li>" * 12
 
 LAYOUTS = {
     "marked by tags": f"<header>{OTHER}</header><nav>{MENU}</nav><article>{BODY}</article><footer>{OTHER}</footer>",
@@ -42,6 +43,15 @@ LAYOUTS = {
         f"<section id=two><p>{SECOND}</section>{MENU}<p>End.<footer>Tags</footer></article>"
     ),
     "hidden parts": f"<p hidden>{OTHER * 4}</p><!-- <p>{OTHER * 4} --><script>'</p>{OTHER * 4}'</script>{BODY}",
+    "comments under a heading": f"<div>{BODY}</div><div><h3>Comments (12)</h3><ol>{REMARKS}</ol></div>",
+    "comments ending the article": f"<article>{BODY}<h2>12 Replies</h2><ol>{REMARKS}</ol><h2>Add a comment</h2>",
+    "comments before the article": f"<div><h3>Comments</h3><ol>{REMARKS}</ol></div><div>{BODY}</div>",
+    "comment list": f"<div>{BODY}<ol class=commentlist>{REMARKS}</ol><div id=respond>{OTHER}</div></div>",
+    "comments by property": f"<article>{BODY}<div itemprop=comment><p>{OTHER}</div></article>",
+    "comments by label": f"<article>{BODY}<section aria-label='Reader comments'><p>{OTHER}</section></article>",
+    "adverts by label": "<article>" + BODY.replace("<p>", "<div>Advertisement</div><ins data-ad-slot=3>Buy</ins><p>"),
+    "header of the article": "<div><header class=entry-header>" + BODY.replace("</h1>", "</h1></header>"),
+    "values ending in a slash": f"<script src=/a/>var a = 1</script>{BODY}<span class=ad data-to=/b/>{OTHER}</span>",
 }
 
 
@@ -61,20 +71,43 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>kept<script>never closed <p>lost", "kept"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
+        (f"<div class=comments><article><p>{OTHER}</article></div>", ""),
+        ('<script src="a.js"/><p>after an empty element', "after an empty element"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_and_references(page, text):
     assert extract_main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<h2 id=social-impact>Social impact</h2>", "Social impact"),
+        ("<pre><code>x = 1 <span class=comment># one</span></code></pre>", "x = 1 # one"),
+        ("<ul><li>Sand<li><a href=x>Pumps</a><li>Boats</ul>", "Sand Pumps Boats"),
+        ("<h3>Comments</h3><p>They begin with #.<h2>Loops</h2>", "Comments They begin with #. Loops"),
+    ],
+    ids=range(4),
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(markup, text):
+    assert extract_main_text(f"<article><p>{FIRST}</p>{markup}<p>{SECOND}</article>") == f"{FIRST} {text} {SECOND}"
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_an_article_without_a_heading_is_found_inside_a_wrapper(wrapper):
+    assert extract_main_text(f"<{wrapper}>{MENU}<article><p>{FIRST}</article><div class=sidebar>{OTHER}") == FIRST
+
+
 @given(st.lists(st.sampled_from([*"<>/'\"=&; a!-", "<p>", "</p>", "<div", "<li>", "<a ", "</a>", "<article>", "<td>"])))
 def test_no_markup_is_too_broken(parts):
     text = extract_main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<div>x", "<b>x</i>", "<p a= ", "&#1", "<p>word "])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", "<!--", "<div>x", "<b>x</i>", "<p a= ", "&#1", "<p>word ", "<h2>Comments</h2>"]
+)
 def test_long_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     extract_main_text(unit * 100_000)
