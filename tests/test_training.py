@@ -11,7 +11,7 @@ from latebird.models.algorithms import algorithm_name
 from latebird.models.store import load_model
 from latebird.plans import diagnostics, explanation, exploration, intake, scoring, training, validation
 from latebird.record import FEATURES, FLIGHT_KEY
-from latebird.sources.storage import shared_folder, subfolder_names
+from latebird.sources import storage
 from latebird.streaming import prediction
 from tests.samples import csv_bytes, flight, random_flights, write_tables
 from tests.support import (
@@ -86,10 +86,11 @@ def test_an_interrupted_save_leaves_the_earlier_model_in_force(spark, tmp_path,
     assert len(list(tmp_path.glob(f"linear_regression/*/{store.SUMMARY_FILE}"))) == 2
 
 
-def test_a_run_frees_its_scratch_tables(spark, dirty, tmp_path):
-    before = subfolder_names(spark, f"{shared_folder(spark)}/latebird")
+def test_a_run_frees_its_scratch_tables(spark, dirty, tmp_path, monkeypatch):
+    # Other applications may be at work in the session's shared folder.
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
     assert training.train_linear_onehot_job(spark, dirty, str(tmp_path)).count() == 6
-    assert sorted(subfolder_names(spark, f"{shared_folder(spark)}/latebird")) == sorted(before)
+    assert list((tmp_path / "shared" / "latebird").iterdir()) == []
 
 
 @pytest.mark.parametrize("algorithm, folder", [(2, "decision_tree"), (3, "random_forest")])
