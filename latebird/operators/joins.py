@@ -80,23 +80,26 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    *,
+    screen: bool | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with a ``table`` that has one row per key.
 
     The table is measured first, so it should be cheap to read again. If it is small it is broadcast. Otherwise both
-    sides are shuffled, and the facts of each hot key are salted over all partitions. A join that filters first
-    screens the facts with a bitmap of the keys, so that those without a match stay out of the shuffle; that is
-    skipped when there are more keys than bits. An anti join then reads the facts twice, and they must not change.
+    sides are shuffled, and the facts of each hot key are salted over all partitions. With ``screen``, the default
+    for a join that filters, a bitmap of the keys first keeps facts without a match out of the shuffle; that is skipped
+    when there are more keys than bits. A left or anti join then reads the facts twice, and they must not change.
     """
     n_keys, n_bytes = _rows_and_bytes(table)
     if n_bytes <= max_broadcast_bytes:
         return facts.join(F.broadcast(table), list(key), how)
     n_bits = min(n_keys * _BITS_PER_KEY, 8 * MAX_BITMAP_BYTES)
-    if how == "left" or n_keys > n_bits or facts.select(*key).dtypes != table.select(*key).dtypes:
+    screen = how != "left" if screen is None else screen
+    if not screen or n_keys > n_bits or facts.select(*key).dtypes != table.select(*key).dtypes:
         return _salted_join(facts, table, key, how)
     candidates, unmatched = screen_by_keys(facts, table, key, n_bits)
     joined = _salted_join(candidates, table, key, how)
-    return joined.unionByName(unmatched) if how == "left_anti" else joined
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def carry_back(df: DataFrame, value: str, key: Sequence[str], time: str) -> DataFrame:

@@ -61,6 +61,15 @@ def test_lookup_gives_a_plain_join_with_and_without_broadcast(spark, how):
         assert_same_rows(lookup(facts, table, ["key"], how, limit), facts.join(table, "key", how))
 
 
+def test_a_screened_left_join_leaves_unmatched_facts_where_they_lie(spark):
+    facts = spark.range(4000, numPartitions=4).selectExpr("id", "nullif(id, 1) AS key", "id DIV 1000 AS home")
+    table = spark.range(0, 4000, 100).selectExpr("id AS key", "struct(-id AS n) AS value")
+    joined = lookup(facts, table, ["key"], max_broadcast_bytes=0, screen=True)
+    assert_same_rows(joined, facts.join(table, "key", "left"))
+    together = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "home").count()
+    assert together.where("count > 900").count() == 4
+
+
 def test_lookup_matches_keys_of_different_widths_when_it_cannot_broadcast(spark):
     facts, table = spark.range(50).selectExpr("int(id) AS key"), spark.range(0, 50, 5).toDF("key")
     assert_same_rows(lookup(facts, table, ["key"], "left_semi", max_broadcast_bytes=0), table)
