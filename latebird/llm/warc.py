@@ -56,6 +56,7 @@ def page_chunks(
     smallest ``page_id`` is the response and the others are revisits without a payload. A null id counts as the
     largest, and equal ids are ordered by address. Rows that are repeated whole repeat their record. The id goes
     into the header ``Page-ID``. A null address becomes ``about:blank``, and line breaks in one are escaped.
+    The pages are read more than once, so that payloads which occur only once need not be shuffled.
     """
     rows = pages.select(
         F.struct(F.isnull("page_id").alias("no_id"), F.col("page_id").cast("long").alias("id"), "url").alias("page"),
@@ -79,7 +80,7 @@ def page_chunks(
     fields = F.create_map(*chain.from_iterable((F.lit(name), value) for name, value in headers.items()))
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     records = (
-        lookup(spread(rows), materialize(shared), ["digest"])
+        lookup(spread(rows), materialize(shared), ["digest"], screen=True)
         .withColumn("record_id", _record_id(F.col("page"), F.col("digest")))
         .select(
             "record_id",
