@@ -67,7 +67,8 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept`` according to ``verdicts``, which has the ``row_key`` of each of their rows.
 
-    All columns are passed on. Of rows with the same id and text, one stays. Only the exceptions are joined.
+    All columns are passed on. Of rows with the same id and text, one stays. Only the exceptions are joined, so the
+    verdict on a row that stays and is not repeated may be left out.
     """
     per_key = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(per_key.where("NOT kept OR rows > 1"))

@@ -109,7 +109,7 @@ def _verdicts(docs: DataFrame, precision_bits: int, rows_per_owner: int) -> Data
     )
     suspects = materialize_steps(docs.sparkSession, lambda: suspect_ids(hashed, precision_bits, rows_per_owner))
     keeper = F.coalesce("keeper", "row_key")
-    return lookup(digests, materialize(_verified_groups(docs, suspects)), ["text_sha256"]).select(
+    return lookup(digests, materialize(_verified_groups(docs, suspects)), ["text_sha256"], screen=True).select(
         "row_key",
         "row_key.doc_id",
         keeper["doc_id"].alias("keep_id"),
@@ -133,4 +133,4 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row, with all its columns, of each group of :func:`exact_duplicates`."""
-    return keep_rows(docs, _verdicts(docs, PRECISION_BITS, ROWS_PER_OWNER))
+    return keep_rows(docs, _verdicts(docs, PRECISION_BITS, ROWS_PER_OWNER).where("group_size > 1"))
