@@ -104,7 +104,8 @@ def pack(
     )
     spark, most_going_up = pieces.sparkSession, math.ceil(partition_items / FAN_IN)
     places = materialize_steps(spark, lambda: _place(items, n_parts, capacity, nearly_full, most_going_up))
-    return lookup(stored, places, ["item"], "inner").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
+    placed = lookup(stored, places, ["item"], "inner", screen=False)
+    return placed.select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
