@@ -4,7 +4,8 @@ Without its markup a page is a column of lines, with blank ones where containers
 window, the lengths of the lines surge where an article starts and dive to nothing where it ends.
 """
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ def _is_link_line(line: Line) -> bool:
     return line.linked > _MOSTLY_LINKS * len(line.text)
 
 
+def _mark_of(line: Line) -> str | None:
+    return line.element.article and line.element.article.tag
+
+
 def _article_of(line: Line) -> Element | None:
     marked = line.element.article
     return marked if marked and marked.tag == "article" else None
@@ -77,14 +82,14 @@ def _without_link_lists(lines: list[Line]) -> list[Line]:
     return [line for line in lines if line.element.tag != "li" or line.element.parent in with_prose]
 
 
-def _marked_lines(lines: list[Line]) -> list[Line]:
-    """The lines inside the page's ``article`` elements, else inside its ``main`` one, else all of them."""
-    marked = [line for line in lines if line.element.article]
-    in_articles = list(filter(_article_of, marked))
-    is_titled = any(line.element.tag == "h1" for line in in_articles)
-    if is_titled or sum(map(_weight, in_articles)) > SURGE_SHARE * sum(map(_weight, marked)):
-        return in_articles
-    return marked or lines
+def _home_of(lines: list[Line]) -> Hashable:
+    """The article, series of containers or container that the lines mainly stand in, if there is one."""
+    longest = max(lines, key=_weight)
+    element = longest.element
+    outer, tag, name = element.kind or (None, "", "")
+    # Containers named alike, or wrappers of single paragraphs, belong together however little they hold.
+    is_series = bool(name) or tag == "section" or (outer is not None and len(lines) == 1)
+    return _article_of(longest) or (element.kind if is_series else element.container)
 
 
 @dataclass(frozen=True)
@@ -94,14 +99,30 @@ class _Stretch:
     start: int
     lines: list[Line]
     peak: int
+    home: Hashable
 
     @property
     def stop(self) -> int:
         return self.start + len(self.lines)
 
+
+@dataclass(frozen=True)
+class _Passage:
+    """The stretches that share a ``home``, weighed as one. Pictures and wrappers cause dives inside a text."""
+
+    home: Hashable
+    lines: list[Line]
+    peak: int
+    weight: int
+    bonus: float
+
+    @property
+    def score(self) -> float:
+        return self.weight * self.bonus
+
     @property
-    def weight(self) -> int:
-        return sum(map(_weight, self.lines))
+    def height(self) -> float:
+        return self.peak * self.bonus
 
     @property
     def is_titled(self) -> bool:
@@ -111,8 +132,8 @@ class _Stretch:
 def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     column: list[int | None] = []
     for number, line in enumerate(lines):
-        continues_article = number and _article_of(line) and _article_of(line) is _article_of(lines[number - 1])
-        column += [None] * (0 if continues_article else min(line.gap, window))
+        changes_mark = number and _mark_of(line) != _mark_of(lines[number - 1])
+        column += [None] * (window if changes_mark else min(line.gap, window))
         column.append(number)
     weights = [0 if number is None else _weight(lines[number]) for number in column] + [0] * window
     peak, numbers = 0, []
@@ -122,39 +143,72 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
         if weights[end - 1]:
             numbers.append(column[end - 1])
         elif numbers and not total:
-            yield _Stretch(numbers[0], lines[numbers[0] : numbers[-1] + 1], peak)
+            between = lines[numbers[0] : numbers[-1] + 1]
+            yield _Stretch(numbers[0], between, peak, _home_of(between) or numbers[0])
             peak, numbers = 0, []
 
 
-def _parts_of(body: _Stretch, stretches: list[_Stretch], surge: float) -> list[_Stretch]:
-    """The stretches of the article whose largest one is ``body``. Pictures and wrappers cause dives inside it."""
-    home, least_weight = max(body.lines, key=_weight), body.weight / 2
-    outer, tag, name = home.element.kind or (None, "", "")
-    # Containers named alike, or wrappers of single paragraphs, belong together however little they hold.
-    is_series = bool(name) or tag == "section" or (outer is not None and len(body.lines) == 1)
+def _passages(stretches: list[_Stretch]) -> Iterator[_Passage]:
+    """The passages in the order in which they begin.
+
+    ``article`` and ``main`` elements divide a page into areas, and the unmarked rest is one more. A passage's bonus is
+    its area's share of the whole page: a full article counts nearly twice, a teaser card hardly more than once.
+    """
+    by_home, by_area = defaultdict(list), Counter()
+    for stretch in stretches:
+        by_home[stretch.home].append(stretch)
+        by_area[stretch.lines[0].element.article] += sum(map(_weight, stretch.lines))
+    whole_page = by_area.total()
+    for home, parts in by_home.items():
+        lines = [line for part in parts for line in part.lines]
+        bonus = 1 + by_area[lines[0].element.article] / whole_page
+        yield _Passage(home, lines, max(part.peak for part in parts), sum(map(_weight, lines)), bonus)
+
+
+def _without_replies(passages: list[_Passage]) -> list[_Passage]:
+    """An ``article`` set off inside a titled one is how HTML marks a comment. One that far outweighs it is its text."""
+    articles = [_article_of(passage.lines[0]) for passage in passages]
+    titled = {article: passage.weight for article, passage in zip(articles, passages) if article and passage.is_titled}
+    return [
+        passage
+        for article, passage in zip(articles, passages)
+        if not article or passage.weight > _TITLE_BONUS * titled.get(article.parent.article, 0)
+    ]
+
+
+def _article_passages(passages: list[_Passage], surge_share: float) -> list[_Passage]:
+    """The body of the article, and the substantial passages in containers like its own."""
+    surge = surge_share * max(passage.height for passage in passages)
+    body = max(passages, key=lambda passage: passage.score * (_TITLE_BONUS if passage.is_titled else 1))
+    kind = max(body.lines, key=_weight).element.kind
+
+    def belongs(passage: _Passage) -> bool:
+        is_substantial = passage.height >= surge and passage.score >= body.score / 2
+        return is_substantial and any(line.element.kind == kind for line in passage.lines)
+
+    return [passage for passage in passages if passage is body or belongs(passage)]
+
+
+def _parts_of(passages: list[_Passage], stretches: list[_Stretch]) -> list[_Stretch]:
+    """The stretches of the passages, and those that have a line in one of their containers."""
+    homes = {passage.home for passage in passages}
 
-    def belongs(stretch: _Stretch) -> bool:
-        if _article_of(home):
-            return any(_article_of(line) is _article_of(home) for line in stretch.lines)
-        if home.element.container and any(line.element.container is home.element.container for line in stretch.lines):
-            return True
-        is_substantial = stretch.peak >= surge and stretch.weight >= least_weight
-        return (is_series or is_substantial) and any(line.element.kind == home.element.kind for line in stretch.lines)
+    def is_at_home(line: Line) -> bool:
+        return line.element.container in homes or line.element.kind in homes
 
-    return [stretch for stretch in stretches if stretch is body or belongs(stretch)]
+    return [stretch for stretch in stretches if stretch.home in homes or any(map(is_at_home, stretch.lines))]
 
 
 def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The article of one page, from its first surge to its last dive, with its blocks joined by single spaces."""
-    lines = _marked_lines(list(_without_captioned_furniture(text_lines(page))))
+    lines = list(_without_captioned_furniture(text_lines(page)))
     stretches = list(_stretches(lines, window))
     if not stretches:
         return ""
-    surge = surge_share * max(stretch.peak for stretch in stretches)
-    body = max(stretches, key=lambda stretch: stretch.weight * (_TITLE_BONUS if stretch.is_titled else 1))
-    parts = _parts_of(body, stretches, surge)
+    passages = _article_passages(_without_replies(list(_passages(stretches))), surge_share)
+    parts = _parts_of(passages, stretches)
     start, stop = parts[0].start, parts[-1].stop
-    if start and lines[start - 1].element.tag == "h1" and not parts[0].is_titled:
+    if start and lines[start - 1].element.tag == "h1" and not passages[0].is_titled:
         start -= 1
     return " ".join(line.text for line in _without_link_lists(lines[start:stop]))
 

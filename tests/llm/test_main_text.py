@@ -99,6 +99,27 @@ def test_an_article_without_a_heading_is_found_inside_a_wrapper(wrapper):
     assert extract_main_text(f"<{wrapper}>{MENU}<article><p>{FIRST}</article><div class=sidebar>{OTHER}") == FIRST
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div class=part>{}</div>"])
+@pytest.mark.parametrize(
+    "teaser",
+    [
+        "<article><p>teaser</p></article>",
+        f"<article><h1>More</h1><p>{OTHER}</p></article>",
+        f"<article><h2>More</h2><p>{OTHER}</p></article>" * 6,
+        f"<main><p>{OTHER}</p></main>",
+    ],
+    ids=["card", "titled card", "many cards", "main"],
+)
+def test_an_unmarked_article_is_found_beside_a_marked_teaser(teaser, paragraph):
+    content, more = f"<div class=content><h1>Flood</h1>{paragraph.format(FIRST) * 48}</div>", f"<div>{teaser}</div>"
+    assert extract_main_text(content + more) == extract_main_text(more + content) == " ".join(["Flood", *[FIRST] * 48])
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_the_border_of_a_marked_article_is_a_dive(tag):
+    assert extract_main_text(f"<p>{OTHER}</p><{tag}>{BODY}</{tag}><p>All rights reserved") == ARTICLE
+
+
 @given(st.lists(st.sampled_from([*"<>/'\"=&; a!-", "<p>", "</p>", "<div", "<li>", "<a ", "</a>", "<article>", "<td>"])))
 def test_no_markup_is_too_broken(parts):
     text = extract_main_text("".join(parts))
