@@ -202,7 +202,7 @@ class _Stripper:
             element.container, element.kind = element, (parent.container, tag, attributes.get("class", ""))
             self.blocks[-1].borders.append(element)
         is_main = tag == "main" or attributes.get("role") == "main"
-        if is_main or tag == "article":
+        if tag == "article" or (is_main and not parent.article):
             element.article = element
         element.holds_article, element.holds_title = is_main, tag == "h1"
         if tag == "h1" and parent.article:

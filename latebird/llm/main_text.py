@@ -21,9 +21,12 @@ SURGE_SHARE = 0.5
 
 _MOSTLY_LINKS = 0.6
 
-# Text under the page's main heading counts this many times when the body of the article is chosen.
+# Text under the page's main heading counts this many times against an article nested in it.
 _TITLE_BONUS = 4
 
+# A notice, a tagline or a teaser of about one sentence is shorter than this.
+_NOTICE_CHARS = 150
+
 
 def _is_link_line(line: Line) -> bool:
     return line.linked > _MOSTLY_LINKS * len(line.text)
@@ -177,16 +180,21 @@ def _without_replies(passages: list[_Passage]) -> list[_Passage]:
 
 
 def _article_passages(passages: list[_Passage], surge_share: float) -> list[_Passage]:
-    """The body of the article, and the substantial passages in containers like its own."""
+    """The passages that reach the surge, hold the title or are long, whatever their containers are called."""
     surge = surge_share * max(passage.height for passage in passages)
-    body = max(passages, key=lambda passage: passage.score * (_TITLE_BONUS if passage.is_titled else 1))
-    kind = max(body.lines, key=_weight).element.kind
+    body = max(passages, key=lambda passage: passage.score)
+    lead = max((passage for passage in passages if passage.is_titled), key=lambda passage: passage.score, default=None)
 
     def belongs(passage: _Passage) -> bool:
-        is_substantial = passage.height >= surge and passage.score >= body.score / 2
-        return is_substantial and any(line.element.kind == kind for line in passage.lines)
+        if passage is lead or passage.score >= body.score / 2:
+            return True
+        is_beside_body = passage.lines[0].element.article is body.lines[0].element.article
+        if passage.weight >= _NOTICE_CHARS:
+            return passage.height >= surge or (passage.is_titled and is_beside_body)
+        # Next to short paragraphs even a notice reaches the surge, but it does not last beyond its one line.
+        return passage.height >= surge and is_beside_body and len(passage.lines) - passage.is_titled > 1
 
-    return [passage for passage in passages if passage is body or belongs(passage)]
+    return list(filter(belongs, passages))
 
 
 def _parts_of(passages: list[_Passage], stretches: list[_Stretch]) -> list[_Stretch]:
@@ -199,6 +207,14 @@ def _parts_of(passages: list[_Passage], stretches: list[_Stretch]) -> list[_Stre
     return [stretch for stretch in stretches if stretch.home in homes or any(map(is_at_home, stretch.lines))]
 
 
+def _title_start(lines: list[Line], start: int) -> int:
+    """The number of the main heading that leads up to line ``start`` with no menu between them, else ``start``."""
+    title = next((number for number in reversed(range(start)) if lines[number].element.tag == "h1"), start)
+    between = lines[title + 1 : start]
+    is_site_name = between and (_is_link_line(lines[title]) or len(_without_link_lists(between)) < len(between))
+    return start if is_site_name else title
+
+
 def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The article of one page, from its first surge to its last dive, with its blocks joined by single spaces."""
     lines = list(_without_captioned_furniture(text_lines(page)))
@@ -208,16 +224,16 @@ def extract_main_text(page: str, window: int = WINDOW_LINES, surge_share: float
     passages = _article_passages(_without_replies(list(_passages(stretches))), surge_share)
     parts = _parts_of(passages, stretches)
     start, stop = parts[0].start, parts[-1].stop
-    if start and lines[start - 1].element.tag == "h1" and not passages[0].is_titled:
-        start -= 1
+    if not passages[0].is_titled:
+        start = _title_start(lines, start)
     return " ".join(line.text for line in _without_link_lists(lines[start:stop]))
 
 
 def main_text(html: Column | str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:
     """The main text of a whole page of any length, with character references decoded and white space collapsed.
 
-    A page that is null, empty or nothing but furniture gives the empty string. Broken markup never raises. Of
-    equally long stretches the first is the article.
+    A page that is null, empty or nothing but furniture gives the empty string. Broken markup never raises. All
+    stretches that surge are kept, with the text between them, so long boilerplate that nothing marks as such stays.
     """
 
     def article_of(pages: pa.Array) -> pa.Array:

@@ -120,6 +120,42 @@ def test_the_border_of_a_marked_article_is_a_dive(tag):
     assert extract_main_text(f"<p>{OTHER}</p><{tag}>{BODY}</{tag}><p>All rights reserved") == ARTICLE
 
 
+@pytest.mark.parametrize("n_sentences", [2, 15, 60])
+@pytest.mark.parametrize("lead, text", [("div", "div"), ("div", "section"), ("div", "article"), ("article", "div")])
+def test_a_lead_and_a_body_in_differently_named_containers_are_joined(lead, text, n_sentences):
+    body = SECOND * n_sentences
+    page = f"<{lead} class=lead><h1>Flood</h1><p>{FIRST * 3}</{lead}><{text} class=text><p>{body}</{text}>"
+    assert extract_main_text(f"<div>{MENU}</div>{page}<div class=z>{OTHER}</div>") == f"Flood {FIRST * 3} {body}"
+
+
+LONG_TEXT = f"<p>{SECOND * 2}</p>" * 20
+SPLIT_ARTICLES = {
+    "short last surge": [BODY, LONG_TEXT, f"<p>{FIRST * 3}"],
+    "no title": [f"<p>{FIRST * 3}", LONG_TEXT],
+    "caption between": [BODY, "The bridge at dawn", LONG_TEXT],
+    "title apart": ["<h1>Flood</h1>", "By our staff", f"<p>{FIRST}", LONG_TEXT],
+    "two titles": [BODY, f"<h1>Later</h1>{LONG_TEXT}<p>{FIRST * 5}"],
+    "picture in the last part": [BODY, LONG_TEXT, f"<p>{FIRST * 3}<div><img src=x></div><p>End."],
+    "many short lines": [f"<h1>Flood</h1><p>{FIRST * 4}", "<p>Rain again today.</p>" * 40],
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_ARTICLES)
+def test_the_text_runs_from_the_first_surge_to_the_last_dive(layout):
+    parts = "".join(f"<div class=part{number}>{part}</div>" for number, part in enumerate(SPLIT_ARTICLES[layout]))
+    page = f"<div><h1>Site</h1></div><div>{MENU}</div>{parts}<div class=z>{OTHER}</div>"
+    assert extract_main_text(page) == " ".join(re.sub("<[^>]*>", " ", parts).split())
+
+
+def test_a_main_element_inside_an_article_does_not_divide_it():
+    page = f"<article><h1>Flood</h1><main><p>{FIRST}<p>Then?<p>{SECOND}</main><p>End.</article>"
+    assert extract_main_text(page) == ARTICLE
+
+
+def test_a_heading_that_ends_the_text_does_not_replace_the_title():
+    assert extract_main_text(f"<div><h1>Flood</h1></div><div><p>{FIRST}<h1>End.</h1></div>") == f"Flood {FIRST} End."
+
+
 @given(st.lists(st.sampled_from([*"<>/'\"=&; a!-", "<p>", "</p>", "<div", "<li>", "<a ", "</a>", "<article>", "<td>"])))
 def test_no_markup_is_too_broken(parts):
     text = extract_main_text("".join(parts))
